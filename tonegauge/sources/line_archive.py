@@ -1,0 +1,63 @@
+"""CSV deliveries that are archived as a table with one row per physical line."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_MIN_LINES_PER_PART = 50_000
+_MAX_LINES_PER_PART = 1_000_000
+
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.?+)*+'
+_ENDS_INSIDE_QUOTES = rf'(?s)\A(?:(?:"{_INSIDE_QUOTES}"|[^",][^,]*+)?+,)*+"{_INSIDE_QUOTES}\z'
+
+
+def unpack_files(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
+    """Write the rows `file_id, line_no, raw_line` as CSV files in a new folder, below `file_id=<id>`.
+
+    A long file is cut between records into parts that each repeat its header. No task then has to write a
+    whole file, or to read one in multi-line mode, even if it holds most of the delivery.
+    """
+    n_lines, longest = lines.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
+    if lines_per_part is None:
+        per_core = n_lines // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+        # An odd length keeps records of two lines from straddling every boundary.
+        lines_per_part = min(max(per_core, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART) | 1
+
+    # Readers skip blank lines before they look for the header; a comma stands for a header without names.
+    is_blank_header = (F.col("line_no") == 1) & F.col("raw_line").rlike(r"\A\s*\z")
+    lines = lines.withColumn("raw_line", F.when(is_blank_header, ",").otherwise(F.col("raw_line")))
+    parts = _cut(lines, lines_per_part) if longest > lines_per_part else lines.withColumn("part", F.lit(0))
+    (
+        parts.repartition("file_id", "part")
+        .sortWithinPartitions("file_id", "part", "line_no")
+        .select("file_id", "part", "raw_line")
+        .write.partitionBy("file_id", "part")
+        .text(path)
+    )
+
+
+def _may_end_inside_quotes(line: Column) -> Column:
+    """Whether a quoted field is open after the line, supposing either that one was open before it or not."""
+    return line.rlike(_ENDS_INSIDE_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
+
+
+def _cut(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Add `part`, and a copy of the header for every part after a file's first.
+
+    A block of lines starts a new part if the last line with a quote before it surely closed its record.
+    Otherwise it stays with the block before. Only one row per block is ordered, never the lines themselves.
+    """
+    line, line_no = F.col("raw_line"), F.col("line_no")
+    blocked = lines.withColumn("block", F.floor((line_no - 1) / lines_per_block))
+    last_quoted = F.max_by(_may_end_inside_quotes(line), F.when(line.contains('"'), line_no))
+    blocks = blocked.groupBy("file_id", "block").agg(last_quoted.alias("may_stay_open"))
+
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.last("may_stay_open", ignorenulls=True).over(before).eqNullSafe(True)
+    parts = blocks.withColumn("starts_part", ~continues).select(
+        "file_id", "block", "starts_part", (F.count_if("starts_part").over(in_file) - 1).alias("part")
+    )
+
+    later_parts = parts.where(F.col("starts_part") & (F.col("part") > 0)).select("file_id", "part")
+    headers = lines.where(line_no == 1).join(later_parts, "file_id")
+    return blocked.join(parts, ["file_id", "block"]).select(*headers.columns).unionByName(headers)
