@@ -1 +1,93 @@
-"""Themes of short posts."""
+"""Themes of short posts.
+
+A post of a dozen words is about one thing, so themes are fitted as a mixture of multinomials (Nigam et al.,
+"Text Classification from Labeled and Unlabeled Documents using EM", 2000) rather than by LDA. Every iteration
+sees every post and every word, and shuffles only sums per hash slot.
+"""
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonegauge.functions.arrays import constant
+from tonegauge.functions.text import slots_of
+from tonegauge.operators.naive_bayes import EXAMPLE_SLOT
+from tonegauge.operators.ordering import first_rows_per_group
+from tonegauge.operators.slot_weights import SlotWeights
+from tonegauge.workspace import checkpoint, spill
+
+# A word's rate in a topic is drawn toward its overall rate, as if by this many neutral occurrences. Rare words
+# then cannot hold a post in the topic where it happened to start.
+_PRIOR_OCCURRENCES = 20.0
+
+
+def topic_mix(
+    posts: DataFrame, group: str, n_topics: int = 10, n_iterations: int = 12, n_terms: int = 8, seed: int = 0
+) -> DataFrame:
+    """Find themes in the `tokens` of posts, and count each group's posts by their likeliest theme.
+
+    Returns a row for each group and `topic` that occur together, with the topic's key `terms`, `n_posts` and
+    their `share` of the group. Posts without tokens have a null topic.
+    """
+    terms = posts.select(group, F.array_distinct("tokens").alias("terms"))
+    documents = spill(terms.withColumn("slots", slots_of(F.col("terms"))))
+    mixture = fit_mixture(documents.where(F.size("slots") > 0), n_topics, n_iterations, seed)
+    likeliest = F.array_position("scores", F.array_max("scores")).cast("int")
+    scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
+    assigned = scored.withColumn("topic", F.when(F.size("slots") > 0, likeliest))
+    return (
+        assigned.groupBy(group, "topic")
+        .agg(F.count("*").alias("n_posts"))
+        .withColumn("share", F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy(group)))
+        .join(F.broadcast(_key_terms(assigned, n_terms)), "topic", "left")
+        .select(group, "topic", "terms", "n_posts", "share")
+    )
+
+
+def fit_mixture(documents: DataFrame, n_topics: int, n_iterations: int, seed: int = 0) -> SlotWeights:
+    """Expectation maximisation from a random split. The outputs for `slots` are the topics' log odds."""
+    start = F.pmod(F.xxhash64(F.lit(seed), "slots"), F.lit(n_topics)).cast("int")
+    one_hot = constant(np.eye(n_topics).tolist(), "array<array<double>>")
+    mixture = _maximise(documents.withColumn("odds", one_hot[start]), n_topics)
+    odds = F.array(*(F.exp(F.col("scores")[topic] - F.array_max("scores")) for topic in range(n_topics)))
+    for _ in range(n_iterations - 1):
+        scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
+        mixture = _maximise(scored.withColumn("odds", odds), n_topics)
+    return mixture
+
+
+def _maximise(documents: DataFrame, n_topics: int) -> SlotWeights:
+    """The mixture that best explains documents that belong to the topics in proportion to their `odds`."""
+    topics = range(n_topics)
+    counts = checkpoint(
+        documents.withColumn("mass", F.expr(" + ".join(f"odds[{topic}]" for topic in topics)))
+        .withColumn("slot", F.explode(F.array_append("slots", EXAMPLE_SLOT)))
+        .groupBy("slot")
+        .agg(F.array(*(F.expr(f"sum(odds[{topic}] / mass)") for topic in topics)).alias("counts"))
+        .select("slot", F.posexplode("counts").alias("output", "count"))
+        .withColumn("overall", F.sum("count").over(Window.partitionBy("slot")))
+    )
+    is_token = F.col("slot") != EXAMPLE_SLOT
+    n_documents, n_tokens, n_slots = np.ones(n_topics), np.ones(n_topics), 0
+    for topic, of_tokens, total, n_rows in counts.groupBy("output", is_token).agg(F.sum("count"), F.count("*")).collect():
+        (n_tokens if of_tokens else n_documents)[topic] += total
+        n_slots = max(n_slots, n_rows)
+
+    token_share = constant((n_tokens / n_tokens.sum()).tolist(), "array<double>")[F.col("output")]
+    lift = (F.col("count") / token_share + _PRIOR_OCCURRENCES) / (F.col("overall") + _PRIOR_OCCURRENCES)
+    entries = counts.where(is_token).withColumns({"variant": F.lit(0), "weight": F.log(lift)})
+    return SlotWeights(entries, n_slots, np.log(n_documents)[None], np.zeros((1, n_topics)))
+
+
+def _key_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
+    """One row per topic: the words that are frequent in it and concentrated there, strongest first."""
+    concentration = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    rated = (
+        assigned.select("topic", F.explode("terms").alias("term"))
+        .groupBy("topic", "term")
+        .count()
+        .withColumn("strength", F.col("count") * concentration**2)
+    )
+    strongest = first_rows_per_group(rated, "topic", [F.col("strength").desc(), "term"], n_terms)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+    return strongest.groupBy("topic").agg(F.array_join(in_order, " ").alias("terms"))

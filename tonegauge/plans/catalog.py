@@ -1,6 +1,7 @@
 """Finding the ready-made queries, and their statements in SQL, by name."""
 
 import inspect
+import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _FOLDER = Path(__file__).parent
-_USES = "-- uses:"
 
 
 def all_queries() -> dict[str, Query]:
@@ -34,22 +34,12 @@ def sql_files() -> dict[str, Path]:
 def duckdb_statement(path: Path) -> str:
     """A SQL file as one statement over views named after the tables.
 
-    A file may select from other files, which it lists in a line `-- uses: a, b`. They become common table
-    expressions in front of it.
+    `${name}` stands for another file as a subquery. Files that are building blocks say which tables they
+    expect the including file to define in its `WITH` clause.
     """
     files = sql_files()
-    parts: dict[str, str] = {}
-
-    def add_parts_of(sql: str) -> None:
-        for line in sql.splitlines():
-            if line.startswith(_USES):
-                for name in map(str.strip, line.removeprefix(_USES).split(",")):
-                    if name not in parts:
-                        part = files[name].read_text()
-                        add_parts_of(part)
-                        parts[name] = part
-
-    statement = path.read_text()
-    add_parts_of(statement)
-    tables = ",\n".join(f"{name} AS (\n{sql})" for name, sql in {**parts, "result": statement}.items())
-    return f"WITH {tables}\nSELECT * FROM result"
+
+    def expand(file: Path) -> str:
+        return re.sub(r"\$\{(\w+)\}", lambda include: f"(\n{expand(files[include[1]])})", file.read_text())
+
+    return expand(path)

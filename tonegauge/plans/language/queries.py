@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.operators import estimates, scoring, terms
+from tonegauge.operators import estimates, scoring, terms, topics
 from tonegauge.plans.dataset import Dataset
 
 
@@ -17,6 +17,11 @@ def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.distinctive_terms(_complaints(Dataset(spark, data_dir)))
 
 
+def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of the posts predicted negative, each named by its key words, and each airline's mix of them."""
+    return topics.topic_mix(_complaints(Dataset(spark, data_dir)), "airline")
+
+
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten fastest-rising words, and the predicted mood of the posts that use them."""
     data = Dataset(spark, data_dir)
