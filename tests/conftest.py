@@ -1,15 +1,29 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.samples import EXAMPLE_COLUMNS, EXAMPLES, STOP_WORDS, frame, write_lines
+from tonegauge.operators.naive_bayes import Model, Settings, fit
 from tonegauge.session import build_session
+from tonegauge.sources.model_store import save_model
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def shared_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder: Path) -> SparkSession:
+    settings = {
+        "spark.checkpoint.dir": str(shared_folder),
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -20,6 +34,23 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def model(spark: SparkSession) -> Model:
+    return fit(frame(spark, EXAMPLES, EXAMPLE_COLUMNS), Settings(STOP_WORDS))
+
+
+@pytest.fixture(scope="session")
+def model_path(model: Model, tmp_path_factory: pytest.TempPathFactory) -> str:
+    path = str(tmp_path_factory.mktemp("saved") / "model")
+    save_model(model, path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def stop_words_path(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lines(tmp_path_factory.mktemp("words") / "stop.txt", *STOP_WORDS)
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""

@@ -30,16 +30,14 @@ def value_counts(values: Column) -> Column:
     """The distinct elements in ascending order, as `array<struct<value, count>>`, in O(n log n)."""
 
     def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda value, i: F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i))
-        return bind(F.array_compact(ends), lambda last_places: lengths(ordered, last_places))
-
-    def lengths(ordered: Column, ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                ordered[end].alias("value"),
-                (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).cast("bigint").alias("count"),
-            ),
-        )
-
-    return bind(F.sort_array(values), runs)
+        places = F.sequence(F.lit(0), F.size(ordered))
+        edges = F.filter(places, lambda i: ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)))
+        return bind(edges, lambda bound_edges: between(ordered, bound_edges))
+
+    def between(ordered: Column, edges: Column) -> Column:
+        def run(end: Column, i: Column) -> Column:
+            return F.struct(ordered[end - 1].alias("value"), (end - edges[i]).cast("bigint").alias("count"))
+
+        return F.transform(F.slice(edges, 2, F.size(edges)), run)
+
+    return bind(F.sort_array(F.coalesce(values, F.array())), runs)

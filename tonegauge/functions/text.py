@@ -17,7 +17,7 @@ HASHTAG = r"(?<!\s)\s*+#\w+"
 LINK = r"(?:https|http|htt)://[\w/%.-]+"
 LINK_WITHOUT_COLON = r"(?:https|http|htt)//[\w/%.-]+"
 
-_WORD = r"(?<![\w@#])[a-z]++(?!\w)"
+_WORD = r"(?<![\w@#])[a-z]+(?!\w)"
 
 
 def _delete(text: Column, *patterns: str) -> Column:

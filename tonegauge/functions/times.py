@@ -24,9 +24,10 @@ def parse_post_time(raw: Column, century_pivot: int = 69) -> Column:
     def assemble(fields: Column) -> Column:
         month, day, year, hour, minute = (F.get(fields, place) for place in range(5))
         century = F.when(year < century_pivot, 2000).when(year < 100, 1900).otherwise(0)
-        return F.try_make_timestamp(year + century, month, day, hour, minute, F.lit(0), F.lit("UTC"))
+        return F.try_make_timestamp(year + century, month, day, hour, minute, F.lit(0), F.lit("Z"))
 
-    return bind(F.split(F.regexp_extract(raw, _POST_TIME, 1), "[/ :]").try_cast("array<int>"), assemble)
+    numbers = F.regexp_extract_all(F.regexp_extract(raw, _POST_TIME, 1), F.lit(r"\d+"), 0)
+    return bind(numbers.cast("array<int>"), assemble)
 
 
 def is_valid_post_time(raw: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,24 +10,23 @@ from pyspark.sql import functions as F
 from tonegauge import schemas
 from tonegauge.functions import times
 from tonegauge.functions.arrays import evaluated_once
-from tonegauge.functions.labels import is_polarity_name
+from tonegauge.functions.labels import POLARITY_NAMES, is_polarity_name, polarity_to_name
 from tonegauge.functions.numbers import parse_integer, parse_truncated
-from tonegauge.functions.text import tokenize
+from tonegauge.functions.text import CLEANING_STEPS, tokenize
 
 
 def is_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether none of `columns` (by default all) is null, NaN or the empty string; never null."""
     types = dict(rows.dtypes)
-
-    def is_filled(name: str) -> Column:
-        value = F.col(name)
+    tests = []
+    for name in columns or rows.columns:
+        column = "`{}`".format(name.replace("`", "``"))
+        tests.append(f"{column} IS NOT NULL")
         if types[name] == "string":
-            return value.isNotNull() & (value != "")
-        if types[name] in ("float", "double"):
-            return value.isNotNull() & ~F.isnan(value)
-        return value.isNotNull()
-
-    return reduce(and_, map(is_filled, columns or rows.columns))
+            tests.append(f"{column} != ''")
+        elif types[name] in ("float", "double"):
+            tests.append(f"NOT isnan({column})")
+    return F.expr(" AND ".join(tests))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -64,6 +61,36 @@ def dropped_posts(posts: DataFrame) -> DataFrame:
     return with_cleaning_outcome(posts.where(~is_usable_post(posts))).withColumnRenamed("outcome", "reason")
 
 
+def label_agreement(posts: DataFrame) -> DataFrame:
+    """Clean posts by their label name and the name of their numeric label, null if that is no polarity."""
+    polarity = F.col("sentiment")
+    named = F.when(polarity.isin(*POLARITY_NAMES), polarity_to_name(polarity))
+    return (
+        posts.groupBy("airline_sentiment", named.alias("polarity_name"))
+        .agg(F.count("*").alias("n_posts"))
+        .withColumn("agrees", F.col("airline_sentiment").eqNullSafe(F.col("polarity_name")))
+    )
+
+
+def text_cleaning_effects(posts: DataFrame) -> DataFrame:
+    """For each step of text cleaning, in order, the posts that it changes and the characters it deletes."""
+    stages = posts.select(F.col("text").alias("raw"))
+    before = F.col("raw")
+    effects = []
+    for position, (step, clean) in enumerate(CLEANING_STEPS.items(), start=1):
+        stages, after = stages.withColumn(step, clean(before)), F.col(step)
+        effects.append(
+            F.struct(
+                F.lit(position).alias("position"),
+                F.lit(step).alias("step"),
+                F.count_if(after != before).alias("n_changed"),
+                F.zeroifnull(F.sum(F.length(before) - F.length(after))).alias("n_chars_removed"),
+            )
+        )
+        before = after
+    return stages.agg(F.array(*effects).alias("rows")).select(F.inline("rows"))
+
+
 def with_event_time(posts: DataFrame) -> DataFrame:
     """Add `tweet_timestamp` and its `date` and `hour`, all null where `tweet_created` is unreadable."""
     moment = F.col("tweet_timestamp")

@@ -6,7 +6,7 @@ sees every post and every word, and shuffles only sums per hash slot.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegauge.functions.arrays import constant
@@ -49,7 +49,7 @@ def fit_mixture(documents: DataFrame, n_topics: int, n_iterations: int, seed: in
     start = F.pmod(F.xxhash64(F.lit(seed), "slots"), F.lit(n_topics)).cast("int")
     one_hot = constant(np.eye(n_topics).tolist(), "array<array<double>>")
     mixture = _maximise(documents.withColumn("odds", one_hot[start]), n_topics)
-    odds = F.array(*(F.exp(F.col("scores")[topic] - F.array_max("scores")) for topic in range(n_topics)))
+    odds = _per_topic("exp(scores[{topic}] - array_max(scores))", n_topics)
     for _ in range(n_iterations - 1):
         scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
         mixture = _maximise(scored.withColumn("odds", odds), n_topics)
@@ -58,27 +58,41 @@ def fit_mixture(documents: DataFrame, n_topics: int, n_iterations: int, seed: in
 
 def _maximise(documents: DataFrame, n_topics: int) -> SlotWeights:
     """The mixture that best explains documents that belong to the topics in proportion to their `odds`."""
-    topics = range(n_topics)
     counts = checkpoint(
-        documents.withColumn("mass", F.expr(" + ".join(f"odds[{topic}]" for topic in topics)))
+        documents.withColumn("mass", _sum_over_topics("odds", n_topics))
         .withColumn("slot", F.explode(F.array_append("slots", EXAMPLE_SLOT)))
         .groupBy("slot")
-        .agg(F.array(*(F.expr(f"sum(odds[{topic}] / mass)") for topic in topics)).alias("counts"))
-        .select("slot", F.posexplode("counts").alias("output", "count"))
-        .withColumn("overall", F.sum("count").over(Window.partitionBy("slot")))
+        .agg(_per_topic("sum(odds[{topic}] / mass)", n_topics).alias("counts"))
     )
     is_token = F.col("slot") != EXAMPLE_SLOT
+    totals = counts.groupBy(is_token).agg(_per_topic("sum(counts[{topic}])", n_topics), F.count("*"))
     n_documents, n_tokens, n_slots = np.ones(n_topics), np.ones(n_topics), 0
-    for topic, of_tokens, total, n_rows in counts.groupBy("output", is_token).agg(F.sum("count"), F.count("*")).collect():
-        (n_tokens if of_tokens else n_documents)[topic] += total
-        n_slots = max(n_slots, n_rows)
+    for of_tokens, sums, n_rows in totals.take(2):
+        if of_tokens:
+            n_tokens, n_slots = n_tokens + sums, n_rows
+        else:
+            n_documents += sums
 
     token_share = constant((n_tokens / n_tokens.sum()).tolist(), "array<double>")[F.col("output")]
     lift = (F.col("count") / token_share + _PRIOR_OCCURRENCES) / (F.col("overall") + _PRIOR_OCCURRENCES)
-    entries = counts.where(is_token).withColumns({"variant": F.lit(0), "weight": F.log(lift)})
+    entries = (
+        counts.where(is_token)
+        .withColumn("overall", _sum_over_topics("counts", n_topics))
+        .select("slot", "overall", F.posexplode("counts").alias("output", "count"))
+        .withColumns({"variant": F.lit(0), "weight": F.log(lift)})
+    )
     return SlotWeights(entries, n_slots, np.log(n_documents)[None], np.zeros((1, n_topics)))
 
 
+def _per_topic(expression: str, n_topics: int) -> Column:
+    """An array of a SQL expression for each `{topic}`. Unlike a lambda, this stays in generated code."""
+    return F.expr("array({})".format(", ".join(expression.format(topic=topic) for topic in range(n_topics))))
+
+
+def _sum_over_topics(array: str, n_topics: int) -> Column:
+    return F.expr(" + ".join(f"{array}[{topic}]" for topic in range(n_topics)))
+
+
 def _key_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
     """One row per topic: the words that are frequent in it and concentrated there, strongest first."""
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("term"))

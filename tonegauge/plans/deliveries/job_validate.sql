@@ -1,6 +1,7 @@
 WITH texts AS (FROM ${csv_scan_multiline} WHERE is_complete),
 evaluated AS (
-    SELECT if(regexp_full_match(sentiment, ' *[+-]?[0-9]+(\.[0-9]+)? *'), try_cast(sentiment AS DOUBLE), NULL) AS actual,
+    SELECT if(regexp_full_match(sentiment, ' *[+-]?[0-9]+(\.[0-9]+)? *'), try_cast(sentiment AS DOUBLE), NULL)
+            AS actual,
         sentiment_computed::DOUBLE AS predicted, replace(text, chr(10), '') AS text
     FROM ${predicted_texts}
 )

@@ -28,6 +28,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_posts(spark, data.table_path("airline_posts"), data.new_path("dropped"))
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a clean post's label name and numeric label disagree; accuracy rests on the number alone."""
+    return cleaning.label_agreement(clean_posts(spark, data_dir))
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's raw time as a UTC timestamp, date and hour; null where it is unreadable."""
     posts = Dataset(spark, data_dir).table("airline_posts")
@@ -50,6 +55,11 @@ def sql_over_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.query_posts(Dataset(spark, data_dir).table("airline_posts"), POSTS_WITH_LABELS, parameters)
 
 
+def text_cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each step of text cleaning changes, and how much text it deletes."""
+    return cleaning.text_cleaning_effects(Dataset(spark, data_dir).texts("airline_posts"))
+
+
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's words, without repost marks, mentions, hashtags, links and stop words."""
     return _tokenized_posts(Dataset(spark, data_dir)).select("tweet_id", "text", *_token_columns())

@@ -18,6 +18,11 @@ def first_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(hourly_summary(spark, data_dir), summary.HOUR_KEYS, 30)
 
 
+def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rhythm of the stored posts: labelled against predicted sentiment by hour of day."""
+    return summary.hour_of_day_profile(summary.hourly_totals(Dataset(spark, data_dir).scored_posts()))
+
+
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines compared by volume, predicted mood, labelled mood and accuracy."""
     return summary.airline_scorecard(Dataset(spark, data_dir).scored_posts())

@@ -4,29 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tonegauge import schemas
 from tonegauge.filesystem import Location
 from tonegauge.functions.numbers import WHOLE_NUMBER
 from tonegauge.sources.tables import file_stream_reader
 
-_DIALECT = {
-    "header": True,
+_FIELDS = {
     "lineSep": "\n",
     "escape": "\\",
     "charToEscapeQuoteEscaping": "\\",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Holds the text of a record that has too few or too many fields, and is null for all others.
-_RAW_RECORD = "_raw_record"
-_READING = {
-    **_DIALECT,
-    "recursiveFileLookup": True,
-    "columnNameOfCorruptRecord": _RAW_RECORD,
-    "columnPruning": False,
-}
+_FILES = {"header": True, "recursiveFileLookup": True}
+# No line holds this separator, so the reader skips headers and blank lines and passes the others on whole.
+_WHOLE_LINES = {"lineSep": "\n", "sep": "\n", "quote": ""}
+_LINE = schemas.schema(line=schemas.STRING)
+
+_QUOTED_TEXT = r'(?:[^"\\]+|\\.)*+'
+_UP_TO_OPENING_QUOTE = rf'(?s)\A(?:(?>"{_QUOTED_TEXT}"|[^",][^,]*|),)*+"'
 
 
 def read_csv(
@@ -50,10 +48,17 @@ def read_csv(
             of the file's path, or else a hash of that path.
         skip_header: leave out the first record of each file.
     """
-    reader = spark.read.options(**_READING).options(header=skip_header, multiLine=multiline)
-    records = reader.csv(path if isinstance(path, str) else list(path), schema=_as_text(schema))
-    records = _without_blank_lines(records, schema) if multiline else _without_open_quotes(records, schema)
-    return records.select(*(_source_columns() if with_source else []), *map(_typed, schema))
+    reader = spark.read.options(**_FILES).option("header", skip_header)
+    paths = path if isinstance(path, str) else list(path)
+    if multiline:
+        reader = reader.options(**_FIELDS, multiLine=True, columnNameOfCorruptRecord="raw_record")
+        fields = reader.csv(paths, schema=_as_text(schema).add("raw_record", schemas.STRING))
+        # In this mode the reader takes a line of spaces for a short record.
+        is_blank = (F.trim(F.col(schema.names[0])) == "") & F.col("raw_record").rlike(r"\A\s*\z")
+        records = _with_source(fields).where(~is_blank.eqNullSafe(True))
+    else:
+        records = _split_lines(reader.options(**_WHOLE_LINES).csv(paths, schema=_LINE), schema)
+    return _typed(records, schema, with_source)
 
 
 def stream_csv(
@@ -61,49 +66,53 @@ def stream_csv(
 ) -> DataFrame:
     """Read the files that arrive below a folder, one record per line, with `file_id` and `source_file`."""
     Location(spark, path).require("CSV input")
-    records = file_stream_reader(spark, _as_text(schema), files_per_batch).options(**_READING).csv(path)
-    return _without_open_quotes(records, schema).select(*_source_columns(), *map(_typed, schema))
+    lines = file_stream_reader(spark, _LINE, files_per_batch).options(**_FILES, **_WHOLE_LINES).csv(path)
+    return _typed(_split_lines(lines, schema), schema, with_source=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of files from which `read_csv(multiline=True)` gets the same values back."""
-    rows.write.options(**_DIALECT, quoteAll=True).csv(path, mode="errorifexists")
+    rows.write.options(**_FIELDS, header=True, quoteAll=True).csv(path, mode="errorifexists")
 
 
 def append_gzip_tsv(rows: DataFrame, path: str) -> None:
     """Add compressed tab-separated files with a header to a folder, keeping those that are there."""
-    rows.write.options(**_DIALECT, sep="\t", compression="gzip").csv(path, mode="append")
+    rows.write.options(**_FIELDS, header=True, sep="\t", compression="gzip").csv(path, mode="append")
 
 
-def _as_text(schema: StructType) -> StructType:
-    return schemas.schema(**dict.fromkeys([*schema.names, _RAW_RECORD], schemas.STRING))
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends in a quoted field that is still open."""
+    return line.rlike(rf"{_UP_TO_OPENING_QUOTE}{_QUOTED_TEXT}\\?\z")
 
 
-def _without_blank_lines(records: DataFrame, schema: StructType) -> DataFrame:
-    """Unlike the line reader, the multi-line reader takes a line of spaces for a short record."""
-    is_blank = (F.trim(F.col(schema.names[0])) == "") & F.col(_RAW_RECORD).rlike(r"\A\s*\z")
-    return records.where(~is_blank.eqNullSafe(True))
+def _as_text(schema: StructType) -> StructType:
+    return schemas.schema(**dict.fromkeys(schema.names, schemas.STRING))
 
 
-def _without_open_quotes(records: DataFrame, schema: StructType) -> DataFrame:
-    """Where a line ends right after an opening quote, the reader gives that quote as the field's value."""
-    ends_open = F.col(_RAW_RECORD).rlike(r'(\A|,)"\z')
-    fields = {}
-    for place, name in enumerate(schema.names, start=1):
-        later = schema.names[place:]
-        is_open = F.coalesce(*later).isNull() & ends_open if later else ~ends_open.eqNullSafe(False)
-        fields[name] = F.when((F.col(name) == '"') & is_open, None).otherwise(F.col(name))
-    return records.withColumns(fields)
+def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    # Spark's parser misreads an open field that ends in its opening quote or a lone backslash, so complete those.
+    line = F.col("line")
+    ending = (
+        F.when(line.endswith('"') & line.rlike(rf"{_UP_TO_OPENING_QUOTE}\z"), '"')
+        .when(line.endswith("\\") & line.rlike(rf"{_UP_TO_OPENING_QUOTE}{_QUOTED_TEXT}\\\z"), "\\")
+        .otherwise("")
+    )
+    fields = F.from_csv(F.concat(line, ending), _as_text(schema).toDDL(), _FIELDS)
+    return _with_source(lines).select("file_id", "source_file", F.inline(F.array(fields)))
 
 
-def _source_columns() -> list[Column]:
+def _with_source(rows: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     number = F.nullif(F.regexp_extract(path, r"/file_id=(-?[0-9]+)/", 1), F.lit("")).try_cast("bigint")
-    return [F.coalesce(number, F.xxhash64(path)).alias("file_id"), path.alias("source_file")]
-
-
-def _typed(field: StructField) -> Column:
-    value = F.col(field.name)
-    if field.dataType in (schemas.INT, schemas.BIGINT):
-        value = F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z"), value)
-    return value.try_cast(field.dataType).alias(field.name)
+    return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
+
+
+def _typed(records: DataFrame, schema: StructType, with_source: bool) -> DataFrame:
+    columns: list[Column | str] = ["file_id", "source_file"] if with_source else []
+    for field in schema:
+        value = F.col(field.name)
+        if field.dataType in (schemas.INT, schemas.BIGINT):
+            value = F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z"), value)
+        is_text = field.dataType == schemas.STRING
+        columns.append(value if is_text else value.try_cast(field.dataType).alias(field.name))
+    return records.select(*columns)

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.sources.csv_files import ends_inside_quotes
+from tonegauge.workspace import spill
+
 _MIN_LINES_PER_PART = 50_000
 _MAX_LINES_PER_PART = 1_000_000
 
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\.?+)*+'
-_ENDS_INSIDE_QUOTES = rf'(?s)\A(?:(?:"{_INSIDE_QUOTES}"|[^",][^,]*+)?+,)*+"{_INSIDE_QUOTES}\z'
-
 
 def unpack_files(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
     """Write the rows `file_id, line_no, raw_line` as CSV files in a new folder, below `file_id=<id>`.
@@ -37,7 +37,7 @@ def unpack_files(lines: DataFrame, path: str, lines_per_part: int | None = None)
 
 def _may_end_inside_quotes(line: Column) -> Column:
     """Whether a quoted field is open after the line, supposing either that one was open before it or not."""
-    return line.rlike(_ENDS_INSIDE_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)
+    return ends_inside_quotes(line) | ends_inside_quotes(F.concat(F.lit('"'), line))
 
 
 def _cut(lines: DataFrame, lines_per_block: int) -> DataFrame:
@@ -48,15 +48,14 @@ def _cut(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """
     line, line_no = F.col("raw_line"), F.col("line_no")
     blocked = lines.withColumn("block", F.floor((line_no - 1) / lines_per_block))
-    last_quoted = F.max_by(_may_end_inside_quotes(line), F.when(line.contains('"'), line_no))
-    blocks = blocked.groupBy("file_id", "block").agg(last_quoted.alias("may_stay_open"))
+    last_quoted = F.max_by(line, F.when(line.contains('"'), line_no))
+    blocks = blocked.groupBy("file_id", "block").agg(_may_end_inside_quotes(last_quoted).alias("may_stay_open"))
 
     in_file = Window.partitionBy("file_id").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.last("may_stay_open", ignorenulls=True).over(before).eqNullSafe(True)
-    parts = blocks.withColumn("starts_part", ~continues).select(
-        "file_id", "block", "starts_part", (F.count_if("starts_part").over(in_file) - 1).alias("part")
-    )
+    part = F.count_if("starts_part").over(in_file) - 1
+    parts = spill(blocks.withColumn("starts_part", ~continues).withColumn("part", part))
 
     later_parts = parts.where(F.col("starts_part") & (F.col("part") > 0)).select("file_id", "part")
     headers = lines.where(line_no == 1).join(later_parts, "file_id")

@@ -61,8 +61,8 @@ def live_summary(
 ) -> StreamingQuery:
     """Ingest texts as they arrive and, after each batch, bring the summary of the stored posts up to date.
 
-    Refreshes run one after another within the stream. Each scores only the posts stored since the last,
-    unless the model has changed, and reports the number of posts and the accuracy.
+    Refreshes never overlap: one runs before the stream starts, the others within its batches. Each scores only
+    the posts stored since the last, unless the model has changed, and reports post count and accuracy.
     """
     model = load_model(spark, model_path, stop_words_path)
     requests, posts = RequestLog(spark, requests_path), PostStore(spark, posts_path)
@@ -72,6 +72,7 @@ def live_summary(
         _append_posts(requests, posts)
         refresh_summary(posts, model, summary)
 
+    refresh_summary(posts, model, summary)
     return _answer_requests(input_path, model, requests, run, append_and_refresh)
 
 

@@ -16,13 +16,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if configured:
-        if current is None or not current.startswith(Location(spark, configured).uri):
-            context.setCheckpointDir(configured)
-    elif current is None:
-        context.setCheckpointDir(_local_folder(spark))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
