@@ -14,8 +14,8 @@ DEFAULT_SLOTS = 1 << 20
 REPOST_MARK = r"rt\s+"
 MENTION = r"(?<!\s)\s*+@\w+"
 HASHTAG = r"(?<!\s)\s*+#\w+"
-LINK = r"(?:https|http|htt)://[\w/%.-]+"
-LINK_WITHOUT_COLON = r"(?:https|http|htt)//[\w/%.-]+"
+LINK = r"htt(?:ps?)?://[\w/%.-]+"
+LINK_WITHOUT_COLON = r"htt(?:ps?)?//[\w/%.-]+"
 
 _WORD = r"(?<![\w@#])[a-z]+(?!\w)"
 

@@ -5,14 +5,12 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonegauge.functions.arrays import bind
-
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # month/day/year hour:minute at the start of a value; the year has two digits or is 1900 or later.
-_POST_TIME = r"\A *(\d\d?/\d\d?/(?:19|[2-9]\d)?\d\d \d\d?:\d\d?)(?!\d)"
+_POST_TIME = r"\A *\d\d?/\d\d?/(?:19|[2-9]\d)?\d\d \d\d?:\d\d?(?!\d)"
 
 
 def parse_post_time(raw: Column, century_pivot: int = 69) -> Column:
@@ -20,14 +18,17 @@ def parse_post_time(raw: Column, century_pivot: int = 69) -> Column:
 
     Two-digit years from `century_pivot` on lie in the 1900s, earlier ones in the 2000s.
     """
+    text = F.ltrim(raw)
 
-    def assemble(fields: Column) -> Column:
-        month, day, year, hour, minute = (F.get(fields, place) for place in range(5))
-        century = F.when(year < century_pivot, 2000).when(year < 100, 1900).otherwise(0)
-        return F.try_make_timestamp(year + century, month, day, hour, minute, F.lit(0), F.lit("Z"))
+    def number_before(separator: str, occurrence: int, after: str) -> Column:
+        return F.substring_index(F.substring_index(text, separator, occurrence), after, -1).try_cast("int")
 
-    numbers = F.regexp_extract_all(F.regexp_extract(raw, _POST_TIME, 1), F.lit(r"\d+"), 0)
-    return bind(numbers.cast("array<int>"), assemble)
+    month, day = number_before("/", 1, after="/"), number_before("/", 2, after="/")
+    year, hour = number_before(" ", 1, after="/"), number_before(":", 1, after=" ")
+    minute = F.coalesce(*(F.substring(text, F.instr(text, ":") + 1, width).try_cast("int") for width in (2, 1)))
+    century = F.when(year < century_pivot, 2000).when(year < 100, 1900).otherwise(0)
+    moment = F.try_make_timestamp(year + century, month, day, hour, minute, F.lit(0), F.lit("Z"))
+    return F.when(raw.rlike(_POST_TIME), moment)
 
 
 def is_valid_post_time(raw: Column) -> Column:

@@ -49,18 +49,21 @@ def self_training_progress(models: Sequence[Model], posts: DataFrame) -> DataFra
     def n_added(model: Model, only: int | None = None) -> Column:
         return F.lit(n_docs(model, only) - n_docs(models[0], only)).cast("bigint")
 
-    rows = posts.select("sentiment", models[0].settings.slots(F.col("text")).alias("slots"))
+    once_per_model = posts.select("sentiment", models[0].settings.slots(F.col("text")).alias("slots")).withColumn(
+        "iteration", F.explode(F.sequence(F.lit(0), F.lit(len(models) - 1)))
+    )
+    rows = Classifier.of_models(models).with_class(once_per_model, "class", F.col("slots"), F.col("iteration"))
+    is_correct = class_to_polarity(F.col("class")) == F.col("sentiment")
     per_model = []
     for iteration, model in enumerate(models):
-        rows = model.classifier.with_class(rows, f"class_{iteration}", F.col("slots"))
-        n_correct = F.count_if(class_to_polarity(F.col(f"class_{iteration}")) == F.col("sentiment"))
+        is_own = F.col("iteration") == iteration
         per_model.append(
             F.struct(
                 F.lit(iteration).alias("iteration"),
                 n_added(model).alias("n_added"),
                 n_added(model, POSITIVE_CLASS).alias("n_added_positive"),
-                n_correct.alias("n_correct"),
-                F.try_divide(n_correct, F.count("*")).alias("accuracy"),
+                F.count_if(is_own & is_correct).alias("n_correct"),
+                F.try_divide(F.count_if(is_own & is_correct), F.count_if(is_own)).alias("accuracy"),
             )
         )
     return rows.agg(F.array(*per_model).alias("rows")).select(F.inline("rows"))

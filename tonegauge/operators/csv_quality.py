@@ -12,14 +12,17 @@ from tonegauge.operators.summary import sums
 _WIDEST_TYPE_FIRST = ("string", "double", "bigint", "int")
 
 
-def _narrowest_type(value: Column) -> Column:
-    size = value.try_cast("decimal(20,0)")
-    return (
-        F.when(~value.rlike(rf"\A{WHOLE_NUMBER}{FRACTION}\z"), "string")
-        .when(value.contains("."), "double")
-        .when(size.between(-(2**31), 2**31 - 1), "int")
-        .when(size.between(-(2**63), 2**63 - 1), "bigint")
-        .when(value.isNotNull(), "double")
+def _narrowest_type(value: str) -> Column:
+    """The type of a text column's value, or null for null."""
+    size = f"try_cast({value} AS DECIMAL(20, 0))"
+    return F.expr(
+        rf"""CASE
+            WHEN {value} NOT RLIKE r'\A{WHOLE_NUMBER}{FRACTION}\z' THEN 'string'
+            WHEN contains({value}, '.') THEN 'double'
+            WHEN {size} BETWEEN {-(2**31)} AND {2**31 - 1} THEN 'int'
+            WHEN {size} BETWEEN {-(2**63)} AND {2**63 - 1} THEN 'bigint'
+            WHEN {value} IS NOT NULL THEN 'double'
+        END"""
     )
 
 
@@ -29,18 +32,21 @@ def infer_column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     `records` must come straight from the reader, as text and with headers left in: the first record of each
     `source_file` supplies the names and is taken out of the counts again.
     """
-    fields = (
-        records.withColumn("read_order", F.monotonically_increasing_id())
-        .select("file_id", "source_file", "read_order", F.posexplode(F.array(*columns)).alias("place", "value"))
-        .withColumn("type", _narrowest_type(F.col("value")))
-    )
-    with_headers = fields.groupBy("file_id", "source_file", "place").agg(
-        F.min_by("value", "read_order").alias("header"),
-        *(F.count_if(F.col("type") == name).alias(name) for name in _WIDEST_TYPE_FIRST),
+    types = {f"type_{place}": _narrowest_type(f"`{name}`") for place, name in enumerate(columns)}
+    tallies = [
+        F.struct(*(F.expr(f"count_if({column} = '{name}')").alias(name) for name in _WIDEST_TYPE_FIRST))
+        for column in types
+    ]
+    with_headers = (
+        records.withColumns({"read_order": F.monotonically_increasing_id(), **types})
+        .groupBy("file_id", "source_file")
+        .agg(F.min_by(F.array(*columns), "read_order").alias("headers"), F.array(*tallies).alias("tallies"))
+        .select("file_id", "headers", F.posexplode("tallies").alias("place", "tally"))
+        .withColumn("header", F.get("headers", "place"))
     )
-    header_type = _narrowest_type(F.col("header"))
+    header_type = _narrowest_type("header")
     without_headers = with_headers.withColumns(
-        {name: F.col(name) - header_type.eqNullSafe(name).cast("int") for name in _WIDEST_TYPE_FIRST}
+        {name: F.col("tally")[name] - header_type.eqNullSafe(name).cast("int") for name in _WIDEST_TYPE_FIRST}
     )
     widest = F.coalesce(*(F.when(F.col(name) > 0, name) for name in _WIDEST_TYPE_FIRST), F.lit("string"))
     return (

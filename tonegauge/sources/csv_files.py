@@ -103,7 +103,8 @@ def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _with_source(rows: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
-    number = F.nullif(F.regexp_extract(path, r"/file_id=(-?[0-9]+)/", 1), F.lit("")).try_cast("bigint")
+    folder = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
+    number = F.when(path.contains("/file_id="), folder.try_cast("bigint"))
     return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
 
 
