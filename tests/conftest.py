@@ -21,6 +21,8 @@ def spark(shared_folder: Path) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(shared_folder),
         "spark.driver.memory": "4g",
+        # The tests run too briefly for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
     }
     session = build_session("local[4]", settings)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -10,7 +11,7 @@ from tests.samples import frame, write_lines
 from tonegauge.operators.csv_quality import infer_column_types
 from tonegauge.schemas import BIGINT, FILE_LINES, STRING, schema
 from tonegauge.sources.csv_files import read_csv, write_csv
-from tonegauge.sources.line_archive import unpack_files
+from tonegauge.sources.csv_parts import read_records, unpack_files
 from tonegauge.sources.tables import list_files
 
 THREE_TEXTS = schema(a=STRING, b=STRING, c=STRING)
@@ -88,6 +89,17 @@ def test_long_files_are_cut_between_records_only(spark, tmp_path):
     assert_same_rows(records, [(7, *row) for row in as_rows(brute_force.csv_records(content))])
 
 
+def test_a_very_large_file_is_read_by_many_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "400")
+    content = random_content(600, seed=5)
+    write_lines(tmp_path / "file_id=1/large.csv", "a,b,c", content)
+    write_lines(tmp_path / "file_id=2/small.csv", "a,b,c", '1,"2', '",3')
+    records = read_records(spark, str(tmp_path), THREE_TEXTS, max_uncut_bytes=400)
+    expected = [(1, *row) for row in as_rows(brute_force.csv_records(content))]
+    assert_same_rows(records, [*expected, (2, "1", "2\n", "3")])
+    assert records.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("lines_per_part", [2, 100])
 def test_one_value_decides_a_columns_type(spark, tmp_path, lines_per_part):
     files = {

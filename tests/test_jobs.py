@@ -43,7 +43,7 @@ def inputs(tmp_path, stop_words_path, model_path):
 
 
 def only_file(folder: Path) -> str:
-    [path] = folder.glob("part-*")
+    [path] = folder.glob("[!.]*")
     return path.read_text()
 
 
@@ -115,9 +115,9 @@ def test_merging_adds_new_files_only(spark, inputs, tmp_path):
         (10, 1, 1.0, 0, "unchanged"),
     ]
     assert_same_rows(merge(), expected)
-    published = only_file(tmp_path / "store/summary.csv")
+    published = only_file(tmp_path / "store/published")
     assert_same_rows(merge(), [(*row[:3], 0, "unchanged") for row in expected])
-    assert only_file(tmp_path / "store/summary.csv") == published
+    assert only_file(tmp_path / "store/published") == published
 
 
 def test_labelling_changes_only_the_sentiment(spark, inputs, tmp_path):
@@ -159,7 +159,7 @@ def test_rescoring_updates_the_table_and_its_summary(spark, model_path, stop_wor
     changed = labelling.rescore(spark, scored, None, cheerful, str(tmp_path / "store"))
     assert rows_of(changed) == [(1, "delay", "3/1/24 9:00", 1, -1, 1, 1)] * 2
     assert rows_of(labelling.stored_predictions(spark, scored).read().select("is_equal")) == [(1,)] * 3
-    summary = read_summary(spark, str(tmp_path / "store/summary.csv"))
+    summary = read_summary(spark, str(tmp_path / "store/published"))
     assert rows_of(summary) == [("2024-03-01", 9, 3, 1.0, 1.0, 0.0, 0.0)]
 
 

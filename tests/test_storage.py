@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.samples import frame
 from tonegauge import workspace
-from tonegauge.schemas import INT, schema
+from tonegauge.schemas import HOURLY_SUMMARY, INT, schema
 from tonegauge.sources.committed_table import CommittedTable, KeyedTable, Position
+from tonegauge.sources.summary_files import read_summary, write_summary
 
 PAIRS = schema(key=INT, value=INT)
 
@@ -56,6 +57,18 @@ def test_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     assert table.changes.head().first_live_commit == 5
 
 
+def test_a_failed_refresh_leaves_the_old_summary_in_place(spark, tmp_path):
+    rows = [("2024-03-01", 9, 1, 1.0, 1.0, 0.0, 0.0)]
+    write_summary(frame(spark, [], HOURLY_SUMMARY), str(tmp_path))
+    assert rows_of(read_summary(spark, str(tmp_path))) == []
+    write_summary(frame(spark, rows, HOURLY_SUMMARY), str(tmp_path))
+    broken = read_summary(spark, str(tmp_path)).withColumn("count", F.raise_error("lost").cast("bigint"))
+    with pytest.raises(Exception, match="lost"):
+        write_summary(broken, str(tmp_path))
+    assert rows_of(read_summary(spark, str(tmp_path))) == rows
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["summary.csv"]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, shared_folder):
     for store, pattern in ((workspace.checkpoint, "*/rdd-*"), (workspace.spill, "*/scratch-*/rows")):
         before = set(shared_folder.glob(pattern))

@@ -195,7 +195,7 @@ def test_live_summary_survives_a_crash_between_any_two_tables(
     stamps = store.read().where("seq IS NOT NULL").select("tweet_created")
     assert rows_of(stamps) == [("3/4/24 23:59",), ("3/5/24 00:01",), ("3/5/24 00:03",), ("3/5/24 00:05",)]
     everything = score_posts(clean_posts(store.read()), model)
-    assert_same_rows(read_summary(spark, f"{paths[2]}/summary.csv"), summary.hourly_summary(everything))
+    assert_same_rows(read_summary(spark, f"{paths[2]}/published"), summary.hourly_summary(everything))
     assert "Batch 0 failed" in caplog.text and f"{everything.count()} posts, accuracy" in caplog.text
 
 

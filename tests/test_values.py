@@ -21,7 +21,7 @@ RAW_TIMES = [None, "", "junk", "2024-02-24 11:35:00", "2/24/24", "2/24/24  1:00"
         ["", "  ", "\t"],
         ["3/10", "02/29", "2/30", "13/1", "0/1", "001/1"],
         ["24", "68", "69", "00", "2023", "1900", "1899", "0024", "024", "9999", "20240"],
-        ["2:30", "00:5", "23:59:59", "24:00", "1:60", "1:234", "7:05 UTC"],
+        ["2:30", "00:5", "23:59:59", "24:00", "1:60", "1:234", "7:05 UTC", "7:5.", "7:5:09"],
     )
 ]
 

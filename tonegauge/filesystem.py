@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that every path may be local, on HDFS or in a cloud store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        hadoop_path = self._hadoop("Path")(str(path))
         self._system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(hadoop_path)
         self.uri: str = self._path.toString()
@@ -66,8 +69,31 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.uri} to {target.uri}")
 
-    def create_temporary_folder(self) -> None:
+    def rename_over(self, target: "Location") -> None:
+        """Put this file in the place of another, which need not exist."""
+        rename = self._hadoop("Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._path.toUri(), self._system.getConf())
+        context.rename(self._path, target._path, options)
+
+    def create_folder_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
+        self._create_folder()
+        self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Make a new folder that is removed when the block ends."""
+        self._create_folder()
+        try:
+            yield self
+        finally:
+            self._system.delete(self._path, True)
+
+    def _create_folder(self) -> None:
         self.require_absent("Temporary folder")
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")

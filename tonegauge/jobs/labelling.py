@@ -12,7 +12,8 @@ from tonegauge.operators import evaluation, submissions
 from tonegauge.operators.cleaning import clean_posts, drop_incomplete
 from tonegauge.operators.scoring import score_posts, with_polarity
 from tonegauge.sources.committed_table import CommittedTable
-from tonegauge.sources.csv_files import append_gzip_tsv, read_csv, write_csv
+from tonegauge.sources.csv_files import append_gzip_tsv, write_csv
+from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.model_store import load_model
 from tonegauge.sources.summary_store import SummaryStore
 from tonegauge.sources.tables import spread
@@ -100,4 +101,5 @@ def rescore(
 
 
 def _complete_records(spark: SparkSession, input_path: str) -> DataFrame:
-    return drop_incomplete(read_csv(spark, input_path, schemas.POSTS, multiline=True))
+    Location(spark, input_path).require("Input")
+    return drop_incomplete(read_records(spark, input_path, schemas.POSTS).drop("file_id"))

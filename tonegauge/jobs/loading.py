@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonegauge import schemas
 from tonegauge.operators.cleaning import dropped_posts, with_cleaning_outcome
-from tonegauge.sources.csv_files import read_csv
+from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.tables import list_files
 
@@ -31,7 +31,7 @@ def append_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
     store = PostStore(spark, posts_path)
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.append(read_csv(spark, files, schemas.POSTS, multiline=True, with_source=True), files=files)
+        store.append(read_records(spark, files, schemas.POSTS), files=files)
     log.info("Appended %d new files", len(files))
 
 

@@ -9,7 +9,7 @@ from tonegauge.filesystem import Location
 from tonegauge.functions.text import DEFAULT_SLOTS
 from tonegauge.operators.cleaning import training_examples
 from tonegauge.operators.naive_bayes import Settings, fit
-from tonegauge.sources.csv_files import read_csv
+from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.dense_model import read_dense_model, write_dense_model
 from tonegauge.sources.model_store import ModelStore, load_model, save_model
 from tonegauge.sources.stop_words import read_stop_words
@@ -63,4 +63,4 @@ def export_model(spark: SparkSession, model_path: str, dense_path: str) -> None:
 
 
 def _read_examples(spark: SparkSession, files: list[str], settings: Settings) -> DataFrame:
-    return training_examples(read_csv(spark, files, schemas.TRAINING_CSV, multiline=True), settings.stop_words)
+    return training_examples(read_records(spark, files, schemas.TRAINING_CSV).drop("file_id"), settings.stop_words)

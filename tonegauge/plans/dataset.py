@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonegauge.operators import cleaning, naive_bayes, scoring
 from tonegauge.sources import tables
-from tonegauge.sources.line_archive import unpack_files
+from tonegauge.sources.csv_parts import unpack_files
 from tonegauge.sources.model_store import save_model
 from tonegauge.sources.stop_words import stop_word_lists, write_stop_words
 from tonegauge.workspace import scratch_path

@@ -56,11 +56,19 @@ class CommittedTable:
         self.spark = spark
         self.schema = schema
         self._root = Location(spark, path)
+        self._last_seen = 0
 
     def head(self) -> Commit:
         """The latest commit, which has number 0 if nothing was written yet."""
-        name = self._root.last_name("commit=*")
-        return self._note(int(name.removeprefix("commit="))) if name else Commit()
+        if self._last_seen == 0:
+            self._last_seen = int((self._root.last_name("commit=*") or "0").removeprefix("commit="))
+        while Location(self.spark, self._folder(self._last_seen + 1)).exists():
+            self._last_seen += 1
+        return self.note(self._last_seen) if self._last_seen else Commit()
+
+    def note(self, number: int) -> Commit:
+        """The note of one commit."""
+        return Commit(**json.loads(Location(self.spark, f"{self._folder(number)}/{_NOTE_FILE}").read_text()))
 
     def position(self) -> Position:
         """How far this table has got, for tables that are derived from it."""
@@ -131,12 +139,9 @@ class CommittedTable:
     def _folder(self, number: int) -> str:
         return f"{self._root.uri}/commit={number:010d}"
 
-    def _note(self, number: int) -> Commit:
-        return Commit(**json.loads(Location(self.spark, f"{self._folder(number)}/{_NOTE_FILE}").read_text()))
-
     def _loaded_files(self, head: Commit) -> set[str]:
         live = range(head.first_live_commit, head.number + 1)
-        return {file for number in live for file in self._note(number).files}
+        return {file for number in live for file in self.note(number).files}
 
 
 class KeyedTable:

@@ -35,6 +35,7 @@ def read_csv(
     multiline: bool = False,
     with_source: bool = False,
     skip_header: bool = True,
+    max_file_bytes: int | None = None,
 ) -> DataFrame:
     """Read records under a declared schema, binding fields by position.
 
@@ -42,22 +43,22 @@ def read_csv(
     blank lines are skipped and nothing is trimmed.
 
     Args:
-        multiline: let quoted fields span lines. Spark then cannot split a file, so files should be of
-            moderate size. Otherwise every line is a record, and a quoted line break cuts one in two.
-        with_source: put `file_id` and `source_file` in front. The id is the number in a `file_id=` folder
-            of the file's path, or else a hash of that path.
+        multiline: let quoted fields span lines. Each file is then read by one task; see `csv_parts` for
+            very large ones. Otherwise every line is a record, and a quoted line break cuts one in two.
+        with_source: put the columns of `with_source_file` in front.
         skip_header: leave out the first record of each file.
+        max_file_bytes: pass over the files larger than this, for a caller that reads those another way.
     """
     reader = spark.read.options(**_FILES).option("header", skip_header)
     paths = path if isinstance(path, str) else list(path)
     if multiline:
         reader = reader.options(**_FIELDS, multiLine=True, columnNameOfCorruptRecord="raw_record")
-        fields = reader.csv(paths, schema=_as_text(schema).add("raw_record", schemas.STRING))
-        # In this mode the reader takes a line of spaces for a short record.
-        is_blank = (F.trim(F.col(schema.names[0])) == "") & F.col("raw_record").rlike(r"\A\s*\z")
-        records = _with_source(fields).where(~is_blank.eqNullSafe(True))
+        rows = reader.csv(paths, schema=_as_text(schema).add("raw_record", schemas.STRING))
     else:
-        records = _split_lines(reader.options(**_WHOLE_LINES).csv(paths, schema=_LINE), schema)
+        rows = reader.options(**_WHOLE_LINES).csv(paths, schema=_LINE)
+    if max_file_bytes is not None:
+        rows = rows.where(F.col("_metadata.file_size") <= max_file_bytes)
+    records = _without_blank_lines(rows, schema) if multiline else _split_lines(rows, schema)
     return _typed(records, schema, with_source)
 
 
@@ -85,10 +86,24 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.rlike(rf"{_UP_TO_OPENING_QUOTE}{_QUOTED_TEXT}\\?\z")
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add `source_file` and `file_id`: the number in a `file_id=` folder of the path, or else its hash."""
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
+    number = F.when(path.contains("/file_id="), folder.try_cast("bigint"))
+    return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
+
+
 def _as_text(schema: StructType) -> StructType:
     return schemas.schema(**dict.fromkeys(schema.names, schemas.STRING))
 
 
+def _without_blank_lines(records: DataFrame, schema: StructType) -> DataFrame:
+    # In multi-line mode the reader takes a line of spaces for a short record.
+    is_blank = (F.trim(F.col(schema.names[0])) == "") & F.col("raw_record").rlike(r"\A\s*\z")
+    return with_source_file(records).where(~is_blank.eqNullSafe(True))
+
+
 def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     # Spark's parser misreads an open field that ends in its opening quote or a lone backslash, so complete those.
     line = F.col("line")
@@ -98,14 +113,7 @@ def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise("")
     )
     fields = F.from_csv(F.concat(line, ending), _as_text(schema).toDDL(), _FIELDS)
-    return _with_source(lines).select("file_id", "source_file", F.inline(F.array(fields)))
-
-
-def _with_source(rows: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
-    number = F.when(path.contains("/file_id="), folder.try_cast("bigint"))
-    return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
+    return with_source_file(lines).select("file_id", "source_file", F.inline(F.array(fields)))
 
 
 def _typed(records: DataFrame, schema: StructType, with_source: bool) -> DataFrame:

@@ -1,5 +1,7 @@
 """The log of live scoring requests: one row per `seq`, with the answer it got."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,24 @@ class RequestLog(CommittedTable):
 
     def record(self, deliveries: DataFrame, model: Model, position: Position) -> None:
         """Answer and log the requests of a batch that were not delivered before."""
-        if not self.contains(position):
-            self.append(answer(self._unseen(requests_of(deliveries)), model), position)
-
-    def _unseen(self, requests: DataFrame) -> DataFrame:
-        if self.head().number == 0:
-            return requests
-        requests = checkpoint(requests)
-        lowest, n_requests = requests.agg(F.min("seq"), F.count("*")).first()
+        if self.contains(position):
+            return
+        requests = checkpoint(requests_of(deliveries))
+        lowest, highest, n_requests = requests.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+        if n_requests == 0:
+            return
+        highest_before = self.head().properties.get("highest_seq")
+        if highest_before is not None and highest_before >= lowest:
+            requests = self._not_logged(requests, lowest, n_requests)
+            highest = max(highest, highest_before)
+        self.append(answer(requests, model), position, highest_seq=highest)
+
+    def _not_logged(self, requests: DataFrame, lowest: int, n_requests: int) -> DataFrame:
+        """Drop repeats, searching the log only from the commit in which it first reached `lowest`."""
+        commits = range(1, self.head().number + 1)
+        n_too_old = bisect_left(commits, lowest, key=lambda number: self.note(number).properties["highest_seq"])
         numbers = requests.select("seq")
         if fits_broadcast(self.spark, n_requests * _BYTES_PER_SEQ):
             numbers = F.broadcast(numbers)
-        repeated = self.read().where(F.col("seq") >= F.lit(lowest)).join(numbers, "seq", "left_semi")
-        return requests.join(repeated.select("seq"), "seq", "left_anti")
+        repeated = self.read(after=n_too_old).select("seq").join(numbers, "seq", "left_semi")
+        return requests.join(repeated, "seq", "left_anti")

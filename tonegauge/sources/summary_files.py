@@ -1,4 +1,11 @@
-"""The hourly summary as the single CSV or JSON file that a dashboard reads."""
+"""The hourly summary as the single CSV or JSON file that a dashboard reads.
+
+A new version is written aside and renamed over the old one. Readers never see half a file, a failed run leaves
+the old version in place, and no folder is ever emptied.
+"""
+
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +15,9 @@ from tonegauge.filesystem import Location
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """Make the folder hold one CSV file with a header, ascending by date and hour, nulls first."""
-    _require_replaceable(summary.sparkSession, path, ".csv")
+    """Make the folder hold `summary.csv`, with a header and ascending by date and hour, nulls first."""
     in_order = summary.select(*schemas.HOURLY_SUMMARY.names).repartition(1).sortWithinPartitions("date", "hour")
-    in_order.write.csv(path, header=True, mode="overwrite")
+    _publish(in_order.write.option("header", True).csv, Location(summary.sparkSession, path), "summary.csv")
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -21,17 +27,21 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_array(objects: DataFrame, path: str) -> None:
-    """Make the folder hold one text file: the `json` objects as an array, in order of `position`."""
-    _require_replaceable(objects.sparkSession, path, ".txt")
+    """Make the folder hold `summary.json`: the `json` objects as one array, in order of `position`."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    array = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]"))
-    objects.agg(array.alias("json")).write.mode("overwrite").text(path)
+    array = objects.agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"))
+    _publish(array.write.text, Location(objects.sparkSession, path), "summary.json")
+
+
+def _publish(write: Callable[[str], None], folder: Location, name: str) -> None:
+    if folder.exists() and set(_data_files(folder)) - {name}:
+        raise FileExistsError(f"{folder.uri} holds other files than an earlier {name}")
+    with (folder / f"_pending-{uuid4().hex}").temporary_folder() as pending:
+        written = pending / "output"
+        write(written.uri)
+        [part] = _data_files(written)
+        (written / part).rename_over(folder / name)
 
 
-def _require_replaceable(spark: SparkSession, path: str, suffix: str) -> None:
-    """Spark's overwrite mode empties a folder, so allow it only where there is at most one earlier output."""
-    folder = Location(spark, path)
-    names = folder.names() if folder.exists() else []
-    content = [name for name in names if name not in ("_SUCCESS", "_temporary") and not name.endswith(".crc")]
-    if len(content) > 1 or not all(name.startswith("part-") and name.endswith(suffix) for name in content):
-        raise FileExistsError(f"Will not overwrite {folder.uri}: it holds more than an earlier summary")
+def _data_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

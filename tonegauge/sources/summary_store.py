@@ -15,12 +15,12 @@ _STORED_TOTALS = (*TOTALS, "n_added")
 
 
 class SummaryStore(CommittedTable):
-    """A folder with `totals`, whose `n_added` counts the posts of the last change, and `summary.csv`."""
+    """A folder with `totals`, whose `n_added` counts the posts of the last change, and `published`."""
 
     def __init__(self, spark: SparkSession, path: str):
         columns = schema(date=STRING, hour=INT, **dict.fromkeys(_STORED_TOTALS, BIGINT))
         super().__init__(spark, f"{path}/totals", columns)
-        self.csv_path = f"{path}/summary.csv"
+        self.csv_path = f"{path}/published"
 
     def rebuild(self, scored: DataFrame, position: Position | None = None, **properties: Any) -> None:
         """Make the totals those of these scored posts alone."""

@@ -26,14 +26,14 @@ def _local_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = Location(spark, f"file:{tempfile.gettempdir()}/tonegauge-{uuid4().hex}")
-    folder.create_temporary_folder()
+    folder.create_folder_until_exit()
     return folder.uri
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
     folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
-    folder.create_temporary_folder()
+    folder.create_folder_until_exit()
     return f"{folder.uri}/{name}"
 
 
