@@ -54,6 +54,13 @@ def test_line_reading_judges_each_line_alone(spark, tmp_path):
     assert_same_rows(records, as_rows(fields for line in lines for fields in brute_force.csv_records(line)))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_very_long_lines(spark, tmp_path, multiline):
+    path = write_lines(tmp_path / "f.csv", "a,b,c", "x," * 50_000 + '"y"', '"' + 'z\\"' * 50_000 + '"')
+    records = read_csv(spark, path, THREE_TEXTS, multiline=multiline)
+    assert_same_rows(records, [("x", "x", "x"), ('z"' * 50_000, None, None)])
+
+
 def test_integers_are_plain_and_fit_their_type(spark, tmp_path):
     path = write_lines(tmp_path / "f.csv", "n", "+7", "-8", " 9", "1.0", "9223372036854775808")
     assert_same_rows(read_csv(spark, path, schema(n=BIGINT)), [(7,), (-8,), (None,), (None,), (None,)])

@@ -61,6 +61,16 @@ def test_training_then_updating_counts_every_file_once(spark, model, stop_words_
     assert ModelStore(spark, saved).head().number == 2
 
 
+def test_files_of_another_layout_and_the_built_in_stop_words(spark, tmp_path):
+    examples = write_lines(tmp_path / "in.csv", "text,sentiment", "very nice,4", "awful,0", "they were,0")
+    training.train(spark, examples, None, str(tmp_path / "model"), columns="text, sentiment")
+    assert [stats.n_tokens for stats in load_model(spark, str(tmp_path / "model")).classes] == [1, 1]
+    texts = write_lines(tmp_path / "texts.csv", "text", "nice")
+    labelling.label_files(spark, texts, None, str(tmp_path / "model"), str(tmp_path / "out"), columns="text")
+    [written] = (tmp_path / "out").glob("part-*")
+    assert written.read_text() == '"text","sentiment"\n"nice","1"\n'
+
+
 def test_training_without_examples_saves_nothing(spark, stop_words_path, tmp_path):
     path = write_lines(tmp_path / "in.csv", TRAINING_HEADER, "7,0,t,a,the")
     with pytest.raises(NoExamplesError):

@@ -4,8 +4,10 @@ All posts and submissions are made up for the test.
 """
 
 import logging
+import shutil
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,8 +83,11 @@ def test_scores(spark, stream_posts, scored):
     assert_same_rows(spark.read.parquet(stream_posts(posts.stream_scores)), scored)
 
 
-def test_hourly_summary(spark, stream_posts, scored):
+def test_hourly_summary_keeps_few_state_stores(spark, stream_posts, scored, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", "50")
     assert_same_rows(read_summary(spark, stream_posts(posts.stream_summary)), summary.hourly_summary(scored))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == StreamRun.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
 
 
 def test_running_accuracy(spark, stream_posts, scored):
@@ -135,6 +140,21 @@ def test_watched_files_are_stored_or_rejected_once(spark, model_path, tmp_path):
     assert rows_of(reasons) == [(1, "incomplete"), (2, "unknown_label")]
 
 
+def test_a_running_stream_takes_in_new_files_and_a_new_checkpoint_skips_none(spark, model_path, tmp_path):
+    output, line = str(tmp_path / "output"), "1,positive,1,A,great,3/1/24 9:00"
+    for number in (1, 2):
+        folder, run = tmp_path / f"input-{number}", StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds")
+        folder.mkdir()
+        query = csv_folder.watch_folder(spark, str(folder), None, model_path, output, run)
+        try:
+            Path(write_lines(tmp_path / "upload.csv", POST_HEADER, line)).rename(folder / "posts.csv")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert csv_folder.scored_table(spark, output).read().count() == number
+        shutil.rmtree(run.checkpoint_path)
+
+
 def test_requests_are_counted_once(spark, model_path, tmp_path):
     requests, output = str(tmp_path / "requests"), str(tmp_path / "output")
     stream = Stream(spark, tmp_path, submissions.count_requests, None, model_path, requests, output)

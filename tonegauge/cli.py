@@ -114,6 +114,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
             command.add_argument("--checkpoint", required=True, metavar="PATH", help="where progress is kept")
             command.add_argument("--interval", help="like '10 seconds'; without it, catch up and stop")
             command.add_argument("--files-per-batch", type=int, metavar="N")
+        elif parameter.default is None:
+            command.add_argument(flag)
         elif parameter.annotation is not SparkSession:
             default = parameter.default
             command.add_argument(flag, type=parameter.annotation, default=default, help=f"default: {default}")

@@ -32,20 +32,36 @@ class Validation(NamedTuple):
 
 
 def label_files(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, output_path: str
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    output_path: str,
+    columns: str | None = None,
 ) -> None:
-    """Copy the complete posts of CSV files to a new folder, with the prediction in place of `sentiment`."""
+    """Copy the complete posts of CSV files to a new folder, with the prediction in place of `sentiment`.
+
+    For files of another layout, `columns` names the fields in order, separated by commas; one must be `text`.
+    """
     Location(spark, output_path).require_absent("Output folder")
     model = load_model(spark, model_path, stop_words_path)
-    write_csv(with_polarity(_complete_records(spark, input_path), model, "sentiment"), output_path)
+    write_csv(with_polarity(_complete_records(spark, input_path, columns), model, "sentiment"), output_path)
 
 
 def validate(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, output_path: str
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    output_path: str,
+    columns: str | None = None,
 ) -> Validation:
-    """Test a saved model on labelled CSV files, and append each label and prediction to a gzip TSV folder."""
+    """Test a saved model on labelled CSV files, and append each label and prediction to a gzip TSV folder.
+
+    `columns` is as in `label_files`, and must also name `sentiment`.
+    """
     model = load_model(spark, model_path, stop_words_path)
-    rows = spill(evaluation.evaluation_rows(_complete_records(spark, input_path), model))
+    rows = spill(evaluation.evaluation_rows(_complete_records(spark, input_path, columns), model))
     percent = evaluation.accuracy_percent(rows).first()[0]
     append_gzip_tsv(rows.toDF("Actual", "Predicted", "Text"), output_path)
     log.info("Accuracy: %s", "no posts to test" if percent is None else f"{percent:.2f}%")
@@ -100,6 +116,6 @@ def rescore(
     )
 
 
-def _complete_records(spark: SparkSession, input_path: str) -> DataFrame:
+def _complete_records(spark: SparkSession, input_path: str, columns: str | None) -> DataFrame:
     Location(spark, input_path).require("Input")
-    return drop_incomplete(read_records(spark, input_path, schemas.POSTS).drop("file_id"))
+    return drop_incomplete(read_records(spark, input_path, schemas.layout(columns, schemas.POSTS)).drop("file_id"))

@@ -9,7 +9,7 @@ from tonegauge import schemas
 from tonegauge.operators.cleaning import dropped_posts, with_cleaning_outcome
 from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.post_store import PostStore
-from tonegauge.sources.tables import list_files
+from tonegauge.sources.tables import list_files, spread
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ def import_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
     store = PostStore(spark, posts_path)
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.append(spark.read.schema(schemas.POSTS).parquet(*files), files=files)
+        store.append(spread(spark.read.schema(schemas.POSTS).parquet(*files), input_path), files=files)
     log.info("Imported %d new files", len(files))
 
 

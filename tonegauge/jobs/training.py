@@ -21,38 +21,41 @@ log = logging.getLogger(__name__)
 def train(
     spark: SparkSession,
     input_path: str,
-    stop_words_path: str,
+    stop_words_path: str | None,
     model_path: str,
     n_slots: int = DEFAULT_SLOTS,
     smoothing: float = 1.0,
+    columns: str | None = None,
 ) -> None:
     """Train a model on labelled CSV files and save it in a new folder.
 
     Incomplete records, bad labels and texts without tokens are left out. If nothing is left, the job fails
-    and saves nothing.
+    and saves nothing. Without a stop-word file the built-in English list applies. For files of another layout,
+    `columns` names the fields in order, separated by commas; `sentiment` and `text` must be among them.
     """
     Location(spark, model_path).require_absent("Model folder")
     settings = Settings(tuple(read_stop_words(spark, stop_words_path)), n_slots, smoothing)
     files = list_files(spark, input_path)
-    model = fit(_read_examples(spark, files, settings), settings)
+    model = fit(_read_examples(spark, files, columns, settings), settings)
     save_model(model, model_path, files)
     log.info("Trained on %d examples", sum(stats.n_docs for stats in model.classes))
 
 
-def update_model(spark: SparkSession, input_path: str, model_path: str) -> None:
+def update_model(spark: SparkSession, input_path: str, model_path: str, columns: str | None = None) -> None:
     """Add the labelled CSV files that a saved model has not seen yet.
 
     Their counts are added to the saved ones, which gives the same model as training on everything again.
+    `columns` is as in `train`.
     """
     store = ModelStore(spark, model_path)
     model = store.load()
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.save(model.extended(_read_examples(spark, files, model.settings)), files=files)
+        store.save(model.extended(_read_examples(spark, files, columns, model.settings)), files=files)
     log.info("Added %d new files to the model", len(files))
 
 
-def import_model(spark: SparkSession, dense_path: str, stop_words_path: str, model_path: str) -> None:
+def import_model(spark: SparkSession, dense_path: str, stop_words_path: str | None, model_path: str) -> None:
     """Convert a model in MLlib's dense layout into one that the scoring jobs load."""
     save_model(read_dense_model(spark, dense_path, read_stop_words(spark, stop_words_path)), model_path)
 
@@ -62,5 +65,6 @@ def export_model(spark: SparkSession, model_path: str, dense_path: str) -> None:
     write_dense_model(load_model(spark, model_path), dense_path)
 
 
-def _read_examples(spark: SparkSession, files: list[str], settings: Settings) -> DataFrame:
-    return training_examples(read_records(spark, files, schemas.TRAINING_CSV).drop("file_id"), settings.stop_words)
+def _read_examples(spark: SparkSession, files: list[str], columns: str | None, settings: Settings) -> DataFrame:
+    records = read_records(spark, files, schemas.layout(columns, schemas.TRAINING_CSV))
+    return training_examples(records.drop("file_id"), settings.stop_words)

@@ -43,6 +43,7 @@ class Dataset:
         return stop_word_lists(self.table("stop_words"))
 
     def stop_words_path(self, list_name: str = DEFAULT_LIST) -> str:
+        """A new file with one of the stop-word lists."""
         path = self.new_path("stop-words.txt")
         write_stop_words(self.spark, self.stop_word_lists.get(list_name, []), path)
         return path
@@ -63,6 +64,7 @@ class Dataset:
         return naive_bayes.fit(self.examples(), self.settings)
 
     def model_path(self) -> str:
+        """A new folder in which `model` is saved."""
         path = self.new_path("model")
         save_model(self.model, path)
         return path
@@ -71,6 +73,7 @@ class Dataset:
         return cleaning.clean_posts(self.texts("airline_posts"))
 
     def timed_posts(self) -> DataFrame:
+        """The clean posts whose time is readable."""
         return cleaning.timed_posts(self.clean_posts())
 
     def scored_posts(self) -> DataFrame:
@@ -80,9 +83,11 @@ class Dataset:
         return scoring.score_posts_with_confidence(self.clean_posts(), self.model)
 
     def post_files(self) -> str:
+        """A new folder with the delivered CSV files of posts."""
         return self._unpack("post_csv_lines")
 
     def training_files(self) -> str:
+        """A new folder with the delivered CSV files of training posts."""
         return self._unpack("training_csv_lines")
 
     def _unpack(self, name: str) -> str:

@@ -7,7 +7,7 @@ from tonegauge.jobs import labelling, loading, reports
 from tonegauge.operators import csv_quality
 from tonegauge.operators.cleaning import is_complete
 from tonegauge.plans.dataset import Dataset
-from tonegauge.schemas import INT, POSTS, STRING, schema
+from tonegauge.schemas import INT, POSTS, schema, text_schema
 from tonegauge.sources.csv_files import read_csv
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.summary_files import read_summary
@@ -28,7 +28,7 @@ def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each delivered file, which shows where dirty values have changed it."""
     files = Dataset(spark, data_dir).post_files()
-    as_text = schema(POSTS, tweet_id=STRING)
+    as_text = text_schema(POSTS.names)
     records = read_csv(spark, files, as_text, multiline=True, with_source=True, skip_header=False)
     return csv_quality.infer_column_types(records, POSTS.names)
 

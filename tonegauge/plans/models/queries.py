@@ -45,7 +45,7 @@ def top_polar_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many training words share a slot, to judge whether there are enough slots."""
+    """How many training words share a slot, to tell whether there are enough slots."""
     return vocabulary.slot_collisions(Dataset(spark, data_dir).examples())
 
 

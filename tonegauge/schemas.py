@@ -1,5 +1,7 @@
 """Declared schemas. Nothing is inferred on read, so one dirty value never changes a column's type."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -24,6 +26,16 @@ def schema(*bases: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return schema(**dict.fromkeys(names, STRING))
+
+
+def layout(columns: str | None, default: StructType) -> StructType:
+    """The schema of CSV files whose fields are named in a comma-separated list, or else `default`."""
+    return text_schema(name.strip() for name in columns.split(",")) if columns else default
+
+
 POSTS = schema(
     tweet_id=BIGINT,
     airline_sentiment=STRING,

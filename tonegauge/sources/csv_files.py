@@ -17,11 +17,12 @@ _FIELDS = {
     "charToEscapeQuoteEscaping": "\\",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # The rest of a long text that a line break cut off has as many fields as the text has commas.
+    "maxColumns": 1 << 20,
 }
 _FILES = {"header": True, "recursiveFileLookup": True}
 # No line holds this separator, so the reader skips headers and blank lines and passes the others on whole.
 _WHOLE_LINES = {"lineSep": "\n", "sep": "\n", "quote": ""}
-_LINE = schemas.schema(line=schemas.STRING)
 
 _QUOTED_TEXT = r'(?:[^"\\]+|\\.)*+'
 _UP_TO_OPENING_QUOTE = rf'(?s)\A(?:(?>"{_QUOTED_TEXT}"|[^",][^,]*|),)*+"'
@@ -53,9 +54,9 @@ def read_csv(
     paths = path if isinstance(path, str) else list(path)
     if multiline:
         reader = reader.options(**_FIELDS, multiLine=True, columnNameOfCorruptRecord="raw_record")
-        rows = reader.csv(paths, schema=_as_text(schema).add("raw_record", schemas.STRING))
+        rows = reader.csv(paths, schema=schemas.text_schema([*schema.names, "raw_record"]))
     else:
-        rows = reader.options(**_WHOLE_LINES).csv(paths, schema=_LINE)
+        rows = reader.options(**_WHOLE_LINES).csv(paths, schema=_whole_line(schema))
     if max_file_bytes is not None:
         rows = rows.where(F.col("_metadata.file_size") <= max_file_bytes)
     records = _without_blank_lines(rows, schema) if multiline else _split_lines(rows, schema)
@@ -67,8 +68,8 @@ def stream_csv(
 ) -> DataFrame:
     """Read the files that arrive below a folder, one record per line, with `file_id` and `source_file`."""
     Location(spark, path).require("CSV input")
-    lines = file_stream_reader(spark, _LINE, files_per_batch).options(**_FILES, **_WHOLE_LINES).csv(path)
-    return _typed(_split_lines(lines, schema), schema, with_source=True)
+    reader = file_stream_reader(spark, _whole_line(schema), files_per_batch).options(**_FILES, **_WHOLE_LINES)
+    return _typed(_split_lines(reader.csv(path), schema), schema, with_source=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -94,8 +95,9 @@ def with_source_file(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
 
 
-def _as_text(schema: StructType) -> StructType:
-    return schemas.schema(**dict.fromkeys(schema.names, schemas.STRING))
+def _whole_line(schema: StructType) -> StructType:
+    """One column, named like the expected header so that Spark warns of files that have another."""
+    return schemas.text_schema([",".join(schema.names)])
 
 
 def _without_blank_lines(records: DataFrame, schema: StructType) -> DataFrame:
@@ -106,13 +108,13 @@ def _without_blank_lines(records: DataFrame, schema: StructType) -> DataFrame:
 
 def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     # Spark's parser misreads an open field that ends in its opening quote or a lone backslash, so complete those.
-    line = F.col("line")
+    line = lines[0]
     ending = (
         F.when(line.endswith('"') & line.rlike(rf"{_UP_TO_OPENING_QUOTE}\z"), '"')
         .when(line.endswith("\\") & line.rlike(rf"{_UP_TO_OPENING_QUOTE}{_QUOTED_TEXT}\\\z"), "\\")
         .otherwise("")
     )
-    fields = F.from_csv(F.concat(line, ending), _as_text(schema).toDDL(), _FIELDS)
+    fields = F.from_csv(F.concat(line, ending), schemas.text_schema(schema.names).toDDL(), _FIELDS)
     return with_source_file(lines).select("file_id", "source_file", F.inline(F.array(fields)))
 
 

@@ -31,8 +31,10 @@ def _collect_entries(entries: DataFrame) -> list[Row]:
     return rows
 
 
-def read_stop_words(spark: SparkSession, path: str) -> list[str]:
-    """The lines of a stop-word file. Fails if the file is missing."""
+def read_stop_words(spark: SparkSession, path: str | None) -> list[str]:
+    """The lines of a stop-word file, or `english_stop_words` if none is named. Fails if the file is missing."""
+    if path is None:
+        return english_stop_words()
     Location(spark, path).require("Stop-word file")
     return [row.value for row in _collect_entries(spark.read.text(path))]
 

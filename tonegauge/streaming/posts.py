@@ -52,7 +52,7 @@ def stream_summary(
         write_summary(summary.summary_of_totals(totals), output_path)
 
     scored = _scored_posts(spark, input_path, stop_words_path, model_path, run)
-    return run.for_each_batch(summary.hourly_totals(scored), publish, output_mode="complete")
+    return run.for_each_update(summary.hourly_totals(scored), publish, output_mode="complete")
 
 
 def accuracy_table(spark: SparkSession, path: str) -> CommittedTable:
@@ -77,7 +77,7 @@ def stream_accuracy(
 
     scored = with_event_time(_scored_posts(spark, input_path, stop_words_path, model_path, run))
     counts = scored.groupBy("date").agg(F.count("*").alias("n_posts"), F.sum("is_equal").alias("n_correct"))
-    return run.for_each_batch(counts, publish, output_mode="complete")
+    return run.for_each_update(counts, publish, output_mode="complete")
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -99,4 +99,4 @@ def stream_windows(
     """Track each airline's mood over the last hour, every quarter of an hour; only changed windows are written."""
     scored = timed_posts(_scored_posts(spark, input_path, stop_words_path, model_path, run))
     table = windows_table(spark, output_path)
-    return run.for_each_batch(trends.sliding_sentiment(scored), table.upsert, output_mode="update")
+    return run.for_each_update(trends.sliding_sentiment(scored), table.upsert, output_mode="update")
