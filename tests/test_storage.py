@@ -37,6 +37,15 @@ def test_replacing_keeps_the_record_of_inputs_and_earlier_readers(spark, tmp_pat
     assert table.contains(Position("stream", 4)) and table.head().properties == {"colour": "red"}
 
 
+def test_starting_over_forgets_earlier_inputs(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, [(1, 1)], PAIRS), Position("stream", 4), files=["a"], colour="red")
+    table.start_over(frame(spark, [(2, 2)], PAIRS))
+    assert rows_of(table.read()) == [(2, 2)]
+    assert table.new_files(["a"]) == ["a"]
+    assert not table.contains(Position("stream", 4)) and table.head().properties == {}
+
+
 def test_a_derived_table_sees_each_append_once(spark, tmp_path):
     upstream, derived = (CommittedTable(spark, str(tmp_path / name), PAIRS) for name in ("up", "down"))
     assert derived.pending_from(upstream) is None

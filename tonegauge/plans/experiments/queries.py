@@ -1,4 +1,7 @@
-"""Validating, tuning and adapting models."""
+"""Validating, tuning and adapting models.
+
+Queries that produce a model save it at `model_path`, or in the scratch folder if none is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +45,7 @@ def train_with_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.compare_with_word_pairs(labelled_posts(data.texts("training_posts")), data.settings)
 
 
-def train_on_airline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_on_airline_labels(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out airline posts predicted by the general model and by a saved model of the other airline posts."""
     data = Dataset(spark, data_dir)
     posts = data.clean_posts().where(F.col("sentiment").isin(*POLARITY_NAMES))
@@ -52,19 +55,19 @@ def train_on_airline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         domain_model = adaptation.fit_on_polarities(posts.where(~held_out), data.settings)
     except NoExamplesError:
         return tested.withColumn("sentiment_domain", F.lit(None).cast("int")).drop("tokens")
-    save_model(domain_model, data.new_path("airline-model"))
+    save_model(domain_model, model_path or data.new_path("airline-model"))
     slots = slots_of(F.col("tokens"), data.settings.n_slots)
     return scoring.with_polarity(tested, domain_model, "sentiment_domain", slots).drop("tokens")
 
 
-def train_linear_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_linear_challenger(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Held-out positive and negative examples, rated by a saved logistic regression on the other ones."""
     data = Dataset(spark, data_dir)
     polar = data.examples().where(F.col("label").isin(NEGATIVE_CLASS, POSITIVE_CLASS))
     examples = polar.select("post_id", "tokens", "label")
     challenger = linear.fit_challenger(examples.where(~validation.is_held_out()))
     if challenger is not None:
-        challenger.save(data.new_path("challenger"))
+        challenger.save(model_path or data.new_path("challenger"))
     rated = linear.with_challenger_prediction(examples.where(validation.is_held_out()), challenger)
     return rated.withColumn("tokens", F.array_join("tokens", " "))
 
@@ -74,12 +77,12 @@ def correct_hourly_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return adaptation.correct_hourly_bias(summary.hourly_summary(Dataset(spark, data_dir).scored_posts()))
 
 
-def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def self_training(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Whether retraining on confidently predicted submissions improves accuracy. The last model is saved."""
     data = Dataset(spark, data_dir)
     pool = submissions.requests_of(submissions.accepted(data.table("submissions")))
     models = adaptation.self_train(data.model, pool)
-    save_model(models[-1], data.new_path("adapted-model"))
+    save_model(models[-1], model_path or data.new_path("adapted-model"))
     return adaptation.self_training_progress(models, data.clean_posts())
 
 

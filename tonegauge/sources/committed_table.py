@@ -119,6 +119,11 @@ class CommittedTable:
         all_files = sorted(self._loaded_files(head).union(files))
         self._commit(rows, head, head.number + 1, position, all_files, properties)
 
+    def start_over(self, rows: DataFrame, position: Position | None = None, **properties: Any) -> None:
+        """As `replace`, for rows that owe nothing to the present ones: earlier inputs count as new again."""
+        head = self.head()
+        self._commit(rows, Commit(head.table_id, head.number), head.number + 1, position, (), properties)
+
     def _commit(
         self,
         rows: DataFrame,

@@ -24,7 +24,7 @@ class SummaryStore(CommittedTable):
 
     def rebuild(self, scored: DataFrame, position: Position | None = None, **properties: Any) -> None:
         """Make the totals those of these scored posts alone."""
-        self.replace(_added_totals(scored), position, **properties)
+        self.start_over(_added_totals(scored), position, **properties)
 
     def merge(self, scored: DataFrame, position: Position | None = None, files: Sequence[str] = ()) -> None:
         """Add scored posts to the totals, however old their hours are."""
