@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -56,10 +57,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Write a new text file; fail if it exists."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new file; fail if it exists."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -80,6 +85,10 @@ class Location:
     def create_folder_until_exit(self) -> None:
         """Make a new folder that is removed when the application ends."""
         self._create_folder()
+        self.remove_at_exit()
+
+    def remove_at_exit(self) -> None:
+        """Remove the path when the application ends. Only for what this application has just made."""
         self._system.deleteOnExit(self._path)
 
     @contextmanager
@@ -91,6 +100,13 @@ class Location:
         finally:
             self._system.delete(self._path, True)
 
+    @contextmanager
+    def staged(self) -> Iterator["Location"]:
+        """A hidden path to write to, which takes this path's name only if the block ends well."""
+        with Location(self._spark, f"{self._path.getParent()}/_staged-{uuid4().hex}").temporary_folder() as folder:
+            yield folder / "draft"
+            (folder / "draft").rename_to(self)
+
     def _create_folder(self) -> None:
         self.require_absent("Temporary folder")
         self._system.mkdirs(self._path)

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from tonegauge.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -23,24 +28,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = Location(spark, f"file:{tempfile.gettempdir()}/tonegauge-{uuid4().hex}")
     folder.create_folder_until_exit()
     return folder.uri
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, every intermediate result that this thread stores within it.
+
+    Long-running applications wrap each unit of work in a scope. What must last is written elsewhere inside it.
+    """
+    with Location(spark, f"{shared_folder(spark)}/scope-{uuid4().hex}").temporary_folder() as folder:
+        outer = _scope_folder.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    """An unused path in the shared folder. It lasts until the `scratch_scope` or else the application ends."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid4().hex}/{name}"
     folder = Location(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
     folder.create_folder_until_exit()
     return f"{folder.uri}/{name}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage. Suits aggregates that are read a few times."""
+    """Compute `rows` once and cut their lineage. Suits aggregates that are read a few times.
+
+    The files last as long as those of `scratch_path`, whether or not the session cleans checkpoints itself.
+    """
+    if _scope_folder.get():
+        return spill(rows)
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    Location(rows.sparkSession, written.get()).remove_at_exit()
+    return stored
 
 
 def spill(rows: DataFrame) -> DataFrame:
