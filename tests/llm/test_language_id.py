@@ -20,8 +20,10 @@ def speak(language, n_words, seed):
 
 @pytest.fixture(scope="module")
 def language_model(spark):
-    rows = [(i, speak(language, 60, i), language) for language in SYLLABLES for i in range(2000 if language == "aa" else 80)]
-    rows += [(None, None, "aa"), (1, "123", "digits"), (2, "unlabelled", None), *[(3, speak("bb", 60, "copied"), "bb")] * 500]
+    sizes = dict.fromkeys(SYLLABLES, 80) | {"aa": 2000}
+    rows = [(i, speak(language, 60, i), language) for language, n in sizes.items() for i in range(n)]
+    rows += [(None, None, "aa"), (1, "123", "digits"), (2, "unlabelled", None)]
+    rows += [(3, speak("bb", 60, "copied"), "bb")] * 500
     return train_language_model(frame(spark, rows, COLUMNS), training=TRAINING)
 
 

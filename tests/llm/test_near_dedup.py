@@ -38,7 +38,8 @@ def test_classes_equal_brute_force(spark, either_plan):
         "la " * 90,
         "la " * 30,
     ]
-    assert by_id(near_duplicate_classes(documents(spark, texts)), "class_id") == brute_force.near_duplicate_classes(texts)
+    result = near_duplicate_classes(documents(spark, texts))
+    assert by_id(result, "class_id") == brute_force.near_duplicate_classes(texts)
 
 
 def test_a_pair_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
@@ -62,7 +63,7 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowded_neighbourhood(spark, ei
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (3, edited(text, [50])), (3, edited(text, [50])), (9, other), (None, other), (7, None), (8, None)]
+    rows = [(5, text), *[(3, edited(text, [50]))] * 2, (9, other), (None, other), (7, None), (8, None)]
     kept = drop_near_duplicates(frame(spark, rows, "doc_id long, text string"))
     assert by_id(kept, "doc_id") == [3, 7, 8, 9, None]
 

@@ -38,7 +38,9 @@ OPERATORS = {
     "language": lambda docs: identify_language(docs, train_language_model(docs, training=Training(n_steps=20))),
     "leaks": lambda docs: flag_contaminated(docs, docs.withColumn("item_id", F.col("doc_id"))),
 }
-WORKING_NAMES = "key row n_rows _salt host line words group weight kind value start range number label hash seed".split()
+WORKING_NAMES = (
+    "key row n_rows _salt host line words group weight kind value start range number label hash seed".split()
+)
 ADDED_NAMES = "KEPT n_words n_replaced size shard slot n_removed class_id secrets score contaminated".split()
 
 

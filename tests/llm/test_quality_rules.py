@@ -10,7 +10,8 @@ STRICT = Limits(max_line_documents=2)
 
 
 def judge(spark, texts_and_hosts, limits=STRICT):
-    return apply_quality_rules(frame(spark, ((i, *row) for i, row in enumerate(texts_and_hosts)), COLUMNS), limits=limits)
+    docs = frame(spark, ((i, *row) for i, row in enumerate(texts_and_hosts)), COLUMNS)
+    return apply_quality_rules(docs, limits=limits)
 
 
 def test_measures_equal_brute_force(spark):

@@ -45,7 +45,8 @@ def test_pseudonymised_texts(spark, data_dir, table):
     personal = re.compile(r"[\w.]+@[\w.]+|\+1 \(\d+\) \d+-\d+|\b\d+(?:\.\d+){3}\b|\b\d{16}\b")
     originals = [personal.findall(text) for text in table["text"]]
     assert any(originals)
-    for before, after, found in zip(table["text"], by_id(queries.pseudonymised_texts(spark, data_dir), "text"), originals):
+    replaced = by_id(queries.pseudonymised_texts(spark, data_dir), "text")
+    for before, after, found in zip(table["text"], replaced, originals, strict=True):
         assert personal.sub("", after) == personal.sub("", before) and not any(value in after for value in found)
 
 

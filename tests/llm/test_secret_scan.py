@@ -59,7 +59,8 @@ def test_each_test_of_the_battery_sees_its_own_defect(spark):
         "p_serial": "00112233445566778899aabbccddeeff",
     }
     rows = with_randomness(frame(spark, defects.items(), "test string, token string")).collect()
-    assert [(row.encoding, row[row.test] < 0.001) for row in rows] == [("hex", True), ("base62", True), *[("hex", True)] * 2]
+    assert [row.encoding for row in rows] == ["hex", "base62", "hex", "hex"]
+    assert all(row[row.test] < 0.001 for row in rows)
 
 
 def test_tails_match_their_tables(spark):

@@ -27,7 +27,8 @@ def test_matching_statistics_equal_brute_force(passages, query, min_count):
         return sum(n * passage.startswith(part, i) for passage, n in passages for i in range(len(passage)))
 
     ends = range(1, len(query) + 1)
-    expected = [max((n for n in range(1, end + 1) if count(query[end - n : end]) >= min_count), default=0) for end in ends]
+    matches = ([n for n in range(1, end + 1) if count(query[end - n : end]) >= min_count] for end in ends)
+    expected = [max(lengths, default=0) for lengths in matches]
     assert list(SuffixAutomaton(passages, min_count).matching_statistics(query)) == expected
 
 
@@ -54,7 +55,8 @@ def test_result_is_exact_however_many_shards_are_broadcast(spark, set_conf, broa
 def test_result_is_exact_over_a_tiny_vocabulary(spark, width):
     draw = random.Random(width)
     vocabulary = {1: [f"w{i}" for i in range(3000)], 4: list("abcdefg"), 13: list("ab")}[width]
-    assert_equals_brute_force(spark, [" ".join(draw.choices(vocabulary, k=n)) for n in range(80)], width, shard_words=300)
+    texts = [" ".join(draw.choices(vocabulary, k=n)) for n in range(80)]
+    assert_equals_brute_force(spark, texts, width, shard_words=300)
 
 
 def test_the_rest_keeps_its_spacing_and_repeated_rows_repeat_each_other(spark):

@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -51,7 +52,8 @@ def test_check_digits_stay_right():
 
 
 def test_clean_texts_stay_as_they_are(spark):
-    texts = [*ODD_TEXTS, "Apache License, Version 2.0. At 12:30:45 on 2024-01-05, v1.2.3.4.5 cost 1,000.", prose(1, 50_000)]
+    lookalikes = "Apache License, Version 2.0. At 12:30:45 on 2024-01-05, v1.2.3.4.5 cost 1,000."
+    texts = [*ODD_TEXTS, lookalikes, prose(1, 50_000)]
     assert replaced(spark, texts) == texts
 
 
@@ -75,7 +77,7 @@ def test_all_spellings_of_an_entity_share_a_surrogate_that_follows_the_key(spark
 
 
 def test_a_crowded_format_yields_no_collision_and_no_real_value(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 4) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     entities = frame(spark, (("ipv4", address) for address in addresses), "kind string, value string")
     surrogates = [row.surrogate for row in assign_surrogates(entities, KEY).collect()]
     assert len(set(map(ipaddress.IPv4Address, surrogates))) == len(surrogates) == len(addresses)

@@ -21,10 +21,11 @@ PAGES = [
     (6, "http://example.org/d", LOOKALIKE),
     (8, "http://example.org/e", prose(1, 300_000)),
 ]
+HTTP = {"WARC-Target-URI": "http://a/", "Content-Type": "application/http"}
 RECORDS = [
     ({"WARC-Type": "warcinfo"}, b"software: none"),
-    ({"warc-type": "request", "WARC-Target-URI": "http://a/", "Content-Type": "application/http"}, b"GET / HTTP/1.1\r\n\r\n"),
-    ({"WARC-Type": "response", "WARC-Target-URI": "http://a/", "Content-Type": "application/http"}, b"HTTP/1.0 404 No\n\n\xff"),
+    ({"warc-type": "request", **HTTP}, b"GET / HTTP/1.1\r\n\r\n"),
+    ({"WARC-Type": "response", **HTTP}, b"HTTP/1.0 404 No\n\n\xff"),
     ({"WARC-Type": "resource", "WARC-Target-URI": "ftp://b/x"}, b"x" * 100_000),
 ]
 PLAIN = b"".join(encode_record(*record, compress=False) for record in RECORDS)
@@ -113,7 +114,8 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
 def test_a_large_file_is_split_between_records(spark, tmp_path, set_conf):
     register_warc(spark)
     payloads = sorted(f"{prose(i, 50)}{LOOKALIKE}".encode() for i in range(200))
-    frame(spark, zip(payloads), "payload binary").coalesce(1).write.save(str(tmp_path), "warc", "append", split_bytes=500)
+    rows = frame(spark, zip(payloads), "payload binary").coalesce(1)
+    rows.write.save(str(tmp_path), "warc", "append", split_bytes=500)
     set_conf("spark.sql.files.maxPartitionBytes", "10000")
     records = read_warc(spark, str(tmp_path)).select("file", "payload", F.spark_partition_id().alias("task")).collect()
     assert len({row.file for row in records}) == 1 and len({row.task for row in records}) > 4

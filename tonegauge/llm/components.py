@@ -24,7 +24,9 @@ def _ends(links: DataFrame) -> DataFrame:
     ends = links.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
     is_parent = F.col("end") == F.col("parent")
     return ends.groupBy("end").agg(
-        F.count_if(is_parent).alias("n_children"), F.count_if(~is_parent).alias("n_parents"), F.min("parent").alias("least")
+        F.count_if(is_parent).alias("n_children"),
+        F.count_if(~is_parent).alias("n_parents"),
+        F.min("parent").alias("least"),
     )
 
 

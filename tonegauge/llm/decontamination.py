@@ -74,7 +74,10 @@ def _matched_tokens(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = _seeds(items, f"item_id {dict(items.dtypes)['item_id']}", lambda seeds: np.arange(len(seeds)))
     known = spill(
         item_seeds.where(F.col("n_tokens") >= MIN_ITEM_TOKENS).select(
-            "seed", "item_id", F.col("context").alias("expected"), F.least("n_tokens", F.lit(MIN_MATCHES)).alias("needed")
+            "seed",
+            "item_id",
+            F.col("context").alias("expected"),
+            F.least("n_tokens", F.lit(MIN_MATCHES)).alias("needed"),
         )
     )
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))

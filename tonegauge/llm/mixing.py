@@ -85,7 +85,9 @@ def _tokens_per_weight(sources: DataFrame, ceiling: Column, budget_share: float)
     while True:
         is_full = ceiling <= level * F.col("weight")
         total, taken, open_weight = sources.agg(
-            F.sum("source_size"), F.zeroifnull(F.sum(F.when(is_full, ceiling))), F.sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"),
+            F.zeroifnull(F.sum(F.when(is_full, ceiling))),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         raised = (budget_share * total - taken) / open_weight if open_weight else level
         if raised <= level:

@@ -15,7 +15,8 @@ GIVEN_NAMES = {
     ("CYRILLIC", "male"): """Александр Алексей Андрей Борис Владимир Дмитрий Иван Максим Михаил Николай Павел Пётр
         Сергей""".split(),
     ("GREEK", "female"): "Αικατερίνη Άννα Βασιλική Δήμητρα Ελένη Ευαγγελία Ιωάννα Μαρία Χριστίνα".split(),
-    ("GREEK", "male"): "Αθανάσιος Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
+    ("GREEK", "male"): """Αθανάσιος Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης
+        Χρήστος""".split(),
 }
 
 # Forms of address that announce a name.

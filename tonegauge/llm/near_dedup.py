@@ -149,7 +149,8 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         .where(F.col("largest.count") < F.col("n_rows"))
     )
     is_outsider = F.col("class_id") != F.col("largest.class_id")
-    return join_counted(classed, divided, ["pivot"], "doc_id").select(*members.columns, is_outsider.alias("is_outsider"))
+    unsettled = join_counted(classed, divided, ["pivot"], "doc_id")
+    return unsettled.select(*members.columns, is_outsider.alias("is_outsider"))
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

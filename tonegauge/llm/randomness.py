@@ -104,7 +104,8 @@ def _class_uniformity(token: Column) -> Column:
     for members in _CHARACTER_CLASSES:
         share = _by_encoding({name: len(re.findall(members, signs)) / len(signs) for name, signs in ALPHABETS.items()})
         expected = share * F.length(token)
-        statistic += F.when(share > 0, F.pow(F.regexp_count(token, F.lit(members)) - expected, 2) / expected).otherwise(0)
+        deviation = F.regexp_count(token, F.lit(members)) - expected
+        statistic += F.when(share > 0, F.pow(deviation, 2) / expected).otherwise(0)
         n_classes += (share > 0).cast("int")
     return F.when(n_classes > 1, chi_squared_tail(statistic, n_classes - 1)).otherwise(1.0)
 
@@ -112,7 +113,8 @@ def _class_uniformity(token: Column) -> Column:
 def _runs(codes: Column, k: Column) -> Column:
     """All alphabets have an even size, so a random token changes halves at each step with probability 1/2."""
     n_steps = F.size(codes) - 1
-    n_changes = _total(F.transform(codes, lambda code, i: ((2 * code < k) != (2 * F.get(codes, i - 1) < k)).cast("int")))
+    changes = F.transform(codes, lambda code, i: (2 * code < k) != (2 * F.get(codes, i - 1) < k))
+    n_changes = _total(changes.cast("array<int>"))
     return 2 * normal_tail(F.greatest(F.abs(2 * n_changes - n_steps) - 1, F.lit(0)) / F.sqrt(n_steps))
 
 

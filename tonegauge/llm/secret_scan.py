@@ -61,7 +61,8 @@ def not_rejected(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     binned = tested.withColumns({"length_class": F.floor(2 * F.log2(F.length("token"))), "step": step})
     of_class = Window.partitionBy("length_class")
     rank = F.sum("count").over(of_class.orderBy(F.desc("step")))
-    meets_bar = F.pow(10, -F.col("step") / _STEPS_PER_DECADE) <= false_discovery_rate * rank / F.sum("count").over(of_class)
+    p_value = F.pow(10, -F.col("step") / _STEPS_PER_DECADE)
+    meets_bar = p_value <= false_discovery_rate * rank / F.sum("count").over(of_class)
     bars = (
         binned.groupBy("length_class", "step")
         .count()

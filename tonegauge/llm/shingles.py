@@ -33,7 +33,8 @@ def shingles_of(texts: Sequence[str | None], width: int) -> Shingles:
         is_short = end - start < width
         return window_hashes(tokens.hashes[start:end], end - start) if is_short else windows[start : end - width + 1]
 
-    elements, counts = zip(*(np.unique(of_text(*ends), return_counts=True) for ends in pairwise(tokens.bounds.tolist())))
+    counted = (np.unique(of_text(*ends), return_counts=True) for ends in pairwise(tokens.bounds.tolist()))
+    elements, counts = zip(*counted)
     owners = np.repeat(np.arange(len(texts)), [len(own) for own in elements])
     return Shingles(owners, np.concatenate(elements), np.concatenate(counts))
 

@@ -93,7 +93,8 @@ def _passages(keyed: DataFrame, width: int) -> DataFrame:
     routed = keyed.join(broadcast_if_small(spill(_routes(keyed, width))), "key")
     schema = f"key {KEY_TYPE}, offset int, home long, n_words int, text string"
     passages = map_texts(routed, lambda chunk: as_columns(cut(chunk)), schema)
-    return passages.withColumns({"home": F.coalesce("home", F.xxhash64("text")), "passage": F.unhex(F.sha2("text", 224))})
+    digest = F.unhex(F.sha2("text", 224))
+    return passages.withColumns({"home": F.coalesce("home", F.xxhash64("text")), "passage": digest})
 
 
 def _routes(keyed: DataFrame, width: int) -> DataFrame:
@@ -166,7 +167,8 @@ def _match_by_broadcast(passages: DataFrame, reference: DataFrame, width: int) -
 
     def stream(chunk: pa.RecordBatch) -> Iterator[list]:
         routed = zip(chunk["shard"].to_pylist(), _words(chunk["text"]))
-        yield [chunk["key"], chunk["offset"], [automata.value[shard].maximal_spans(words, width) for shard, words in routed]]
+        spans = [automata.value[shard].maximal_spans(words, width) for shard, words in routed]
+        yield [chunk["key"], chunk["offset"], spans]
 
     schema = f"key {KEY_TYPE}, offset int, spans {_SPANS_TYPE}"
     return map_texts(passages.select("key", "offset", "shard", "text"), stream, schema)

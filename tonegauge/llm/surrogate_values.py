@@ -62,7 +62,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             octets = (choices.pick(range(256) if n_extra else widths[len(octet)]) for octet in value.split("."))
             return ".".join(map(str, octets)) + choices.imitate("0" * (n_extra - ATTEMPTS_IN_FORMAT))
         case "ipv6":
-            return regex.sub("[0-9a-f]", lambda _: choices.pick("123456789abcdef"), "ffff:" * 7 + "f" if n_extra else value)
+            shape = ":".join(["ffff"] * 8) if n_extra else value
+            return regex.sub("[0-9a-f]", lambda _: choices.pick("123456789abcdef"), shape)
     return choices.imitate(value + "0" * n_extra)
 
 
@@ -90,4 +91,5 @@ def _peers(sign: str) -> Sequence[str]:
         vowels, consonants = SOUNDS[script]
         return vowels if unicodedata.normalize("NFD", sign)[0] in vowels else consonants
     block = map(chr, range(ord(sign) & ~0x7F, (ord(sign) | 0x7F) + 1))
-    return [peer for peer in block if script_of(peer) == script and unicodedata.category(peer) == unicodedata.category(sign)]
+    category = unicodedata.category(sign)
+    return [peer for peer in block if script_of(peer) == script and unicodedata.category(peer) == category]

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructType
 
 from tonegauge.llm.warc_filters import as_test, column_of
-from tonegauge.llm.warc_records import Headers, encode_record, read_records
+from tonegauge.llm.warc_records import encode_record, read_records
 
 # The columns that hold standard header fields.
 HEADER_COLUMNS = {
@@ -41,6 +41,7 @@ HEADER_COLUMNS = {
 }
 
 _HTTP_HEAD = re.compile(rb"(?:HTTP/[0-9.]+ ([0-9]{3}))?.*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
+_VISIBLE_ARCHIVE = re.compile(r"(/[^._/][^/]*)+\.(warc|wet|wat)(\.gz)?")
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
 _BUFFER_BYTES = 1 << 16
@@ -138,7 +139,7 @@ class WarcReader(DataSourceReader):
         entries = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
         sizes = {entry.path: entry.size for entry in entries if entry.is_file}
         for file, size in sorted(sizes.items()):
-            if file != root and (re.search("/[._]", file[len(root) :]) or not re.search(r"\.(warc|wet|wat)(\.gz)?$", file)):
+            if file != root and not _VISIBLE_ARCHIVE.fullmatch(file[len(root) :]):
                 continue
             cuts = [0]
             if size > self._partition_bytes and _offsets_path(file) in sizes:
@@ -238,4 +239,5 @@ def _parts_of(block: bytes, content_type: str | None) -> dict:
     if not (content_type or "").lower().startswith("application/http"):
         return {"payload": block}
     head = _HTTP_HEAD.match(block)
-    return {"http_status": head[1] and int(head[1]), "http_head": head[0].decode("latin-1"), "payload": block[head.end() :]}
+    status = head[1] and int(head[1])
+    return {"http_status": status, "http_head": head[0].decode("latin-1"), "payload": block[head.end() :]}
