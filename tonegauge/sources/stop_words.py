@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tonegauge.filesystem import Location
@@ -11,17 +10,21 @@ from tonegauge.functions.text import usable_words
 # Lists become literals in the query plan; a file longer than this is not a stop-word list.
 MAX_ENTRIES = 100_000
 
-# What is left of English contractions once they are split at the apostrophe.
-_CONTRACTION_FRAGMENTS = (
-    "d ll m o re ve y ain aren couldn didn doesn hadn hasn haven isn ma mightn mustn needn shan shouldn "
-    "wasn weren won wouldn"
-).split()
-_N_PLAIN_SPARK_WORDS = 127
+# The 153 words of the English stop-word corpus of NLTK, the Natural Language Toolkit.
+_ENGLISH = """
+    i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers herself
+    it its itself they them their theirs themselves what which who whom this that these those am is are was were be
+    been being have has had having do does did doing a an the and but if or because as until while of at by for with
+    about against between into through during before after above below to from up down in out on off over under again
+    further then once here there when where why how all any both each few more most other some such no nor not only
+    own same so than too very s t can will just don should now d ll m o re ve y ain aren couldn didn doesn hadn hasn
+    haven isn ma mightn mustn needn shan shouldn wasn weren won wouldn
+"""
 
 
 def english_stop_words() -> list[str]:
-    """A list of 153 English words: the start of Spark's own list, and fragments of contractions."""
-    return StopWordsRemover.loadDefaultStopWords("english")[:_N_PLAIN_SPARK_WORDS] + _CONTRACTION_FRAGMENTS
+    """The list that applies where none is named."""
+    return _ENGLISH.split()
 
 
 def _collect_entries(entries: DataFrame) -> list[Row]:
