@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, write_lines
 from tonegauge.operators.csv_quality import infer_column_types
 from tonegauge.schemas import BIGINT, FILE_LINES, STRING, schema
-from tonegauge.sources.csv_files import read_csv, write_csv
+from tonegauge.sources.csv_files import Layout, read_csv, write_csv
 from tonegauge.sources.csv_parts import read_records, unpack_files
 from tonegauge.sources.tables import list_files
 
@@ -107,6 +107,61 @@ def test_a_very_large_file_is_read_by_many_tasks(spark, tmp_path, set_conf):
     assert records.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_large_files_that_share_an_id_stay_apart(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "500")
+    contents = [random_content(200, seed) for seed in (6, 7)]
+    for name, content in enumerate(contents):
+        write_lines(tmp_path / f"file_id=1/{name}.csv", 'a,"b', 'b",c', content)
+    expected = [(1, *row) for content in contents for row in as_rows(brute_force.csv_records(content))]
+    for max_uncut_bytes in (500, 1 << 20):
+        assert_same_rows(read_records(spark, str(tmp_path), THREE_TEXTS, max_uncut_bytes=max_uncut_bytes), expected)
+
+
+@pytest.mark.parametrize("lines", [['1,"text', '",3', *["1,2,3"] * 198], ['1,"', *["x"] * 8, '",3'] * 20])
+def test_neither_an_ambiguous_line_nor_long_texts_keep_a_file_in_one_part(spark, tmp_path, lines):
+    folder = unpack(spark, tmp_path / "out", {1: ["a,b,c", *lines]}, 10)
+    assert len(list_files(spark, folder)) >= 20
+    expected = as_rows(brute_force.csv_records("\n".join(lines)))
+    assert_same_rows(read_csv(spark, folder, THREE_TEXTS, multiline=True), expected)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_only_lines_of_spaces_are_blank(spark, tmp_path, multiline):
+    path = write_lines(tmp_path / "f.csv", "a,b,c", "\t", "", "  ", " \x01 ", "1,2,3")
+    expected = [("\t", None, None), (" \x01 ", None, None), ("1", "2", "3")]
+    assert_same_rows(read_csv(spark, path, THREE_TEXTS, multiline=multiline), expected)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_windows_line_ends_read_like_line_feeds(spark, tmp_path, multiline):
+    lines = ["a,b,c", *random_content(1000, seed=8).split("\n")]
+    lines = lines if multiline else list(filter(is_defined, lines))
+    windows = write_lines(tmp_path / "windows.csv", *(f"{line}\r" for line in lines))
+    expected = read_csv(spark, write_lines(tmp_path / "unix.csv", *lines), THREE_TEXTS, multiline=multiline)
+    records = read_csv(spark, windows, THREE_TEXTS, Layout(windows_line_ends=True), multiline=multiline)
+    assert_same_rows(records, expected)
+
+
+def test_columns_are_found_by_each_files_header(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "200")
+    folder, layout = str(tmp_path), Layout(by_header=True, windows_line_ends=True)
+    write_lines(tmp_path / "plain.csv", "\ufeffa,b,c", "1,2,3")
+    write_lines(tmp_path / "turned.csv", '"x,a",C,"A",B\r', *["x,3,1,\r"] * 100)
+    expected = [("1", "2", "3"), *[("1", None, "3")] * 100]
+    assert_same_rows(read_csv(spark, folder, THREE_TEXTS, layout), expected)
+    assert_same_rows(read_records(spark, folder, THREE_TEXTS, layout, max_uncut_bytes=200).drop("file_id"), expected)
+    write_lines(tmp_path / "lacking.csv", "a,c")
+    with pytest.raises(ValueError, match="lacking.csv lacks b"):
+        read_records(spark, folder, THREE_TEXTS, layout)
+
+
+def test_a_stated_column_order_must_name_every_column(spark, tmp_path):
+    path = write_lines(tmp_path / "f.csv", "header", "3,x,1,2")
+    assert rows_of(read_csv(spark, path, THREE_TEXTS, Layout("c, note, a, b"))) == [("1", "2", "3")]
+    with pytest.raises(ValueError, match="lack c"):
+        read_csv(spark, path, THREE_TEXTS, Layout("a,b"))
+
+
 @pytest.mark.parametrize("lines_per_part", [2, 100])
 def test_one_value_decides_a_columns_type(spark, tmp_path, lines_per_part):
     files = {

@@ -1,22 +1,25 @@
 """Estimates against exact answers, and learnt models against held-out data. Texts are made up for the test."""
 
+import logging
 import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import rows_of, run_in_duckdb
 from tests.samples import EXAMPLE_COLUMNS, EXAMPLES, frame
+from tonegauge.jobs import labelling
 from tonegauge.operators import adaptation, estimates, linear, topics
+from tonegauge.operators.naive_bayes import Settings
 from tonegauge.plans import catalog
 from tonegauge.plans.experiments import queries as experiments
 from tonegauge.plans.language import queries as language
 from tonegauge.plans.summaries import queries as summaries
+from tonegauge.sources.challenger_store import save_challenger
 
 HOURS = "date string, hour int, count bigint, average_sentiment double, average_sentiment_computed double"
 
@@ -123,10 +126,12 @@ def test_challenger_keeps_up_with_naive_bayes_on_held_out_posts(spark, data_dir)
 
 
 def test_saved_challenger_rates_unseen_and_very_long_texts(spark, tmp_path):
-    linear.fit_challenger(frame(spark, EXAMPLES * 20, EXAMPLE_COLUMNS)).save(str(tmp_path / "saved"))
-    texts = frame(spark, [(0, ["delay"] * 5000), (0, ["unseen"]), (4, ["great"] * 5000)], EXAMPLE_COLUMNS)
-    rated = linear.with_challenger_prediction(texts, PipelineModel.load(str(tmp_path / "saved"))).collect()
-    assert [row.predicted_label for row in rated] == [0, 0, 4]
+    challenger, saved = linear.fit_challenger(frame(spark, EXAMPLES * 20, EXAMPLE_COLUMNS)), str(tmp_path / "saved")
+    save_challenger(spark, challenger, Settings(("love",)), saved)
+    texts = ["delay " * 5000, "unseen", "great " * 5000, "love " * 5000, None]
+    frame(spark, enumerate(texts), "id int, text string").write.parquet(str(tmp_path / "texts"))
+    rated = sorted(labelling.rate_with_challenger(spark, str(tmp_path / "texts"), saved).collect())
+    assert [row.predicted_label for row in rated] == [0, 0, 4, 0, 0]
     assert all(0 <= row.p_positive <= 1 for row in rated)
 
 
@@ -178,7 +183,7 @@ def test_planted_topics_and_their_mix_are_found(spark):
     rows = frame(spark, posts, "airline string, tokens array<string>")
     found = {
         (row.airline, " ".join(sorted((row.terms or "").split()))): (row.n_posts, row.share)
-        for row in topics.topic_mix(rows, "airline", n_topics=2, n_iterations=8, n_terms=4).collect()
+        for row in topics.topic_mix(rows, "airline", n_topics=2, max_iterations=8, n_terms=4).collect()
     }
     assert found == {
         ("North", "bag belt lost tag"): (151, 0.755),
@@ -189,6 +194,14 @@ def test_planted_topics_and_their_mix_are_found(spark):
     }
 
 
+def test_topics_stop_once_they_have_converged(spark, caplog):
+    rng = random.Random(1)
+    documents = [(rng.sample(range(n % 2 * 6, n % 2 * 6 + 6), 4), 5) for n in range(200)]
+    with caplog.at_level(logging.DEBUG, "tonegauge"):
+        topics.fit_mixture(frame(spark, documents, "slots array<int>, n_posts bigint"), 2, 100, tolerance=0.01)
+    assert 2 < caplog.text.count("Iteration") < 12
+
+
 def test_topics_account_for_every_complaint(spark, data_dir, posts_by):
     counted = Counter()
     for row in language.complaint_topics(spark, data_dir).collect():

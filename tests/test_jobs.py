@@ -12,8 +12,8 @@ from tests.samples import POST_HEADER, TRAINING_HEADER, add_parquet_file, write_
 from tonegauge import cli, schemas
 from tonegauge.jobs import labelling, loading, reports, training
 from tonegauge.operators.naive_bayes import NoExamplesError
-from tonegauge.sources.csv_files import read_csv
-from tonegauge.sources.model_store import ModelStore, load_model
+from tonegauge.sources.csv_files import Layout, read_csv
+from tonegauge.sources.model_store import ModelStore, load_model, save_model
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.summary_files import read_summary
 
@@ -63,10 +63,10 @@ def test_training_then_updating_counts_every_file_once(spark, model, stop_words_
 
 def test_files_of_another_layout_and_the_built_in_stop_words(spark, tmp_path):
     examples = write_lines(tmp_path / "in.csv", "text,sentiment", "very nice,4", "awful,0", "they were,0")
-    training.train(spark, examples, None, str(tmp_path / "model"), columns="text, sentiment")
+    training.train(spark, examples, None, str(tmp_path / "model"), layout=Layout("text, sentiment"))
     assert [stats.n_tokens for stats in load_model(spark, str(tmp_path / "model")).classes] == [1, 1]
     texts = write_lines(tmp_path / "texts.csv", "text", "nice")
-    labelling.label_files(spark, texts, None, str(tmp_path / "model"), str(tmp_path / "out"), columns="text")
+    labelling.label_files(spark, texts, None, str(tmp_path / "model"), str(tmp_path / "out"), Layout("text"))
     [written] = (tmp_path / "out").glob("part-*")
     assert written.read_text() == '"text","sentiment"\n"nice","1"\n'
 
@@ -84,7 +84,35 @@ def test_report_replaces_the_summary_with_one_sorted_file(spark, inputs, tmp_pat
         assert only_file(tmp_path / "summary").splitlines() == SUMMARY_LINES
 
 
-def test_report_does_not_overwrite_other_data(spark, inputs, tmp_path):
+def test_report_replaces_a_summary_that_another_program_wrote(spark, inputs, tmp_path):
+    write_lines(tmp_path / "summary/part-00000-other.csv", SUMMARY_LINES[0], "2020-01-01,1,1,1.0,1.0,0.0,0.0")
+    reports.hourly_report(spark, *inputs, str(tmp_path / "summary"))
+    assert only_file(tmp_path / "summary").splitlines() == SUMMARY_LINES
+
+
+def test_report_by_header_equals_the_report_by_position(spark, inputs, tmp_path):
+    lines = [line.split(",") for line in (POST_HEADER.upper(), *POST_LINES[:4])]
+    swapped = write_lines(tmp_path / "swapped.csv", *(",".join(reversed(line)) + "\r" for line in lines))
+    layout = Layout(by_header=True, windows_line_ends=True)
+    assert reports.hourly_report(spark, swapped, *inputs[1:], str(tmp_path / "summary"), layout) == 0.5
+    assert only_file(tmp_path / "summary").splitlines() == SUMMARY_LINES
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.hourly_report, reports.profile_json, reports.merge_delivery, labelling.label_files, labelling.validate],
+)
+def test_a_header_without_a_column_stops_a_job_before_it_writes(spark, inputs, tmp_path, job):
+    write_lines(tmp_path / "posts/second.csv", POST_HEADER.replace(",text,", ",body,"), POST_LINES[0])
+    with pytest.raises(ValueError, match="second.csv lacks text"):
+        job(spark, *inputs, str(tmp_path / "output"), Layout(by_header=True))
+    with pytest.raises(ValueError, match="second.csv lacks text"):
+        loading.load_by_header(spark, inputs[0], str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_report_refuses_a_folder_of_other_data_before_scoring(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.delattr(reports, "score_posts")
     with pytest.raises(FileExistsError):
         reports.hourly_report(spark, *inputs, inputs[0])
     assert (tmp_path / "posts/first.csv").exists()
@@ -153,7 +181,8 @@ def test_submissions_without_text_are_reported_and_not_scored(spark, model_path,
     requests = [(1, None, "I love Spark!"), (2, None, None), (3, None, "")]
     add_parquet_file(tmp_path / "in", requests * 2, schemas.SUBMISSIONS)
     with caplog.at_level(logging.INFO, "tonegauge"):
-        scored = labelling.score_submissions(spark, str(tmp_path / "in"), None, model_path)
+        scored = labelling.score_submissions(spark, str(tmp_path / "in"), None, model_path, str(tmp_path / "rejected"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected"))) == [(2, None)]
     assert rows_of(scored) == [(1, 1, "positive"), (3, -1, "negative")]
     assert "Rejected 1 requests" in caplog.text
 
@@ -173,6 +202,36 @@ def test_rescoring_updates_the_table_and_its_summary(spark, model_path, stop_wor
     assert rows_of(summary) == [("2024-03-01", 9, 3, 1.0, 1.0, 0.0, 0.0)]
 
 
+def test_only_a_more_accurate_candidate_becomes_the_live_model(spark, model, stop_words_path, tmp_path):
+    live, cheerful = str(tmp_path / "live"), str(tmp_path / "cheerful")
+    save_model(model, live, files=["seen by the old model"])
+    examples = write_lines(tmp_path / "examples.csv", TRAINING_HEADER, *FIRST_TRAINING)
+    training.train(spark, examples, stop_words_path, cheerful)
+
+    def offer(*labels):
+        posts = [(1, "neutral", label, "A", "delay", "3/1/24 9:00") for label in labels]
+        add_parquet_file(tmp_path / "posts", posts, schemas.POSTS)
+        return rows_of(training.promote_model(spark, str(tmp_path / "posts"), live, cheerful))
+
+    assert offer("1", "-1", "n/a") == [(3, 1, 1, 1, 1, False)]
+    assert load_model(spark, live).version == 1
+    assert offer("1") == [(4, 1, 2, 2, 1, True)]
+    assert_same_rows(load_model(spark, live).table(), load_model(spark, cheerful).table())
+    assert rows_of(ModelStore(spark, live).loaded_files()) == rows_of(ModelStore(spark, cheerful).loaded_files())
+    with pytest.raises(FileNotFoundError):
+        training.promote_model(spark, str(tmp_path / "posts"), live, str(tmp_path / "absent"))
+
+
+def test_an_adopted_table_is_read_in_place_and_once(spark, inputs, tmp_path):
+    store = tmp_path / "store"
+    add_parquet_file(tmp_path / "table", [(-1, "", None, "A", "old", "")], schemas.POSTS)
+    for _ in range(2):
+        loading.adopt_posts(spark, str(tmp_path / "table"), str(store))
+    assert not list(store.rglob("*.parquet"))
+    loading.append_posts(spark, inputs[0], str(store))
+    assert [row[0] for row in rows_of(PostStore(spark, str(store)).read())] == [-1, 1, 2, 3, 4, 5, 6]
+
+
 def test_each_delivered_file_is_appended_once(spark, inputs, tmp_path):
     store = str(tmp_path / "store")
     loading.append_posts(spark, inputs[0], store)
@@ -194,7 +253,7 @@ def test_audit_sets_dropped_rows_aside_unchanged(spark, tmp_path):
 def test_command_line_runs_jobs_streams_and_queries(spark, inputs, data_root, tmp_path, capsys):
     files, _, model_path = inputs
     scoring = ["--input", files, "--model", model_path, "--output"]
-    assert cli.main(["hourly-report", *scoring, str(tmp_path / "summary")]) == 0
+    assert cli.main(["hourly-report", *scoring, str(tmp_path / "summary"), "--by-header"]) == 0
     assert only_file(tmp_path / "summary").splitlines() == SUMMARY_LINES
     assert cli.main(["label-files", *scoring, files]) == 1
     assert cli.main(["watch-folder", *scoring, str(tmp_path / "out"), "--checkpoint", str(tmp_path / "c")]) == 0

@@ -1,17 +1,19 @@
 """The shape of plans, and the paths that only large or skewed inputs take. Rows are made up for the test."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import EXAMPLES, add_parquet_file, frame, random_posts
+from tests.samples import EXAMPLES, add_parquet_file, frame, random_posts, write_lines
 from tonegauge.operators import adaptation, joins, scoring, terms, trends, validation
 from tonegauge.operators.cleaning import clean_posts, timed_posts, with_tokens
-from tonegauge.operators.naive_bayes import Settings
+from tonegauge.operators.naive_bayes import EXAMPLE_SLOT, Settings, fit_counts
 from tonegauge.operators.ordering import first_rows_per_group, with_running_total
+from tonegauge.operators.slot_weights import SlotWeights
 from tonegauge.schemas import POSTS
+from tonegauge.sources.csv_files import read_csv
 
 EXAMPLE_COLUMNS = "post_id bigint, posted_at timestamp, label int, tokens array<string>"
 
@@ -45,6 +47,36 @@ def test_filters_on_results_do_not_repeat_the_work(posts, model, plan_of):
     assert plan.count("regexp_extract_all") == plan.count("ArrowEvalPython") == plan.count("make_timestamp") == 1
 
 
+def test_a_callers_filter_passes_the_scorer(posts, model, plan_of):
+    plan = plan_of(scoring.score_posts(posts, model).where("airline = 'North' AND sentiment_computed = 1"))
+    assert "EqualTo(airline,North)" in plan.partition("PushedFilters")[2]
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_cleaning_delivered_lines_reads_the_files_once(spark, tmp_path, plan_of):
+    delivered = read_csv(spark, write_lines(tmp_path / "f.csv", "header"), POSTS)
+    assert plan_of(clean_posts(delivered)).count("FileScan") == 1
+
+
+def test_stray_labels_do_not_make_a_model_large(spark, posts, plan_of):
+    used = spark.range(1_200_030).select(
+        F.when(F.col("id") < 1_200_000, F.col("id") % 2 * 4).otherwise(F.col("id")).cast("int").alias("label"),
+        F.explode(F.array((F.col("id") / 2).cast("int"), F.lit(EXAMPLE_SLOT))).alias("slot"),
+    )
+    model = fit_counts(used.groupBy("label", "slot").agg(F.count("*").alias("tf")), Settings())
+    assert len(model.classes) == 32 and "Exchange" not in plan_of(scoring.score_posts(posts, model))
+
+
+def test_a_backtest_beyond_the_broadcast_limit_takes_turns_instead_of_shuffling_tokens(spark, set_conf, monkeypatch):
+    rows = [(n, datetime(2024, 1, 1) + timedelta(days=n), *EXAMPLES[n % 5]) for n in range(98)]
+    examples = frame(spark, rows, EXAMPLE_COLUMNS)
+    expected = rows_of(validation.backtest_by_week(examples, Settings()))
+    set_conf(joins.BROADCAST_LIMIT_SETTING, "2500")
+    monkeypatch.delattr(SlotWeights, "_join")
+    assert len(expected) == 13
+    assert_same_rows(validation.backtest_by_week(examples, Settings()), expected)
+
+
 def test_top_rows_are_limited_before_the_shuffle(posts, plan_of):
     assert "Partial" in plan_of(first_rows_per_group(posts, "airline", ["text"], 3)).split("Exchange")[1]
 

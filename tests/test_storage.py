@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
 from tonegauge import workspace
 from tonegauge.schemas import HOURLY_SUMMARY, INT, schema
+from tonegauge.sources import committed_table
 from tonegauge.sources.committed_table import CommittedTable, KeyedTable, Position
 from tonegauge.sources.summary_files import read_summary, write_summary
 
@@ -56,6 +57,19 @@ def test_a_derived_table_sees_each_append_once(spark, tmp_path):
     assert rows_of(derived.read()) == [(1, 0), (2, 0)]
 
 
+def test_many_small_commits_are_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed_table, "_MERGE_COUNT", 3)
+    for number in range(1, 14):
+        CommittedTable(spark, str(tmp_path), PAIRS).append(frame(spark, [(number, 0)], PAIRS), files=[f"file {number}"])
+    table = CommittedTable(spark, str(tmp_path), PAIRS)
+    for segments in (table.head().segments, table.head().ledger):
+        assert [segment[:2] for segment in segments] == [(1, 9), (10, 12), (13, 13)]
+    assert_same_rows(table.read(with_commit=True), [(number, 0, number) for number in range(1, 14)])
+    assert_same_rows(table.read(after=7, through=11), [(number, 0) for number in range(8, 12)])
+    assert table.new_files(["file 1", "file 11", "file 13", "file 14"]) == ["file 14"]
+    assert spark.read.parquet(str(tmp_path)).count() == 13
+
+
 def test_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
     expected = {}
@@ -86,6 +100,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark, shared_folder):
         assert stored.count() == 3
 
 
+def test_a_scope_releases_its_intermediate_results_and_no_others(spark, shared_folder):
+    lasting = workspace.spill(spark.range(3))
+    before = set(shared_folder.rglob("*"))
+    with workspace.scratch_scope(spark):
+        assert workspace.checkpoint(workspace.spill(lasting)).count() == 3
+    assert set(shared_folder.rglob("*")) <= before and lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):

@@ -7,6 +7,7 @@ import logging
 import shutil
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,13 +15,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import EXAMPLES, POST_HEADER, add_parquet_file, frame, random_posts, write_lines
-from tonegauge.operators import bursts, evaluation, summary, trends
+from tests.samples import EXAMPLE_COLUMNS, EXAMPLES, POST_HEADER, add_parquet_file, frame, random_posts, write_lines
+from tonegauge.operators import bursts, evaluation, summary
 from tonegauge.operators.cleaning import clean_posts, timed_posts, with_event_time
+from tonegauge.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from tonegauge.operators.scoring import score_posts
 from tonegauge.schemas import POSTS, SUBMISSIONS, TRAINING_POSTS
 from tonegauge.sources.committed_table import CommittedTable
-from tonegauge.sources.model_store import ModelStore, load_model
+from tonegauge.sources.csv_files import Layout
+from tonegauge.sources.model_store import ModelStore, load_model, save_model
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.request_log import RequestLog
 from tonegauge.sources.summary_files import read_summary
@@ -79,26 +82,32 @@ def stream_posts(spark, model_path, tmp_path):
     return run
 
 
-def test_scores(spark, stream_posts, scored):
-    assert_same_rows(spark.read.parquet(stream_posts(posts.stream_scores)), scored)
+@pytest.fixture(params=[DEFAULT_BROADCAST_LIMIT, 0], ids=["broadcast", "joined"])
+def any_model_size(request, set_conf):
+    set_conf(BROADCAST_LIMIT_SETTING, str(request.param))
 
 
-def test_hourly_summary_keeps_few_state_stores(spark, stream_posts, scored, set_conf, tmp_path):
-    set_conf("spark.sql.shuffle.partitions", "50")
-    assert_same_rows(read_summary(spark, stream_posts(posts.stream_summary)), summary.hourly_summary(scored))
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == StreamRun.state_partitions
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+def test_scores(spark, stream_posts, scored, any_model_size):
+    assert_same_rows(posts.scores_table(spark, stream_posts(posts.stream_scores)).read(), scored)
 
 
-def test_running_accuracy(spark, stream_posts, scored):
+def test_hourly_summary_leaves_no_intermediate_results(spark, stream_posts, scored, any_model_size, shared_folder):
+    before = set(shared_folder.rglob("*"))
+    stored = read_summary(spark, stream_posts(posts.stream_summary))
+    assert set(shared_folder.rglob("*")) <= before
+    assert_same_rows(stored, summary.hourly_summary(scored))
+
+
+def test_running_accuracy(spark, stream_posts, scored, any_model_size):
     counts = F.count("*").alias("n_posts"), F.sum("is_equal").alias("n_correct")
     expected = evaluation.running_accuracy(with_event_time(scored).groupBy("date").agg(*counts))
     assert_same_rows(posts.accuracy_table(spark, stream_posts(posts.stream_accuracy)).read(), expected)
 
 
-def test_sliding_windows(spark, stream_posts, scored):
-    stored = posts.windows_table(spark, stream_posts(posts.stream_windows)).read()
-    assert_same_rows(stored, trends.sliding_sentiment(timed_posts(scored)))
+def test_sliding_windows(spark, stream_posts, scored, any_model_size):
+    mood = F.count("*"), F.count_if(F.col("sentiment_computed") == -1), F.avg("sentiment_computed")
+    windows = timed_posts(scored).groupBy("airline", F.window("tweet_timestamp", "1 hour", "15 minutes")["start"])
+    assert_same_rows(posts.read_windows(spark, stream_posts(posts.stream_windows)), windows.agg(*mood))
 
 
 def test_bursts(spark, stream_posts, scored):
@@ -132,12 +141,25 @@ def test_watched_files_are_stored_or_rejected_once(spark, model_path, tmp_path):
     write_lines(stream.input / "file_id=1/a.csv", POST_HEADER, good, good, "", "2,positive")
     stream.catch_up()
     stream.forget_last_batch()
-    write_lines(stream.input / "file_id=2/a.csv", POST_HEADER, "junk")
+    write_lines(stream.input / "file_id=2/a.csv", POST_HEADER, "junk", "\t")
     write_lines(stream.input / "file_id=3/a.csv", POST_HEADER)
     stream.catch_up()
-    assert rows_of(csv_folder.counts_by_file(spark, output)) == [(1, 2, 1, 2), (2, 0, 1, 0)]
+    assert rows_of(csv_folder.counts_by_file(spark, output)) == [(1, 2, 1, 2), (2, 0, 2, 0)]
     reasons = csv_folder.rejected_table(spark, output).read().select("file_id", "reason")
-    assert rows_of(reasons) == [(1, "incomplete"), (2, "unknown_label")]
+    assert rows_of(reasons) == [(1, "incomplete"), *[(2, "unknown_label")] * 2]
+
+
+def test_watched_files_can_be_bound_by_their_headers(spark, model_path, tmp_path):
+    output, layout = str(tmp_path / "output"), Layout(by_header=True, windows_line_ends=True)
+    stream = Stream(spark, tmp_path, partial(csv_folder.watch_folder, layout=layout), None, model_path, output)
+    header = "text,tweet_id,airline,sentiment,tweet_created,airline_sentiment\r"
+    write_lines(stream.input / "file_id=1/a [1].csv", header, "great,1,A,1,3/1/24 9:00,positive\r", "\r")
+    write_lines(stream.input / "file_id=2/empty.csv", header)
+    stream.catch_up()
+    write_lines(stream.input / "file_id=3/lacking.csv", "text", "great")
+    with pytest.raises(StreamingQueryException, match="lacks tweet_id"):
+        stream.catch_up()
+    assert rows_of(csv_folder.counts_by_file(spark, output)) == [(1, 1, 0, 1)]
 
 
 def test_a_running_stream_takes_in_new_files_and_a_new_checkpoint_skips_none(spark, model_path, tmp_path):
@@ -226,3 +248,29 @@ def test_summary_is_rebuilt_when_the_model_changes(spark, model, tmp_path):
         submissions.refresh_summary(store, each, totals)
         stored = read_summary(spark, totals.csv_path).select("count", "average_sentiment_computed")
         assert rows_of(stored) == [(1, expected)]
+
+
+def test_a_running_loop_takes_up_a_newly_saved_model(spark, model, tmp_path):
+    live, requests, stored, totals = (str(tmp_path / name) for name in ("model", "requests", "posts", "summary"))
+    save_model(model, live)
+    add_parquet_file(tmp_path / "input", [(1, NINE, "great"), (2, NINE, "bad")], SUBMISSIONS)
+    add_parquet_file(tmp_path / "upload", [(1, NINE, "great"), (3, TEN, "great")], SUBMISSIONS)
+    run = StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds")
+    loop = submissions.live_summary(spark, str(tmp_path / "input"), None, live, requests, stored, totals, run, True)
+    try:
+        loop.processAllAvailable()
+        ModelStore(spark, live).save(model.extended(frame(spark, [(0, ["great"] * 9)], EXAMPLE_COLUMNS)))
+        (tmp_path / "upload/0000.parquet").rename(tmp_path / "input/later.parquet")
+        while RequestLog(spark, requests).head().number < 2:
+            loop.processAllAvailable()
+        loop.processAllAvailable()
+    finally:
+        loop.stop()
+    labelled = PostStore(spark, stored).read().select("seq", "sentiment", "model_version", "tweet_created")
+    assert rows_of(labelled) == [
+        (1, "1", 1, "1/1/00 00:02"),
+        (2, "-1", 1, "1/1/00 00:04"),
+        (3, "-1", 2, "1/1/00 00:06"),
+    ]
+    aged = submissions.summary_with_label_ages(spark, stored, None, live, totals)
+    assert rows_of(aged) == [("2000-01-01", 0, 3, -0.33, -1.0, 0.67, 0.45, 2, 1, 1)]

@@ -3,8 +3,10 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
-from typing import Any
+from dataclasses import fields, is_dataclass
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,6 @@ from tonegauge.jobs import labelling, loading, reports, training
 from tonegauge.plans.catalog import all_queries
 from tonegauge.session import build_session
 from tonegauge.streaming import csv_folder, hashtags, posts, submissions
-from tonegauge.streaming.runner import StreamRun
 from tonegauge.streaming.training import stream_training
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 JOBS: dict[str, Callable[..., Any]] = {
     "train": training.train,
     "update-model": training.update_model,
+    "promote-model": training.promote_model,
     "import-model": training.import_model,
     "export-model": training.export_model,
     "hourly-report": reports.hourly_report,
@@ -30,13 +32,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "label-files": labelling.label_files,
     "validate": labelling.validate,
     "score-submissions": labelling.score_submissions,
+    "rate-with-challenger": labelling.rate_with_challenger,
     "score-table": labelling.score_table,
     "rescore": labelling.rescore,
     "import-posts": loading.import_posts,
+    "adopt-posts": loading.adopt_posts,
     "append-posts": loading.append_posts,
+    "load-by-header": loading.load_by_header,
     "audit-posts": loading.audit_posts,
     "ingest": submissions.ingest,
     "live-summary": submissions.live_summary,
+    "label-ages": submissions.summary_with_label_ages,
     "count-requests": submissions.count_requests,
     "watch-folder": csv_folder.watch_folder,
     "stream-scores": posts.stream_scores,
@@ -54,8 +60,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result_path", None)
-    if "checkpoint" in options:
-        options["run"] = StreamRun(*map(options.pop, ("checkpoint", "interval", "files_per_batch")))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(group := parameter.annotation):
+            options[name] = group(**{field.name: options.pop(field.name) for field in fields(group)})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tonegauge").setLevel(logging.INFO)
@@ -79,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_first_line(job), description=inspect.getdoc(job))
+        command.set_defaults(job=job)
         _add_options(command, job)
 
     queries = all_queries()
@@ -103,22 +111,24 @@ def _first_line(function: Callable[..., Any]) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
-    command.set_defaults(job=job)
-    signature = inspect.signature(job)
+def _add_options(command: argparse.ArgumentParser, target: Callable[..., Any]) -> None:
+    """An option for each parameter of a job, and for each field of a parameter that is a dataclass."""
+    signature = inspect.signature(target)
+    explanations = dict(re.findall(r"(?m)^ +(\w+): (.+)$", inspect.getdoc(target)))
     for name, parameter in signature.parameters.items():
         flag = "--" + name.removesuffix("_path").replace("_", "-")
-        if name.endswith("_path"):
-            command.add_argument(flag, dest=name, metavar="PATH", required=parameter.annotation is str)
-        elif parameter.annotation is StreamRun:
-            command.add_argument("--checkpoint", required=True, metavar="PATH", help="where progress is kept")
-            command.add_argument("--interval", help="like '10 seconds'; without it, catch up and stop")
-            command.add_argument("--files-per-batch", type=int, metavar="N")
-        elif parameter.default is None:
-            command.add_argument(flag)
-        elif parameter.annotation is not SparkSession:
-            default = parameter.default
-            command.add_argument(flag, type=parameter.annotation, default=default, help=f"default: {default}")
+        kind, default = parameter.annotation, parameter.default
+        explanation = explanations.get(name)
+        if is_dataclass(kind):
+            _add_options(command, kind)
+        elif name.endswith("_path"):
+            command.add_argument(flag, dest=name, metavar="PATH", required=kind is str, help=explanation)
+        elif kind is bool:
+            command.add_argument(flag, action="store_true", help=explanation)
+        elif default is None:
+            command.add_argument(flag, type=get_args(kind)[0], help=explanation)
+        elif kind is not SparkSession:
+            command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     if signature.return_annotation is DataFrame:
         _add_result_option(command)
 

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that every path may be local, on HDFS or in a cloud store."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,6 +56,14 @@ class Location:
         finally:
             stream.close()
 
+    def starts_with(self, beginnings: tuple[bytes, ...]) -> bool:
+        """Whether the file begins in one of these ways. The rest of it is not read."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readNBytes(max(map(len, beginnings))).startswith(beginnings)
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Write a new text file; fail if it exists."""
         self.create_bytes(text.encode())
@@ -68,6 +76,12 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Give a file, which need not exist, new content in one step."""
+        with self.workplace() as folder:
+            (folder / "draft").create_text(text)
+            (folder / "draft").rename_over(self)
+
     def rename_to(self, target: "Location") -> None:
         """Give the file or folder a name that is not yet taken."""
         target.require_absent("Target")
@@ -100,10 +114,14 @@ class Location:
         finally:
             self._system.delete(self._path, True)
 
+    def workplace(self) -> AbstractContextManager["Location"]:
+        """A hidden `temporary_folder` beside this path, from which things can be renamed to it."""
+        return Location(self._spark, f"{self._path.getParent()}/_pending-{uuid4().hex}").temporary_folder()
+
     @contextmanager
     def staged(self) -> Iterator["Location"]:
         """A hidden path to write to, which takes this path's name only if the block ends well."""
-        with Location(self._spark, f"{self._path.getParent()}/_staged-{uuid4().hex}").temporary_folder() as folder:
+        with self.workplace() as folder:
             yield folder / "draft"
             (folder / "draft").rename_to(self)
 

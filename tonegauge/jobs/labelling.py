@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from tonegauge import schemas
 from tonegauge.filesystem import Location
-from tonegauge.operators import evaluation, submissions
-from tonegauge.operators.cleaning import clean_posts, drop_incomplete
+from tonegauge.operators import evaluation, linear, submissions
+from tonegauge.operators.cleaning import clean_posts, drop_incomplete, with_tokens
 from tonegauge.operators.scoring import score_posts, with_polarity
+from tonegauge.sources.challenger_store import load_challenger
 from tonegauge.sources.committed_table import CommittedTable
-from tonegauge.sources.csv_files import append_gzip_tsv, write_csv
+from tonegauge.sources.csv_files import Layout, append_gzip_tsv, write_csv
 from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.model_store import load_model
 from tonegauge.sources.summary_store import SummaryStore
 from tonegauge.sources.tables import spread
-from tonegauge.workspace import spill
+from tonegauge.workspace import scratch_path, spill
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +38,15 @@ def label_files(
     stop_words_path: str | None,
     model_path: str,
     output_path: str,
-    columns: str | None = None,
+    layout: Layout = Layout(),
 ) -> None:
     """Copy the complete posts of CSV files to a new folder, with the prediction in place of `sentiment`.
 
-    For files of another layout, `columns` names the fields in order, separated by commas; one must be `text`.
+    If the layout names columns, all of them are kept; one must be `text`.
     """
     Location(spark, output_path).require_absent("Output folder")
     model = load_model(spark, model_path, stop_words_path)
-    write_csv(with_polarity(_complete_records(spark, input_path, columns), model, "sentiment"), output_path)
+    write_csv(with_polarity(_complete_records(spark, input_path, layout), model, "sentiment"), output_path)
 
 
 def validate(
@@ -54,14 +55,14 @@ def validate(
     stop_words_path: str | None,
     model_path: str,
     output_path: str,
-    columns: str | None = None,
+    layout: Layout = Layout(),
 ) -> Validation:
     """Test a saved model on labelled CSV files, and append each label and prediction to a gzip TSV folder.
 
-    `columns` is as in `label_files`, and must also name `sentiment`.
+    If the layout names columns, `text` and `sentiment` must be among them.
     """
     model = load_model(spark, model_path, stop_words_path)
-    rows = spill(evaluation.evaluation_rows(_complete_records(spark, input_path, columns), model))
+    rows = spill(evaluation.evaluation_rows(_complete_records(spark, input_path, layout), model))
     percent = evaluation.accuracy_percent(rows).first()[0]
     append_gzip_tsv(rows.toDF("Actual", "Predicted", "Text"), output_path)
     log.info("Accuracy: %s", "no posts to test" if percent is None else f"{percent:.2f}%")
@@ -69,14 +70,28 @@ def validate(
 
 
 def score_submissions(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str
+    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, rejected_path: str | None = None
 ) -> DataFrame:
-    """Score a Parquet table of submitted texts, once per request. Those without text are reported, not scored."""
+    """Score a Parquet table of submitted texts, once per request.
+
+    Requests without text get no score. Their `seq` and time are written to `rejected_path`, or else to the shared
+    folder, and the log says how many there are and where.
+    """
     model = load_model(spark, model_path, stop_words_path)
     deliveries = spark.read.schema(schemas.SUBMISSIONS).parquet(input_path)
-    requests = submissions.requests_of(deliveries.select("seq", "text"))
-    log.info("Rejected %d requests without text", submissions.rejected(requests).count())
-    return submissions.score_texts(requests, model).drop("text")
+    rejected = submissions.requests_of(submissions.rejected(deliveries).drop("text"))
+    rejected_path = rejected_path or scratch_path(spark, "rejected")
+    rejected.write.parquet(rejected_path)
+    n_rejected = spark.read.schema(rejected.schema).parquet(rejected_path).count()
+    log.info("Rejected %d requests without text, listed in %s", n_rejected, rejected_path)
+    return submissions.score_texts(submissions.requests_of(deliveries.select("seq", "text")), model).drop("text")
+
+
+def rate_with_challenger(spark: SparkSession, input_path: str, challenger_path: str) -> DataFrame:
+    """Give each row of a Parquet table with `text` a saved linear challenger's chance of being positive."""
+    challenger, settings = load_challenger(spark, challenger_path)
+    tokenized = with_tokens(spread(spark.read.parquet(input_path), input_path), settings.stop_words)
+    return linear.with_challenger_prediction(tokenized, challenger).drop("tokens")
 
 
 def stored_predictions(spark: SparkSession, scored_path: str) -> CommittedTable:
@@ -116,6 +131,6 @@ def rescore(
     )
 
 
-def _complete_records(spark: SparkSession, input_path: str, columns: str | None) -> DataFrame:
+def _complete_records(spark: SparkSession, input_path: str, layout: Layout) -> DataFrame:
     Location(spark, input_path).require("Input")
-    return drop_incomplete(read_records(spark, input_path, schemas.layout(columns, schemas.POSTS)).drop("file_id"))
+    return drop_incomplete(read_records(spark, input_path, layout.schema_or(schemas.POSTS), layout).drop("file_id"))

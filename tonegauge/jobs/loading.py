@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonegauge import schemas
 from tonegauge.operators.cleaning import dropped_posts, with_cleaning_outcome
+from tonegauge.sources.csv_files import Layout
 from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.tables import list_files, spread
@@ -15,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def import_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
-    """Append the rows of a Parquet table to the stored posts, each of its files once."""
+    """Copy the rows of a Parquet table, which may go on growing, to the stored posts, each of its files once."""
     store = PostStore(spark, posts_path)
     files = store.new_files(list_files(spark, input_path))
     if files:
@@ -23,7 +24,15 @@ def import_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
     log.info("Imported %d new files", len(files))
 
 
-def append_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
+def adopt_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
+    """Make a Parquet table part of the stored posts where it lies, without copying a row.
+
+    The table must stay as it is from then on. Adopting it again changes nothing.
+    """
+    PostStore(spark, posts_path).adopt(input_path)
+
+
+def append_posts(spark: SparkSession, input_path: str, posts_path: str, layout: Layout = Layout()) -> None:
     """Append every record of delivered CSV files to the stored posts, each file once.
 
     A load takes effect entirely or not at all, so after a failure it can simply be run again.
@@ -31,10 +40,18 @@ def append_posts(spark: SparkSession, input_path: str, posts_path: str) -> None:
     store = PostStore(spark, posts_path)
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.append(read_records(spark, files, schemas.POSTS), files=files)
+        store.append(read_records(spark, files, schemas.POSTS, layout), files=files)
     log.info("Appended %d new files", len(files))
 
 
+def load_by_header(spark: SparkSession, input_path: str, posts_path: str) -> None:
+    """Append CSV files that differ in column order and line ends, finding the columns by each file's header.
+
+    If any header lacks one of the post columns, the job fails and stores nothing.
+    """
+    append_posts(spark, input_path, posts_path, Layout(by_header=True, windows_line_ends=True))
+
+
 def audit_posts(spark: SparkSession, input_path: str, dropped_path: str) -> DataFrame:
     """Count a Parquet table's posts by airline and cleaning outcome, and set the dropped ones aside."""
     posts = spark.read.schema(schemas.POSTS).parquet(input_path)

@@ -10,9 +10,9 @@ from tonegauge.operators import summary
 from tonegauge.operators.cleaning import clean_posts
 from tonegauge.operators.naive_bayes import Model
 from tonegauge.operators.scoring import score_posts
-from tonegauge.sources.csv_files import read_csv
+from tonegauge.sources.csv_files import Layout, read_csv
 from tonegauge.sources.model_store import load_model
-from tonegauge.sources.summary_files import read_summary, write_json_array, write_summary
+from tonegauge.sources.summary_files import json_file, read_summary, summary_file, write_json_array, write_summary
 from tonegauge.sources.summary_store import SummaryStore
 from tonegauge.sources.tables import list_files
 from tonegauge.workspace import checkpoint
@@ -21,24 +21,39 @@ log = logging.getLogger(__name__)
 
 
 def hourly_report(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, output_path: str
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    output_path: str,
+    layout: Layout = Layout(),
 ) -> float | None:
-    """Score labelled post files, store their hourly summary as one CSV file and return the accuracy."""
+    """Score labelled post files, store their hourly summary as one CSV file and return the accuracy.
+
+    An earlier summary in the folder is replaced. A folder with other data is refused before anything is scored.
+    """
+    summary_file(spark, output_path)
     model = load_model(spark, model_path, stop_words_path)
-    totals = checkpoint(summary.hourly_totals(_score_files(spark, input_path, model)))
+    totals = checkpoint(summary.hourly_totals(_score_files(spark, input_path, layout, model)))
     write_summary(summary.summary_of_totals(totals), output_path)
     return report_accuracy(totals)
 
 
 def profile_json(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, output_path: str
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    output_path: str,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Score labelled post files and write their profile by hour of day as a JSON array.
 
     Returns the profile with each row's `position` in the array and its `json`.
     """
+    json_file(spark, output_path)
     model = load_model(spark, model_path, stop_words_path)
-    totals = checkpoint(summary.hourly_totals(_score_files(spark, input_path, model)))
+    totals = checkpoint(summary.hourly_totals(_score_files(spark, input_path, layout, model)))
     report_accuracy(totals)
     objects = summary.as_json_objects(summary.hour_of_day_profile(totals), ["hour"])
     write_json_array(objects, output_path)
@@ -56,7 +71,12 @@ def summary_json(spark: SparkSession, summary_path: str, output_path: str) -> Da
 
 
 def merge_delivery(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, summary_path: str
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    summary_path: str,
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Merge the post files that a summary store has not seen yet into it, scoring only those.
 
@@ -66,7 +86,7 @@ def merge_delivery(
     store = SummaryStore(spark, summary_path)
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.merge(_score_files(spark, files, model), files=files)
+        store.merge(_score_files(spark, files, layout, model), files=files)
     store.publish()
     log.info("Merged %d new files into the summary", len(files))
 
@@ -84,5 +104,5 @@ def report_accuracy(totals: DataFrame) -> float | None:
     return result.accuracy
 
 
-def _score_files(spark: SparkSession, path: str | list[str], model: Model) -> DataFrame:
-    return score_posts(clean_posts(read_csv(spark, path, schemas.POSTS)), model)
+def _score_files(spark: SparkSession, path: str | list[str], layout: Layout, model: Model) -> DataFrame:
+    return score_posts(clean_posts(read_csv(spark, path, schemas.POSTS, layout)), model)

@@ -3,17 +3,21 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonegauge import schemas
 from tonegauge.filesystem import Location
 from tonegauge.functions.text import DEFAULT_SLOTS
-from tonegauge.operators.cleaning import training_examples
+from tonegauge.operators.cleaning import clean_posts, training_examples
+from tonegauge.operators.evaluation import compare_models
 from tonegauge.operators.naive_bayes import Settings, fit
+from tonegauge.sources.csv_files import Layout
 from tonegauge.sources.csv_parts import read_records
 from tonegauge.sources.dense_model import read_dense_model, write_dense_model
 from tonegauge.sources.model_store import ModelStore, load_model, save_model
 from tonegauge.sources.stop_words import read_stop_words
-from tonegauge.sources.tables import list_files
+from tonegauge.sources.tables import list_files, spread
+from tonegauge.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -25,46 +29,61 @@ def train(
     model_path: str,
     n_slots: int = DEFAULT_SLOTS,
     smoothing: float = 1.0,
-    columns: str | None = None,
+    layout: Layout = Layout(),
 ) -> None:
     """Train a model on labelled CSV files and save it in a new folder.
 
     Incomplete records, bad labels and texts without tokens are left out. If nothing is left, the job fails
-    and saves nothing. Without a stop-word file the built-in English list applies. For files of another layout,
-    `columns` names the fields in order, separated by commas; `sentiment` and `text` must be among them.
+    and saves nothing. Without a stop-word file the built-in English list applies. If the layout names columns,
+    `sentiment` and `text` must be among them.
     """
     Location(spark, model_path).require_absent("Model folder")
     settings = Settings(tuple(read_stop_words(spark, stop_words_path)), n_slots, smoothing)
     files = list_files(spark, input_path)
-    model = fit(_read_examples(spark, files, columns, settings), settings)
+    model = fit(_read_examples(spark, files, layout, settings), settings)
     save_model(model, model_path, files)
     log.info("Trained on %d examples", sum(stats.n_docs for stats in model.classes))
 
 
-def update_model(spark: SparkSession, input_path: str, model_path: str, columns: str | None = None) -> None:
+def update_model(spark: SparkSession, input_path: str, model_path: str, layout: Layout = Layout()) -> None:
     """Add the labelled CSV files that a saved model has not seen yet.
 
     Their counts are added to the saved ones, which gives the same model as training on everything again.
-    `columns` is as in `train`.
     """
     store = ModelStore(spark, model_path)
     model = store.load()
     files = store.new_files(list_files(spark, input_path))
     if files:
-        store.save(model.extended(_read_examples(spark, files, columns, model.settings)), files=files)
+        store.save(model.extended(_read_examples(spark, files, layout, model.settings)), files=files)
     log.info("Added %d new files to the model", len(files))
 
 
+def promote_model(spark: SparkSession, posts_path: str, model_path: str, candidate_path: str) -> DataFrame:
+    """Make a saved candidate the live model if it predicts more of a Parquet table's labelled posts right.
+
+    A tie keeps the live model. Returns one row with the counts of the comparison and whether it was `promoted`.
+    """
+    live, candidate = ModelStore(spark, model_path), ModelStore(spark, candidate_path)
+    posts = clean_posts(spread(spark.read.schema(schemas.POSTS).parquet(posts_path), posts_path))
+    compared = compare_models(posts, live.load(), candidate.load())
+    verdict = checkpoint(compared.withColumn("promoted", F.col("n_gained") > F.col("n_lost")))
+    outcome = verdict.first()
+    if outcome.promoted:
+        live.take_over(candidate)
+    log.info("The candidate gains %d posts and loses %d", outcome.n_gained, outcome.n_lost)
+    return verdict
+
+
 def import_model(spark: SparkSession, dense_path: str, stop_words_path: str | None, model_path: str) -> None:
     """Convert a model in MLlib's dense layout into one that the scoring jobs load."""
     save_model(read_dense_model(spark, dense_path, read_stop_words(spark, stop_words_path)), model_path)
 
 
 def export_model(spark: SparkSession, model_path: str, dense_path: str) -> None:
-    """Write a saved model in MLlib's dense layout."""
+    """Write a saved model to a new folder in MLlib's dense layout."""
     write_dense_model(load_model(spark, model_path), dense_path)
 
 
-def _read_examples(spark: SparkSession, files: list[str], columns: str | None, settings: Settings) -> DataFrame:
-    records = read_records(spark, files, schemas.layout(columns, schemas.TRAINING_CSV))
+def _read_examples(spark: SparkSession, files: list[str], layout: Layout, settings: Settings) -> DataFrame:
+    records = read_records(spark, files, layout.schema_or(schemas.TRAINING_CSV), layout)
     return training_examples(records.drop("file_id"), settings.stop_words)

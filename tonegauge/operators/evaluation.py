@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegauge.functions.arrays import evaluated_once
 from tonegauge.functions.labels import POLARITY_NAMES
 from tonegauge.functions.numbers import parse_number, rounded_ratio
 from tonegauge.functions.text import strip_newlines
@@ -23,6 +24,22 @@ def accuracy(scored: DataFrame) -> DataFrame:
     return counts.withColumn("accuracy", F.try_divide("n_correct", "n_posts"))
 
 
+def compare_models(posts: DataFrame, live: Model, candidate: Model) -> DataFrame:
+    """One row: the clean posts, those that each model gets right, and those that only one of them does."""
+    text, slots = F.col("text"), F.col("slots")
+    hashed = posts.withColumn("slots", evaluated_once(live.settings.slots(text)))
+    own_slots = slots if candidate.settings == live.settings else candidate.settings.slots(text)
+    both = with_polarity(with_polarity(hashed, live, "live", slots), candidate, "candidate", own_slots)
+    was_right, is_right = (F.col(name).eqNullSafe(F.col("sentiment")) for name in ("live", "candidate"))
+    return both.agg(
+        F.count("*").alias("n_posts"),
+        F.count_if(was_right).alias("n_live_correct"),
+        F.count_if(is_right).alias("n_candidate_correct"),
+        F.count_if(is_right & ~was_right).alias("n_gained"),
+        F.count_if(was_right & ~is_right).alias("n_lost"),
+    )
+
+
 def running_accuracy(daily: DataFrame) -> DataFrame:
     """Add to each date's `n_posts` and `n_correct` its `accuracy` and that of all dates up to it."""
     so_far = Window.orderBy(F.col("date").asc_nulls_first())

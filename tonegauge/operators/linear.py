@@ -13,7 +13,8 @@ from tonegauge.workspace import spill
 
 
 def _with_slot_names(examples: DataFrame, n_slots: int) -> DataFrame:
-    return examples.withColumn("slot_names", slots_of(F.col("tokens"), n_slots).cast("array<string>"))
+    slots = F.coalesce(slots_of(F.col("tokens"), n_slots), F.array())
+    return examples.withColumn("slot_names", slots.cast("array<string>"))
 
 
 def fit_challenger(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.arrays import bind, constant
 from tonegauge.functions.text import DEFAULT_SLOTS, slots_of, tokenize, usable_words
-from tonegauge.operators.slot_weights import SlotWeights
+from tonegauge.operators.slot_weights import SlotWeights, WeightCount
 from tonegauge.workspace import checkpoint
 
 # Every example counts once in this extra slot, so that one aggregate yields token and example counts.
@@ -115,12 +115,12 @@ def class_stats(totals: Mapping[int, Totals], settings: Settings) -> tuple[Class
 class Classifier:
     """Scores rows under one model, or under one of several variants chosen row by row."""
 
-    def __init__(self, lifts: DataFrame, variants: Sequence[Sequence[ClassStats]], max_keys: int):
+    def __init__(self, lifts: DataFrame, variants: Sequence[Sequence[ClassStats]], count: WeightCount):
         """
         Args:
             lifts: `variant, label, slot, lift`, where lift is the slot's `log_prob` less `log_unseen`.
             variants: the classes of each variant; one that had nothing to fit has none.
-            max_keys: an upper bound on the distinct pairs of variant and slot in `lifts`.
+            count: bounds on the size of `lifts`.
         """
         self.labels = sorted({stats.label for classes in variants for stats in classes})
         places = {label: place for place, label in enumerate(self.labels)}
@@ -133,14 +133,18 @@ class Classifier:
         self._labels = constant(self.labels, "array<int>")
         output = (F.array_position(self._labels, F.col("label")) - 1).cast("int")
         entries = lifts.select("variant", "slot", output.alias("output"), F.col("lift").alias("weight"))
-        self._weights = SlotWeights(entries, max_keys, log_prior, log_unseen)
+        self._weights = SlotWeights(entries, count, log_prior, log_unseen)
 
     @classmethod
     def of_models(cls, models: Sequence["Model"]) -> "Classifier":
         """A classifier whose variants are the given models, in order."""
         lifts = (model.lifts().withColumn("variant", F.lit(place)) for place, model in enumerate(models))
-        max_keys = sum(model.max_used_slots for model in models)
-        return cls(reduce(DataFrame.unionByName, lifts), [model.classes for model in models], max_keys)
+        count = WeightCount.total(WeightCount(model.max_used_slots, model.n_weights) for model in models)
+        return cls(reduce(DataFrame.unionByName, lifts), [model.classes for model in models], count)
+
+    def release(self) -> None:
+        """Free the memory that the classifier takes on the executors."""
+        self._weights.release()
 
     def with_scores(self, rows: DataFrame, slots: Column, variant: Column | int = 0) -> DataFrame:
         """Add `scores`, the log score of each of `labels`; minus infinity where the variant lacks one."""
@@ -179,12 +183,14 @@ class Model:
     Attributes:
         weights: `label, slot, tf, log_prob`, for the slots that each label has seen.
         n_weights: the number of rows of `weights`.
+        version: the number of the saved version that it was loaded from, if it was.
     """
 
     weights: DataFrame
     n_weights: int
     classes: tuple[ClassStats, ...]
     settings: Settings
+    version: int | None = None
 
     @cached_property
     def classifier(self) -> Classifier:
@@ -192,8 +198,8 @@ class Model:
 
     @property
     def fingerprint(self) -> str:
-        """Changes when examples are added or settings differ, so that stale predictions can be told."""
-        return hashlib.sha256(repr((self.n_weights, self.classes, self.settings)).encode()).hexdigest()
+        """Changes with the examples, the settings and the saved version, so that stale predictions can be told."""
+        return hashlib.sha256(repr((self.n_weights, self.classes, self.settings, self.version)).encode()).hexdigest()
 
     @property
     def max_used_slots(self) -> int:

@@ -9,7 +9,7 @@ from tonegauge.functions.labels import NEGATIVE_CLASS, POSITIVE_CLASS, class_to_
 from tonegauge.functions.text import slots_of
 from tonegauge.operators.cleaning import with_tokens
 from tonegauge.operators.naive_bayes import Model
-from tonegauge.operators.slot_weights import SlotWeights
+from tonegauge.operators.slot_weights import SlotWeights, WeightCount
 
 
 def with_polarity(
@@ -85,7 +85,7 @@ def _margin_weights(model: Model) -> SlotWeights | None:
     )
     return SlotWeights(
         entries,
-        model.max_used_slots,
+        WeightCount(model.max_used_slots, model.max_used_slots),
         intercept=np.array([[positive.log_prior - negative.log_prior]]),
         per_token=np.array([[positive.log_unseen - negative.log_unseen]]),
     )

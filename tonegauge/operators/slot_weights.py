@@ -1,21 +1,37 @@
 """Applying sparse per-slot weights to rows of hashed tokens."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegauge.functions.arrays import constant
+from tonegauge.functions.arrays import constant, evaluated_once
 from tonegauge.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, salted_join
 from tonegauge.workspace import spill
 
 
+class WeightCount(NamedTuple):
+    """Upper bounds on the distinct pairs of variant and slot that have a weight, and on the weights."""
+
+    n_keys: int
+    n_entries: int
+
+    @classmethod
+    def total(cls, counts: Iterable["WeightCount"]) -> "WeightCount":
+        return cls(*map(sum, zip((0, 0), *counts)))
+
+    def fits_in_memory(self, spark: SparkSession) -> bool:
+        return fits_broadcast(spark, 24 * self.n_keys + 12 * self.n_entries)
+
+
 @dataclass(frozen=True, eq=False)
 class SlotWeights:
     """One or more variants of a linear function from a row's slots to a few outputs.
@@ -28,28 +44,24 @@ class SlotWeights:
 
     Attributes:
         entries: `variant, slot, output, weight`; absent entries weigh 0.
-        max_keys: an upper bound on the distinct pairs of variant and slot in `entries`.
+        count: bounds on the size of `entries`. They are held sparsely, so rare outputs cost next to nothing.
         intercept: a value for each variant and output.
         per_token: a value for each variant and output.
     """
 
     entries: DataFrame
-    max_keys: int
+    count: WeightCount
     intercept: np.ndarray
     per_token: np.ndarray
 
-    @property
-    def n_outputs(self) -> int:
-        return self.intercept.shape[1]
-
     @property
     def fits_in_memory(self) -> bool:
-        return fits_broadcast(self.entries.sparkSession, 8 * self.max_keys * (self.n_outputs + 2))
+        return self.count.fits_in_memory(self.entries.sparkSession)
 
     def with_outputs(self, rows: DataFrame, name: str, slots: Column, variant: Column) -> DataFrame:
         """Add the array of outputs for each row's `slots` under its `variant`."""
         if self.fits_in_memory:
-            return rows.withColumn(name, self._sum_in_memory(slots, variant))
+            return rows.withColumn(name, evaluated_once(self._sum_in_memory(slots, variant)))
 
         def for_variant(values: np.ndarray) -> Column:
             return constant(values.tolist(), "array<array<double>>")[F.col("_variant")]
@@ -62,55 +74,62 @@ class SlotWeights:
         return self._join(rows, slots, variant).withColumn(name, outputs).drop("_variant", "_weights")
 
     def with_token_weights(self, rows: DataFrame, name: str, slots: Column) -> DataFrame:
-        """Add what each element of `slots` contributes to the first output of the first variant."""
+        """Add what each element of `slots` contributes, for weights with one variant and one output."""
         per_token = float(self.per_token[0, 0])
         if self.fits_in_memory:
-            return rows.withColumn(name, self._look_up_in_memory(slots, per_token))
+            return rows.withColumn(name, evaluated_once(self._look_up_in_memory(slots, per_token)))
         weights = F.transform(_weights_of_output(F.lit(0)), lambda weight: weight + per_token)
         return self._join(rows, slots, F.lit(0)).withColumn(name, weights).drop("_variant", "_weights")
 
+    def release(self) -> None:
+        """Free the executors' copies of the weights. They are sent again if they are still used."""
+        if "_broadcast" in vars(self):
+            self._broadcast.unpersist()
+
     @cached_property
     def _broadcast(self) -> Broadcast:
-        """An index of the keys and a matrix of output by key, whose last column serves unknown keys."""
-        key = F.shiftleft(F.col("variant").cast("bigint"), 32) + F.col("slot")
-        entries = self.entries.select(key.alias("key"), "output", "weight").toArrow()
-        places, keys = pd.factorize(entries["key"].to_numpy())
-        matrix = np.zeros((self.n_outputs, len(keys) + 1))
-        matrix[entries["output"].to_numpy(), places] = entries["weight"].to_numpy()
-        return self.entries.sparkSession.sparkContext.broadcast((pd.Index(keys), matrix))
+        """An index of the keys, where each key's entries start and how many it has, and their outputs and weights.
 
-    # Both functions below are deterministic. Marking them otherwise stops Spark from copying the call, and
-    # the tokenising that feeds it, into every later filter on the result.
+        Place -1, which the index gives to unknown keys, has no entries and starts at a weight of 0.
+        """
+        key = F.shiftleft(F.col("variant").cast("bigint"), 32) + F.col("slot")
+        entries = self.entries.select(key.alias("key"), "output", "weight").toArrow().sort_by("key")
+        keys, sizes = np.unique(entries["key"].to_numpy(), return_counts=True)
+        starts, sizes = np.append(0, sizes.cumsum()).astype(np.int32), np.append(sizes, 0).astype(np.int32)
+        lookup = pd.Index(keys), starts, sizes, entries["output"].to_numpy(), np.append(entries["weight"], 0.0)
+        return self.entries.sparkSession.sparkContext.broadcast(lookup)
 
     def _sum_in_memory(self, slots: Column, variant: Column) -> Column:
         shared, intercept, per_token = self._broadcast, self.intercept, self.per_token
 
         @F.arrow_udf("array<double>")
         def sum_slot_weights(slot_lists: pa.Array, variant_numbers: pa.Array) -> pa.Array:
-            index, matrix = shared.value
+            index, starts, sizes, output_of, weights = shared.value
             variants = variant_numbers.to_numpy().astype(np.int64)
             n_tokens = pc.list_value_length(slot_lists).fill_null(0).to_numpy()
-            owners = np.repeat(np.arange(len(variants)), n_tokens)
-            places = index.get_indexer((variants[owners] << 32) + slot_lists.flatten().to_numpy())
-            totals = np.column_stack([np.bincount(owners, row[places], len(variants)) for row in matrix])
-            outputs = intercept[variants] + n_tokens[:, None] * per_token[variants] + totals
-            offsets = np.arange(len(variants) + 1, dtype=np.int32) * len(matrix)
-            return pa.ListArray.from_arrays(offsets, outputs.ravel())
+            places = index.get_indexer(np.repeat(variants << 32, n_tokens) + slot_lists.flatten().to_numpy())
+            n_entries = sizes[places]
+            entries = np.repeat(starts[places] + n_entries - n_entries.cumsum(), n_entries) + np.arange(n_entries.sum())
+            offsets = np.arange(len(variants) + 1, dtype=np.int32) * intercept.shape[1]
+            cells = np.repeat(np.repeat(offsets[:-1], n_tokens), n_entries) + output_of[entries]
+            unweighted = intercept[variants] + n_tokens[:, None] * per_token[variants]
+            totals = np.bincount(cells, weights[entries], offsets[-1])
+            return pa.ListArray.from_arrays(offsets, unweighted.ravel() + totals)
 
-        return sum_slot_weights.asNondeterministic()(slots, variant)
+        return sum_slot_weights(slots, variant)
 
     def _look_up_in_memory(self, slots: Column, per_token: float) -> Column:
         shared = self._broadcast
 
         @F.arrow_udf("array<double>")
         def look_up_slot_weights(slot_lists: pa.Array) -> pa.Array:
-            index, matrix = shared.value
+            index, starts, _, _, weights = shared.value
             n_tokens = pc.list_value_length(slot_lists).fill_null(0).to_numpy()
             places = index.get_indexer(slot_lists.flatten().to_numpy().astype(np.int64))
             offsets = np.append(0, n_tokens.cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, matrix[0][places] + per_token)
+            return pa.ListArray.from_arrays(offsets, weights[starts[places]] + per_token)
 
-        return look_up_slot_weights.asNondeterministic()(slots)
+        return look_up_slot_weights(slots)
 
     def _join(self, rows: DataFrame, slots: Column, variant: Column) -> DataFrame:
         """Add `_variant` and `_weights`, which holds a map from output to weight for each token."""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions import times
 from tonegauge.functions.labels import polarity_counts, polarity_to_name
+from tonegauge.operators.cleaning import clean_posts, with_event_time
 from tonegauge.operators.naive_bayes import Model
 from tonegauge.operators.ordering import with_running_total
-from tonegauge.operators.scoring import with_polarity
+from tonegauge.operators.scoring import score_posts, with_polarity
 
 SUBMISSION_AIRLINE = "American"
 SECONDS_BETWEEN_POSTS = 2 * times.MINUTE
@@ -67,14 +68,31 @@ def with_assigned_time(requests: DataFrame, latest_time: Column) -> DataFrame:
 
 def as_posts(answers: DataFrame, latest_time: Column) -> DataFrame:
     """The post for each accepted answer, labelled with its own prediction. Its id is the same on a replay."""
-    return with_assigned_time(accepted(answers), latest_time).select(
-        "seq",
-        F.xxhash64("seq", "text").alias("tweet_id"),
-        polarity_to_name(F.col("polarity")).alias("airline_sentiment"),
-        F.col("polarity").alias("sentiment"),
-        F.lit(SUBMISSION_AIRLINE).alias("airline"),
-        "text",
-        "tweet_created",
+    return with_assigned_time(accepted(answers), latest_time).withColumns(
+        {
+            "tweet_id": F.xxhash64("seq", "text"),
+            "airline_sentiment": polarity_to_name(F.col("polarity")),
+            "sentiment": F.col("polarity"),
+            "airline": F.lit(SUBMISSION_AIRLINE),
+        }
+    )
+
+
+def label_ages(stored_posts: DataFrame, model: Model) -> DataFrame:
+    """For each date and hour, the clean ingested posts labelled before and after this model version came.
+
+    `n_outdated` counts those whose label the model would no longer give.
+    """
+    ingested = clean_posts(stored_posts.where(F.col("model_version").isNotNull()))
+    is_current = F.col("model_version") == model.version
+    return (
+        with_event_time(score_posts(ingested, model))
+        .groupBy("date", "hour")
+        .agg(
+            F.count_if(~is_current).alias("n_before"),
+            F.count_if(is_current).alias("n_after"),
+            F.count_if(F.col("is_equal") == 0).alias("n_outdated"),
+        )
     )
 
 

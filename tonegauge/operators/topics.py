@@ -2,76 +2,109 @@
 
 A post of a dozen words is about one thing, so themes are fitted as a mixture of multinomials (Nigam et al.,
 "Text Classification from Labeled and Unlabeled Documents using EM", 2000) rather than by LDA. Every iteration
-sees every post and every word, and shuffles only sums per hash slot.
+sees every post and every word, equal posts as one weighted row, and shuffles only sums per hash slot.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonegauge.functions.arrays import constant
+from tonegauge.functions.arrays import constant, evaluated_once
 from tonegauge.functions.text import slots_of
 from tonegauge.operators.naive_bayes import EXAMPLE_SLOT
 from tonegauge.operators.ordering import first_rows_per_group
-from tonegauge.operators.slot_weights import SlotWeights
+from tonegauge.operators.slot_weights import SlotWeights, WeightCount
 from tonegauge.workspace import checkpoint, spill
 
+log = logging.getLogger(__name__)
+
 # A word's rate in a topic is drawn toward its overall rate, as if by this many neutral occurrences. Rare words
 # then cannot hold a post in the topic where it happened to start.
 _PRIOR_OCCURRENCES = 20.0
 
 
 def topic_mix(
-    posts: DataFrame, group: str, n_topics: int = 10, n_iterations: int = 12, n_terms: int = 8, seed: int = 0
+    posts: DataFrame,
+    group: str,
+    n_topics: int = 10,
+    max_iterations: int = 30,
+    tolerance: float = 0.05,
+    n_terms: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """Find themes in the `tokens` of posts, and count each group's posts by their likeliest theme.
 
     Returns a row for each group and `topic` that occur together, with the topic's key `terms`, `n_posts` and
     their `share` of the group. Posts without tokens have a null topic.
     """
-    terms = posts.select(group, F.array_distinct("tokens").alias("terms"))
-    documents = spill(terms.withColumn("slots", slots_of(F.col("terms"))))
-    mixture = fit_mixture(documents.where(F.size("slots") > 0), n_topics, n_iterations, seed)
+    terms = F.sort_array(F.array_distinct("tokens")).alias("terms")
+    merged = posts.groupBy(group, terms).agg(F.count("*").alias("n_posts"))
+    documents = spill(merged.withColumn("slots", slots_of(F.col("terms"))))
+    mixture = fit_mixture(documents.where(F.size("slots") > 0), n_topics, max_iterations, tolerance, seed)
     likeliest = F.array_position("scores", F.array_max("scores")).cast("int")
     scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
-    assigned = scored.withColumn("topic", F.when(F.size("slots") > 0, likeliest))
+    assigned = spill(scored.select(group, "terms", "n_posts", F.when(F.size("slots") > 0, likeliest).alias("topic")))
     return (
         assigned.groupBy(group, "topic")
-        .agg(F.count("*").alias("n_posts"))
+        .agg(F.sum("n_posts").alias("n_posts"))
         .withColumn("share", F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy(group)))
         .join(F.broadcast(_key_terms(assigned, n_terms)), "topic", "left")
         .select(group, "topic", "terms", "n_posts", "share")
     )
 
 
-def fit_mixture(documents: DataFrame, n_topics: int, n_iterations: int, seed: int = 0) -> SlotWeights:
-    """Expectation maximisation from a random split. The outputs for `slots` are the topics' log odds."""
+def fit_mixture(
+    documents: DataFrame, n_topics: int, max_iterations: int, tolerance: float, seed: int = 0
+) -> SlotWeights:
+    """Expectation maximisation from a random split of rows of `slots` that each stand for `n_posts` posts.
+
+    The fit is the log likelihood beyond that of a single topic. Iteration ends once a step adds less than
+    `tolerance` of it. The outputs of the result for `slots` are the topics' log odds.
+    """
     start = F.pmod(F.xxhash64(F.lit(seed), "slots"), F.lit(n_topics)).cast("int")
     one_hot = constant(np.eye(n_topics).tolist(), "array<array<double>>")
-    mixture = _maximise(documents.withColumn("odds", one_hot[start]), n_topics)
-    odds = _per_topic("exp(scores[{topic}] - array_max(scores))", n_topics)
-    for _ in range(n_iterations - 1):
+    mixture, fit = _maximise(documents.withColumns({"odds": one_hot[start], "best": F.lit(0.0)}), n_topics)
+    odds = _per_topic("exp(scores[{topic}] - best)", n_topics)
+    for iteration in range(1, max_iterations):
+        previous, previous_fit = mixture, fit
         scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
-        mixture = _maximise(scored.withColumn("odds", odds), n_topics)
+        mixture, fit = _maximise(scored.withColumn("best", F.array_max("scores")).withColumn("odds", odds), n_topics)
+        previous.release()
+        log.debug("Iteration %d has a fit of %.1f", iteration, fit)
+        if abs(fit - previous_fit) <= tolerance * abs(fit):
+            break
     return mixture
 
 
-def _maximise(documents: DataFrame, n_topics: int) -> SlotWeights:
-    """The mixture that best explains documents that belong to the topics in proportion to their `odds`."""
+def _maximise(documents: DataFrame, n_topics: int) -> tuple[SlotWeights, float]:
+    """The mixture that best explains documents that belong to the topics in proportion to their `odds`.
+
+    Also returns the fit of the mixture behind those odds, which are relative to each document's `best` score.
+    """
+    weighed = documents.withColumn("mass", _sum_over_topics("odds", n_topics)).select(
+        "slots",
+        evaluated_once(
+            F.struct(
+                _per_topic("odds[{topic}] * n_posts / mass", n_topics).alias("shares"),
+                (F.col("n_posts") * (F.col("best") + F.log("mass"))).alias("fit"),
+            )
+        ).alias("row"),
+    )
     counts = checkpoint(
-        documents.withColumn("mass", _sum_over_topics("odds", n_topics))
-        .withColumn("slot", F.explode(F.array_append("slots", EXAMPLE_SLOT)))
+        weighed.withColumn("slot", F.explode(F.array_append("slots", EXAMPLE_SLOT)))
         .groupBy("slot")
-        .agg(_per_topic("sum(odds[{topic}] / mass)", n_topics).alias("counts"))
+        .agg(_per_topic("sum(row.shares[{topic}])", n_topics).alias("counts"), F.sum("row.fit").alias("fit"))
     )
     is_token = F.col("slot") != EXAMPLE_SLOT
-    totals = counts.groupBy(is_token).agg(_per_topic("sum(counts[{topic}])", n_topics), F.count("*"))
-    n_documents, n_tokens, n_slots = np.ones(n_topics), np.ones(n_topics), 0
-    for of_tokens, sums, n_rows in totals.take(2):
+    totals = counts.groupBy(is_token).agg(_per_topic("sum(counts[{topic}])", n_topics), F.count("*"), F.sum("fit"))
+    n_documents, n_tokens, n_slots, fit = np.ones(n_topics), np.ones(n_topics), 0, 0.0
+    for of_tokens, sums, n_rows, summed_fit in totals.take(2):
         if of_tokens:
             n_tokens, n_slots = n_tokens + sums, n_rows
         else:
-            n_documents += sums
+            n_documents, fit = n_documents + sums, summed_fit
 
     token_share = constant((n_tokens / n_tokens.sum()).tolist(), "array<double>")[F.col("output")]
     lift = (F.col("count") / token_share + _PRIOR_OCCURRENCES) / (F.col("overall") + _PRIOR_OCCURRENCES)
@@ -81,7 +114,8 @@ def _maximise(documents: DataFrame, n_topics: int) -> SlotWeights:
         .select("slot", "overall", F.posexplode("counts").alias("output", "count"))
         .withColumns({"variant": F.lit(0), "weight": F.log(lift)})
     )
-    return SlotWeights(entries, n_slots, np.log(n_documents)[None], np.zeros((1, n_topics)))
+    log_priors = np.log(n_documents / n_documents.sum())[None]
+    return SlotWeights(entries, WeightCount(n_slots, n_slots * n_topics), log_priors, np.zeros((1, n_topics))), fit
 
 
 def _per_topic(expression: str, n_topics: int) -> Column:
@@ -97,9 +131,9 @@ def _key_terms(assigned: DataFrame, n_terms: int) -> DataFrame:
     """One row per topic: the words that are frequent in it and concentrated there, strongest first."""
     concentration = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
     rated = (
-        assigned.select("topic", F.explode("terms").alias("term"))
+        assigned.select("topic", "n_posts", F.explode("terms").alias("term"))
         .groupBy("topic", "term")
-        .count()
+        .agg(F.sum("n_posts").alias("count"))
         .withColumn("strength", F.col("count") * concentration**2)
     )
     strongest = first_rows_per_group(rated, "topic", [F.col("strength").desc(), "term"], n_terms)

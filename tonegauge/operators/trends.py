@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tonegauge.functions import times
 from tonegauge.operators.summary import totals_of_posts
 
+WINDOW_TOTALS = ("n_posts", "n_negative", "sum_computed")
+
 
 def on_previous_day(value: Column | str, key: str) -> Column:
     """`value` in the row with the same `key` on the calendar day before `date`; null if there is none."""
@@ -67,14 +69,19 @@ def daily_airline_ranking(scored: DataFrame) -> DataFrame:
     )
 
 
-def sliding_sentiment(scored: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
-    """Each airline's predicted mood in overlapping windows. On a stream this is a stateful aggregation."""
+def window_totals(scored: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
+    """Each airline's `WINDOW_TOTALS` in overlapping windows. They can be added across batches."""
     return (
         scored.groupBy("airline", F.window("tweet_timestamp", length, step))
         .agg(
             F.count("*").alias("n_posts"),
             F.count_if(F.col("sentiment_computed") == -1).alias("n_negative"),
-            F.avg("sentiment_computed").alias("mean_computed"),
+            F.sum("sentiment_computed").alias("sum_computed"),
         )
-        .select("airline", F.col("window.start").alias("window_start"), "n_posts", "n_negative", "mean_computed")
+        .select("airline", F.col("window.start").alias("window_start"), *WINDOW_TOTALS)
     )
+
+
+def window_means(totals: DataFrame) -> DataFrame:
+    """The predicted mood that follows from `window_totals`."""
+    return totals.withColumn("mean_computed", F.col("sum_computed") / F.col("n_posts")).drop("sum_computed")

@@ -1,14 +1,15 @@
 """Testing models on examples that they were not fitted on.
 
-However many models an experiment compares, texts are tokenised once, counted once and scored in one pass.
+However many models an experiment compares, texts are tokenised once, counted once and scored once.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonegauge.functions import times
@@ -23,6 +24,7 @@ from tonegauge.operators.naive_bayes import (
     collect_totals,
     count_slots,
 )
+from tonegauge.operators.slot_weights import WeightCount
 from tonegauge.workspace import checkpoint, spill
 
 N_FOLDS = 5
@@ -69,7 +71,7 @@ class _GroupedExamples:
     def __init__(self, examples: DataFrame, group: Column, settings: Settings):
         slots = slots_of(F.col("tokens"), settings.n_slots)
         self._settings = settings
-        self._rows = spill(examples.select(group.alias("group"), "label", slots.alias("slots")))
+        self._rows = spill(examples.select(group.alias("group"), "label", slots.alias("slots")), partition_by="group")
         self._counts = checkpoint(count_slots(self._rows, F.col("slots"), by=["group"]))
         self.totals = collect_totals(self._counts, F.col("group"))
 
@@ -79,10 +81,10 @@ class _GroupedExamples:
         """Test each of `groups` on the model with the matching `training` totals.
 
         `training_tf` is a window expression that turns a group's own count in a slot into that of its
-        training groups. A model is thus worked out only for the slots that its test group uses.
+        training groups. A model is thus worked out only for the slots that its test group uses. If the models do
+        not fit in memory together, they take turns, and each turn reads only the rows of its own groups.
         """
         labels = sorted({label for totals in self.totals.values() for label in totals})
-        variant = (F.array_position(constant(groups, "array<int>"), F.col("group")) - 1).cast("int")
         lifts = (
             self._counts.where(F.col("slot") != EXAMPLE_SLOT)
             .withColumn("any_label", F.explode(constant(labels, "array<int>")))
@@ -92,13 +94,38 @@ class _GroupedExamples:
             .withColumnRenamed("any_label", "label")
             .withColumn("lift", F.log1p(training_tf(F.col("tf")) / self._settings.smoothing))
             .where(F.col("lift") > 0)
-            .withColumn("variant", variant)
         )
-        max_keys = sum(_max_used_slots(totals, self._settings) for totals in self.totals.values())
-        classifier = Classifier(lifts, [class_stats(totals, self._settings) for totals in training], max_keys)
-        described = [{"group": group, "n_train": _n_docs(totals)} for group, totals in zip(groups, training)]
-        tested = self._rows.withColumn("variant", variant)
-        return _accuracy_by_variant(tested, classifier, described, "group: int, n_train: bigint")
+        models = dict(zip(groups, training))
+        counts = {group: _weight_count(models[group], self.totals.get(group, {}), self._settings) for group in groups}
+        turns = _turns(lifts.sparkSession, counts)
+        if len(turns) > 1:
+            lifts = spill(lifts, partition_by="group")
+
+        def test_turn(own: list[int]) -> DataFrame:
+            variant = (F.array_position(constant(own, "array<int>"), F.col("group")) - 1).cast("int")
+            is_own = F.col("group").isin(own)
+            weights, rows = (each.where(is_own).withColumn("variant", variant) for each in (lifts, self._rows))
+            classes = [class_stats(models[group], self._settings) for group in own]
+            classifier = Classifier(weights, classes, WeightCount.total(map(counts.get, own)))
+            described = [{"group": group, "n_train": _n_docs(models[group])} for group in own]
+            results = _accuracy_by_variant(rows, classifier, described, "group: int, n_train: bigint")
+            if len(turns) > 1:
+                results = checkpoint(results)
+                classifier.release()
+            return results
+
+        return reduce(DataFrame.unionByName, map(test_turn, turns))
+
+
+def _turns(spark: SparkSession, counts: Mapping[int, WeightCount]) -> list[list[int]]:
+    """Split groups into runs whose weights fit in memory together. Those that do not fit even alone go last."""
+    turns: list[list[int]] = [[]]
+    too_large = [group for group, count in counts.items() if not count.fits_in_memory(spark)]
+    for group in (group for group in counts if group not in too_large):
+        if not WeightCount.total(map(counts.get, [*turns[-1], group])).fits_in_memory(spark):
+            turns.append([])
+        turns[-1].append(group)
+    return [turn for turn in [*turns, too_large] if turn] or [[]]
 
 
 class Variant(NamedTuple):
@@ -130,8 +157,8 @@ def fit_variants(
         .select("*", F.inline(users_of_row))
         .withColumn("lift", F.log1p(F.col("tf") / F.col("smoothing")))
     )
-    max_keys = sum(map(_max_used_slots, totals, settings))
-    return Classifier(lifts, list(map(class_stats, totals, settings)), max_keys), list(map(_n_docs, totals))
+    count = WeightCount.total(map(_weight_count, totals, totals, settings))
+    return Classifier(lifts, list(map(class_stats, totals, settings)), count), list(map(_n_docs, totals))
 
 
 def tune(
@@ -231,5 +258,7 @@ def _n_docs(totals: Mapping[int, Totals]) -> int:
     return sum(total.n_docs for total in totals.values())
 
 
-def _max_used_slots(totals: Mapping[int, Totals], settings: Settings) -> int:
-    return min(sum(total.n_used_slots for total in totals.values()), settings.n_slots)
+def _weight_count(trained: Mapping[int, Totals], tested: Mapping[int, Totals], settings: Settings) -> WeightCount:
+    """Bounds on the weights that a model of the `trained` examples has in the slots of the `tested` ones."""
+    n_keys = min(sum(total.n_used_slots for total in tested.values()), settings.n_slots)
+    return WeightCount(n_keys, sum(min(total.n_used_slots, n_keys) for total in trained.values()))

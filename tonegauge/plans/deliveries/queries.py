@@ -48,7 +48,7 @@ def append_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored posts after the delivery has been loaded and the load repeated, which adds nothing."""
     data = Dataset(spark, data_dir)
     files, posts_path = data.post_files(), data.new_path("posts")
-    loading.import_posts(spark, data.table_path("airline_posts"), posts_path)
+    loading.adopt_posts(spark, data.table_path("airline_posts"), posts_path)
     loading.append_posts(spark, files, posts_path)
     loading.append_posts(spark, files, posts_path)
     return PostStore(spark, posts_path).read().select("file_id", *POSTS.names)

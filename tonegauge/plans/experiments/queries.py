@@ -12,6 +12,7 @@ from tonegauge.operators import adaptation, linear, scoring, submissions, summar
 from tonegauge.operators.cleaning import labelled_posts
 from tonegauge.operators.naive_bayes import NoExamplesError
 from tonegauge.plans.dataset import Dataset
+from tonegauge.sources.challenger_store import save_challenger
 from tonegauge.sources.model_store import save_model
 
 
@@ -67,7 +68,7 @@ def train_linear_challenger(spark: SparkSession, data_dir: str, model_path: str
     examples = polar.select("post_id", "tokens", "label")
     challenger = linear.fit_challenger(examples.where(~validation.is_held_out()))
     if challenger is not None:
-        challenger.save(model_path or data.new_path("challenger"))
+        save_challenger(spark, challenger, data.settings, model_path or data.new_path("challenger"))
     rated = linear.with_challenger_prediction(examples.where(validation.is_held_out()), challenger)
     return rated.withColumn("tokens", F.array_join("tokens", " "))
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonegauge.jobs.loading import import_posts
+from tonegauge.jobs.loading import adopt_posts
 from tonegauge.plans.dataset import Dataset
-from tonegauge.schemas import POSTS, SCORED_POSTS
+from tonegauge.schemas import POSTS
 from tonegauge.sources.model_store import load_model
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.summary_files import read_summary
@@ -46,7 +46,7 @@ def stream_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table to which clean posts are appended with their predictions as they arrive."""
-    return spark.read.schema(SCORED_POSTS).parquet(_stream_posts(spark, data_dir, posts.stream_scores))
+    return posts.scores_table(spark, _stream_posts(spark, data_dir, posts.stream_scores)).read()
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_running_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's predicted mood in one-hour windows that start every fifteen minutes."""
-    return posts.windows_table(spark, _stream_posts(spark, data_dir, posts.stream_windows)).read()
+    return posts.read_windows(spark, _stream_posts(spark, data_dir, posts.stream_windows))
 
 
 def stream_hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +100,5 @@ def _stream_posts(spark: SparkSession, data_dir: str, job: Callable[..., Streami
 
 def _stored_posts(data: Dataset) -> str:
     posts_path = data.new_path("posts")
-    import_posts(data.spark, data.table_path("airline_posts"), posts_path)
+    adopt_posts(data.spark, data.table_path("airline_posts"), posts_path)
     return posts_path

@@ -1,11 +1,16 @@
 """Training, updating and inspecting the polarity model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonegauge.jobs import labelling, training
 from tonegauge.operators import vocabulary
 from tonegauge.operators.cleaning import with_event_time
+from tonegauge.operators.naive_bayes import NoExamplesError
 from tonegauge.plans.dataset import Dataset
+from tonegauge.sources.dense_model import describe_dense_model
 from tonegauge.sources.model_store import load_model
 
 
@@ -39,6 +44,33 @@ def rescore_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.rescore(spark, scored_path, None, model_path, data.new_path("summary"))
 
 
+def job_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two candidates tested in turn against the live model: retrained on the delivered files, and updated by them."""
+    data = Dataset(spark, data_dir)
+    files, live_path = data.training_files(), data.model_path()
+    candidates = {"retrained": data.new_path("retrained"), "updated": data.model_path()}
+    training.update_model(spark, files, candidates["updated"])
+    try:
+        training.train(spark, files, data.stop_words_path(), candidates["retrained"])
+    except NoExamplesError:
+        del candidates["retrained"]
+
+    live_name, verdicts = "initial", []
+    for name, path in candidates.items():
+        verdict = training.promote_model(spark, data.table_path("airline_posts"), live_path, path)
+        live_name = name if verdict.first().promoted else live_name
+        verdicts.append(verdict.select(F.lit(name).alias("candidate"), "*", F.lit(live_name).alias("live_after")))
+    return reduce(DataFrame.union, verdicts)
+
+
+def export_dense_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model of the training posts holds once it is written in the older dense layout."""
+    data = Dataset(spark, data_dir)
+    dense_path = data.new_path("dense")
+    training.export_model(spark, data.model_path(), dense_path)
+    return describe_dense_model(spark, dense_path)
+
+
 def top_polar_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty slots that pull hardest toward positive and toward negative, named by their commonest word."""
     return vocabulary.top_polar_terms(Dataset(spark, data_dir).examples())

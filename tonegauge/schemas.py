@@ -31,11 +31,6 @@ def text_schema(names: Iterable[str]) -> StructType:
     return schema(**dict.fromkeys(names, STRING))
 
 
-def layout(columns: str | None, default: StructType) -> StructType:
-    """The schema of CSV files whose fields are named in a comma-separated list, or else `default`."""
-    return text_schema(name.strip() for name in columns.split(",")) if columns else default
-
-
 POSTS = schema(
     tweet_id=BIGINT,
     airline_sentiment=STRING,

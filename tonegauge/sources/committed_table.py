@@ -3,24 +3,33 @@
 A write goes to a hidden folder, together with a note of the input it came from, and is then renamed to
 `commit=<number>`. A crash before the rename leaves the table as it was; after it, the note tells a repeated
 run that the input is already in. Like Spark's streaming checkpoints, this needs a file system with atomic
-renames and one writer at a time. Nothing is deleted: folders before `first_live_commit` are no longer read
-and can be left to a retention policy.
+renames and one writer at a time.
+
+Every eight small commits are copied into one folder, every eight of those into another, and so on, so a table of a
+million small commits is read from a few dozen folders. Nothing is deleted: the folders that the latest note does not
+name, other than its own, are no longer read and can be left to a retention policy.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any, NamedTuple
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from tonegauge import schemas
 from tonegauge.filesystem import Location
+from tonegauge.sources.tables import spread
 
 _NOTE_FILE = "_commit.json"
+_RECENT_COMMIT_FILE = "_recent"
+_MERGE_COUNT = 8
+_MAX_MERGED_BYTES = 256 << 20
 
 
 class Position(NamedTuple):
@@ -37,17 +46,30 @@ class Pending(NamedTuple):
     position: Position
 
 
+class Segment(NamedTuple):
+    """What the commits `first` to `last` added. Only an adopted table has a full `path`, and no size."""
+
+    first: int
+    last: int
+    path: str
+    n_bytes: int | None
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The note stored with a write. `positions` and `properties` carry over from one commit to the next."""
+    """The note stored with a write: where rows and the `ledger` of loaded files lie, and how far inputs are read."""
 
     table_id: str = field(default_factory=lambda: uuid4().hex)
     number: int = 0
-    first_live_commit: int = 1
-    files: Sequence[str] = ()
+    segments: Sequence[Segment] = ()
+    ledger: Sequence[Segment] = ()
     positions: Mapping[str, int] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def first_live_commit(self) -> int:
+        return self.segments[0].first if self.segments else 1
+
 
 class CommittedTable:
     """A table that grows by atomic appends, or is replaced atomically."""
@@ -60,15 +82,17 @@ class CommittedTable:
 
     def head(self) -> Commit:
         """The latest commit, which has number 0 if nothing was written yet."""
-        if self._last_seen == 0:
-            self._last_seen = int((self._root.last_name("commit=*") or "0").removeprefix("commit="))
-        while Location(self.spark, self._folder(self._last_seen + 1)).exists():
+        self._last_seen = self._last_seen or self._recent_commit()
+        while (self._root / _folder(self._last_seen + 1)).exists():
             self._last_seen += 1
-        return self.note(self._last_seen) if self._last_seen else Commit()
+        return self.note(self._last_seen)
 
     def note(self, number: int) -> Commit:
         """The note of one commit."""
-        return Commit(**json.loads(Location(self.spark, f"{self._folder(number)}/{_NOTE_FILE}").read_text()))
+        if number == 0:
+            return Commit()
+        noted = json.loads((self._root / f"{_folder(number)}/{_NOTE_FILE}").read_text())
+        return Commit(**noted | {name: [Segment(*each) for each in noted[name]] for name in ("segments", "ledger")})
 
     def position(self) -> Position:
         """How far this table has got, for tables that are derived from it."""
@@ -87,66 +111,117 @@ class CommittedTable:
             return None
         return Pending(upstream.read(after=taken, through=position.number), position)
 
-    def new_files(self, files: Iterable[str]) -> list[str]:
+    def loaded_files(self) -> DataFrame:
+        """Every `file` that went into the table."""
+        return self._read_ledger(self.head().ledger)
+
+    def new_files(self, files: Sequence[str]) -> list[str]:
         """Those of `files` that no commit has loaded."""
-        loaded = self._loaded_files(self.head())
-        return [file for file in files if file not in loaded]
+        if not (files and self.head().ledger):
+            return list(files)
+        offered = self.spark.createDataFrame(pa.table({"file": list(files)}))
+        return sorted(row.file for row in offered.join(self.loaded_files(), "file", "left_anti").collect())
 
     def read(self, after: int = 0, through: int | None = None, with_commit: bool = False) -> DataFrame:
         """The table's rows, or only those of a range of commits; optionally with their `commit` number."""
-        head = self.head()
-        last = head.number if through is None else through
-        folders = [self._folder(number) for number in range(max(head.first_live_commit, after + 1), last + 1)]
-        schema = schemas.schema(self.schema, commit=schemas.BIGINT)
-        if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self._root.uri).parquet(*folders)
-        else:
-            rows = _conform(self.spark.range(1).select(), schema).limit(0)
+        note = self.head() if through is None else self.note(through)
+        rows = self._read_segments([segment for segment in note.segments if segment.last > after])
+        rows = rows.where(F.col("commit") > after) if after else rows
         return rows if with_commit else rows.drop("commit")
 
     def append(
         self, rows: DataFrame, position: Position | None = None, files: Sequence[str] = (), **properties: Any
     ) -> None:
         """Add `rows`, noting the `position` or `files` they came from and setting table properties."""
-        head = self.head()
-        self._commit(rows, head, head.first_live_commit, position, files, properties)
+        self._commit(rows, self.head(), position, files, properties)
+
+    def adopt(self, path: str) -> None:
+        """Add the rows of a Parquet table where they lie, once. It must not change afterwards."""
+        table, head = Location(self.spark, path), self.head()
+        table.require("Table")
+        if all(segment.path != table.uri for segment in head.segments):
+            self._commit(table, head, None, (), {})
 
     def replace(
         self, rows: DataFrame, position: Position | None = None, files: Sequence[str] = (), **properties: Any
     ) -> None:
         """As `append`, but `rows`, which may derive from the present rows, become the whole table."""
-        head = self.head()
-        all_files = sorted(self._loaded_files(head).union(files))
-        self._commit(rows, head, head.number + 1, position, all_files, properties)
+        self._commit(rows, replace(self.head(), segments=()), position, files, properties)
 
-    def start_over(self, rows: DataFrame, position: Position | None = None, **properties: Any) -> None:
+    def start_over(
+        self, rows: DataFrame, position: Position | None = None, files: Sequence[str] = (), **properties: Any
+    ) -> None:
         """As `replace`, for rows that owe nothing to the present ones: earlier inputs count as new again."""
         head = self.head()
-        self._commit(rows, Commit(head.table_id, head.number), head.number + 1, position, (), properties)
+        self._commit(rows, Commit(head.table_id, head.number), position, files, properties)
 
     def _commit(
         self,
-        rows: DataFrame,
-        head: Commit,
-        first_live_commit: int,
+        rows: DataFrame | Location,
+        base: Commit,
         position: Position | None,
         files: Sequence[str],
         properties: Mapping[str, Any],
     ) -> None:
-        positions = {**head.positions, **dict([position] if position else [])}
-        all_properties = {**head.properties, **properties}
-        commit = Commit(head.table_id, head.number + 1, first_live_commit, files, positions, all_properties)
-        pending = self._root / f"_pending-{uuid4().hex}"
-        _conform(rows, self.schema).write.parquet(pending.uri)
-        (pending / _NOTE_FILE).create_text(json.dumps(asdict(commit)))
-        pending.rename_to(Location(self.spark, self._folder(commit.number)))
-
-    def _folder(self, number: int) -> str:
-        return f"{self._root.uri}/commit={number:010d}"
-
-    def _loaded_files(self, head: Commit) -> set[str]:
-        live = range(head.first_live_commit, head.number + 1)
-        return {file for number in live for file in self.note(number).files}
+        number, folder = base.number + 1, _folder(base.number + 1)
+        segments = self._merged(base.segments, self._read_segments, "parquet")
+        ledger = self._merged(base.ledger, self._read_ledger, "json")
+        with (self._root / folder).staged() as draft:
+            if isinstance(rows, Location):
+                segments.append(Segment(number, number, rows.uri, None))
+            else:
+                _conform(rows, self.schema).write.parquet(draft.uri)
+                segments.append(Segment(number, number, folder, draft.size()))
+            if files:
+                entries = "".join(json.dumps({"file": file}) + "\n" for file in files)
+                (draft / "_ledger/files.json").create_text(entries)
+                # The ledger numbers only the commits that load files.
+                entry = ledger[-1].last + 1 if ledger else 1
+                ledger.append(Segment(entry, entry, f"{folder}/_ledger/files.json", len(entries)))
+            positions = {**base.positions, **dict([position] if position else [])}
+            note = Commit(base.table_id, number, segments, ledger, positions, {**base.properties, **properties})
+            (draft / _NOTE_FILE).create_text(json.dumps(asdict(note)))
+        if number % _MERGE_COUNT == 0:
+            (self._root / _RECENT_COMMIT_FILE).replace_text(str(number))
+
+    def _merged(
+        self, segments: Sequence[Segment], read: Callable[[Sequence[Segment]], DataFrame], file_format: str
+    ) -> list[Segment]:
+        """Copy the last segments into one, as long as there are enough small ones of equal span."""
+        earlier, tail = segments[:-_MERGE_COUNT], segments[-_MERGE_COUNT:]
+        n_bytes = sum(_MAX_MERGED_BYTES if segment.n_bytes is None else segment.n_bytes for segment in tail)
+        spans = {segment.last - segment.first for segment in tail}
+        if len(tail) < _MERGE_COUNT or len(spans) > 1 or n_bytes >= _MAX_MERGED_BYTES:
+            return list(segments)
+        first, last = tail[0].first, tail[-1].last
+        path = f"_merged/{first}-{last}-{uuid4().hex}"
+        read(tail).coalesce(1).write.save((self._root / path).uri, file_format)
+        return self._merged([*earlier, Segment(first, last, path, (self._root / path).size())], read, file_format)
+
+    def _read_segments(self, segments: Sequence[Segment]) -> DataFrame:
+        root, schema = self._root.uri, schemas.schema(self.schema, commit=schemas.BIGINT)
+        single, merged, scans = [], [], []
+        for first, last, path, n_bytes in segments:
+            if n_bytes is None:
+                adopted = spread(self.spark.read.schema(self.schema).parquet(path), path)
+                scans.append(adopted.select(*self.schema.names, F.lit(first).cast("bigint").alias("commit")))
+            else:
+                (single if first == last else merged).append(f"{root}/{path}")
+        if single:
+            scans.append(self.spark.read.schema(schema).option("basePath", root).parquet(*single))
+        if merged:
+            scans.append(self.spark.read.schema(schema).parquet(*merged))
+        return reduce(DataFrame.union, scans) if scans else _conform(self.spark.range(1).select(), schema).limit(0)
+
+    def _read_ledger(self, segments: Sequence[Segment]) -> DataFrame:
+        return self.spark.read.json([f"{self._root.uri}/{segment.path}" for segment in segments], "file string")
+
+    def _recent_commit(self) -> int:
+        """A commit near the head, found without listing the table's folder where possible."""
+        hint = self._root / _RECENT_COMMIT_FILE
+        if hint.exists() and (self._root / _folder(number := int(hint.read_text()))).exists():
+            return number
+        return int((self._root.last_name("commit=*") or "0").removeprefix("commit="))
 
 
 class KeyedTable:
@@ -188,6 +263,10 @@ class KeyedTable:
         return latest.select(*self._keys, "latest.*")
 
 
+def _folder(number: int) -> str:
+    return f"commit={number:010d}"
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` in a given schema: other columns are dropped and missing ones are null."""
     present = set(rows.columns)

@@ -1,16 +1,25 @@
 """CSV files with a header, in which double quotes enclose fields and a backslash escapes a quote."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tonegauge import schemas
 from tonegauge.filesystem import Location
 from tonegauge.functions.numbers import WHOLE_NUMBER
-from tonegauge.sources.tables import file_stream_reader
+from tonegauge.operators.joins import fits_broadcast
+from tonegauge.sources.tables import as_reader_path, file_stream_reader
+from tonegauge.workspace import checkpoint
 
+# What Spark's reader skips as blank: lines of nothing but spaces and control characters.
+INVISIBLE_LINE = r"\A[\x00-\x20]*+\z"
+
+_MAX_FIELDS = 1 << 20
 _FIELDS = {
     "lineSep": "\n",
     "escape": "\\",
@@ -18,27 +27,48 @@ _FIELDS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     # The rest of a long text that a line break cut off has as many fields as the text has commas.
-    "maxColumns": 1 << 20,
+    "maxColumns": _MAX_FIELDS,
 }
-_FILES = {"header": True, "recursiveFileLookup": True}
+_FILES = {"recursiveFileLookup": True, "lineSep": "\n"}
 # No line holds this separator, so the reader skips headers and blank lines and passes the others on whole.
-_WHOLE_LINES = {"lineSep": "\n", "sep": "\n", "quote": ""}
+_WHOLE_LINES = {"sep": "\n", "quote": ""}
 
 _QUOTED_TEXT = r'(?:[^"\\]+|\\.)*+'
 _UP_TO_OPENING_QUOTE = rf'(?s)\A(?:(?>"{_QUOTED_TEXT}"|[^",][^,]*|),)*+"'
+_HEADER_NAME = rf'(?s)\G(?>"({_QUOTED_TEXT})"|([^,]*)),'
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How delivered files differ from the usual: the declared columns in order, with line feeds.
+
+    Attributes:
+        columns: the files' fields in order, separated by commas; with `by_header`, the fields to take.
+        by_header: find the columns by the names in each file's own header, ignoring ASCII case and other columns.
+        windows_line_ends: read a carriage return before a line feed, or at the end of a field, as nothing.
+    """
+
+    columns: str | None = None
+    by_header: bool = False
+    windows_line_ends: bool = False
+
+    def schema_or(self, usual: StructType) -> StructType:
+        """All of `columns` as text, or else the usual schema."""
+        return schemas.text_schema(name.strip() for name in self.columns.split(",")) if self.columns else usual
 
 
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
     schema: StructType,
+    layout: Layout = Layout(),
     *,
     multiline: bool = False,
     with_source: bool = False,
     skip_header: bool = True,
     max_file_bytes: int | None = None,
 ) -> DataFrame:
-    """Read records under a declared schema, binding fields by position.
+    """Read records under a declared schema. Fails if the layout or, when binding by it, a header lacks a column.
 
     Empty and absent fields are null, as are fields that do not fit their type. Extra fields are ignored,
     blank lines are skipped and nothing is trimmed.
@@ -50,26 +80,32 @@ def read_csv(
         skip_header: leave out the first record of each file.
         max_file_bytes: pass over the files larger than this, for a caller that reads those another way.
     """
-    reader = spark.read.options(**_FILES).option("header", skip_header)
-    paths = path if isinstance(path, str) else list(path)
-    if multiline:
-        reader = reader.options(**_FIELDS, multiLine=True, columnNameOfCorruptRecord="raw_record")
-        rows = reader.csv(paths, schema=schemas.text_schema([*schema.names, "raw_record"]))
-    else:
-        rows = reader.options(**_WHOLE_LINES).csv(paths, schema=_whole_line(schema))
-    if max_file_bytes is not None:
-        rows = rows.where(F.col("_metadata.file_size") <= max_file_bytes)
-    records = _without_blank_lines(rows, schema) if multiline else _split_lines(rows, schema)
-    return _typed(records, schema, with_source)
-
-
-def stream_csv(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    files = _Files(lambda: spark.read, path if isinstance(path, str) else list(path), skip_header, max_file_bytes)
+
+    def fields(names: list[str]) -> DataFrame:
+        if multiline:
+            return _without_blank_records(_without_returns(files.records(names), names, layout), names)
+        return _split_lines(*files.lines(names), names, layout)
+
+    return _typed(_bound(fields, files, schema.names, layout), schema, with_source)
+
+
+def stream_csv_lines(
+    spark: SparkSession, path: str, header: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the files that arrive below a folder, one record per line, with `file_id` and `source_file`."""
+    """The lines of the files that arrive below a folder, for `parse_csv_lines` to turn into records."""
     Location(spark, path).require("CSV input")
-    reader = file_stream_reader(spark, _whole_line(schema), files_per_batch).options(**_FILES, **_WHOLE_LINES)
-    return _typed(_split_lines(reader.csv(path), schema), schema, with_source=True)
+    files = _Files(lambda: file_stream_reader(spark, schemas.text_schema(["value"]), files_per_batch), path)
+    visible, invisible = files.lines(header)
+    return visible.union(invisible)
+
+
+def parse_csv_lines(lines: DataFrame, schema: StructType, layout: Layout = Layout()) -> DataFrame:
+    """One record per line of a batch of `stream_csv_lines`, as `read_csv` gives them with their source."""
+    uris = lines.select("source_file").distinct().collect() if layout.by_header else []
+    files = _Files(lambda: lines.sparkSession.read, [as_reader_path(uri) for (uri,) in uris])
+    fields = _bound(lambda names: _split_lines(lines, lines.limit(0), names, layout), files, schema.names, layout)
+    return _typed(fields, schema, with_source=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -95,35 +131,105 @@ def with_source_file(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), "source_file": path})
 
 
-def _whole_line(schema: StructType) -> StructType:
-    """One column, named like the expected header so that Spark warns of files that have another."""
-    return schemas.text_schema([",".join(schema.names)])
-
-
-def _without_blank_lines(records: DataFrame, schema: StructType) -> DataFrame:
+@dataclass(frozen=True)
+class _Files:
+    """The ways to scan a set of files. All rows carry the columns of `with_source_file`."""
+
+    new_reader: Callable[[], DataFrameReader | DataStreamReader]
+    paths: str | list[str]
+    skip_header: bool = True
+    max_bytes: int | None = None
+
+    def records(self, names: list[str]) -> DataFrame:
+        options = {**_FIELDS, "multiLine": True, "columnNameOfCorruptRecord": "raw_record"}
+        return self._scan("csv", [*names, "raw_record"], **options)
+
+    def lines(self, header: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The `line`s with a visible character, and the others.
+
+        Only the CSV reader can skip the headers of split files, and only the text reader sees lines of tabs. The
+        one column is named like the expected header, so that Spark warns of files that have another.
+        """
+        visible = self._scan("csv", [",".join(header)], **_WHOLE_LINES).toDF("line", "file_id", "source_file")
+        return visible, self._text().where(F.col("line").rlike(INVISIBLE_LINE))
+
+    def headers(self) -> DataFrame:
+        """Each `source_file` with the `names` in its header, in lower case."""
+        lines = self._text().where(~F.col("line").rlike(INVISIBLE_LINE) & (F.input_file_block_start() == 0))
+        numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+        terminated = F.regexp_replace(F.min_by("line", "line_no"), r"\r?\z", ",")
+        header = F.translate(terminated, ascii_uppercase, ascii_lowercase)
+        quoted, plain = (F.regexp_extract_all(header, F.lit(_HEADER_NAME), group) for group in (1, 2))
+        names = F.zip_with(quoted, plain, lambda either, other: F.concat(either, other))
+        return numbered.groupBy("source_file").agg(names.alias("names"))
+
+    def _text(self) -> DataFrame:
+        return self._scan("text", ["line"])
+
+    def _scan(self, source: str, columns: list[str], **options: object) -> DataFrame:
+        reader = self.new_reader().options(**{**_FILES, **options}, header=self.skip_header)
+        rows = reader.load(self.paths, source, schemas.text_schema(columns))
+        if self.max_bytes is not None:
+            rows = rows.where(F.col("_metadata.file_size") <= self.max_bytes)
+        return with_source_file(rows)
+
+
+def _bound(fields: Callable[[list[str]], DataFrame], files: _Files, wanted: list[str], layout: Layout) -> DataFrame:
+    """Rows with the `wanted` columns, given a function that names the fields of the files by position."""
+    if not layout.by_header:
+        names = layout.schema_or(schemas.text_schema(wanted)).names
+        if missing := [name for name in wanted if name not in names]:
+            raise ValueError(f"The columns lack {', '.join(missing)}")
+        return fields(names)
+
+    places = F.array(*(F.array_position("names", name.lower()).cast("int") for name in wanted))
+    headers = checkpoint(files.headers().select("source_file", places.alias("places")))
+    width, n_bytes, lacking = headers.agg(
+        F.coalesce(F.max(F.array_max("places")), F.lit(1)),
+        F.zeroifnull(F.sum(F.octet_length("source_file") + 64 + 4 * len(wanted))),
+        F.min(F.when(F.array_contains("places", 0), F.struct("source_file", "places"))),
+    ).first()
+    if lacking:
+        missing = [name for name, place in zip(wanted, lacking.places) if not place]
+        raise ValueError(f"The header of {lacking.source_file} lacks {', '.join(missing)}")
+    numbered = [f"_field{place}" for place in range(width)]
+    lookup = F.broadcast(headers) if fits_broadcast(headers.sparkSession, n_bytes) else headers
+    chosen = {name: F.array(*numbered)[F.col("places")[i] - 1] for i, name in enumerate(wanted)}
+    return fields(numbered).join(lookup, "source_file").withColumns(chosen)
+
+
+def _without_returns(rows: DataFrame, names: list[str], layout: Layout) -> DataFrame:
+    cleaned = {name: F.regexp_replace(name, r"\r(?=\n|\z)", "") for name in names}
+    return rows.withColumns(cleaned) if layout.windows_line_ends else rows
+
+
+def _without_blank_records(records: DataFrame, names: list[str]) -> DataFrame:
     # In multi-line mode the reader takes a line of spaces for a short record.
-    is_blank = (F.trim(F.col(schema.names[0])) == "") & F.col("raw_record").rlike(r"\A\s*\z")
-    return with_source_file(records).where(~is_blank.eqNullSafe(True))
+    is_blank = (F.trim(F.col(names[0])) == "") & F.col("raw_record").rlike(INVISIBLE_LINE)
+    return records.where(~is_blank.eqNullSafe(True))
 
 
-def _split_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def _split_lines(visible: DataFrame, invisible: DataFrame, names: list[str], layout: Layout) -> DataFrame:
+    """An invisible line is one field. Its others are null constants, so a filter on any of them spares that scan."""
+    line = F.col("line")
+    is_blank = F.trim(line) == ""
+    visible, invisible = (_without_returns(own, ["line"], layout).where(~is_blank) for own in (visible, invisible))
     # Spark's parser misreads an open field that ends in its opening quote or a lone backslash, so complete those.
-    line = lines[0]
     ending = (
         F.when(line.endswith('"') & line.rlike(rf"{_UP_TO_OPENING_QUOTE}\z"), '"')
         .when(line.endswith("\\") & line.rlike(rf"{_UP_TO_OPENING_QUOTE}{_QUOTED_TEXT}\\\z"), "\\")
         .otherwise("")
     )
-    fields = F.from_csv(F.concat(line, ending), schemas.text_schema(schema.names).toDDL(), _FIELDS)
-    return with_source_file(lines).select("file_id", "source_file", F.inline(F.array(fields)))
+    fields = F.from_csv(F.concat(line, ending), schemas.text_schema(names).toDDL(), _FIELDS)
+    split = visible.select("file_id", "source_file", F.inline(F.array(fields)))
+    return split.unionByName(invisible.withColumnRenamed("line", names[0]), allowMissingColumns=True)
 
 
 def _typed(records: DataFrame, schema: StructType, with_source: bool) -> DataFrame:
     columns: list[Column | str] = ["file_id", "source_file"] if with_source else []
     for field in schema:
         value = F.col(field.name)
-        if field.dataType in (schemas.INT, schemas.BIGINT):
-            value = F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z"), value)
-        is_text = field.dataType == schemas.STRING
-        columns.append(value if is_text else value.try_cast(field.dataType).alias(field.name))
+        is_integer = field.dataType in (schemas.INT, schemas.BIGINT)
+        value = F.when(value.rlike(rf"\A{WHOLE_NUMBER}\z") if is_integer else value != "", value)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
     return records.select(*columns)

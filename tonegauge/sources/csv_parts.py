@@ -1,17 +1,18 @@
 """Cutting long CSV files into parts between records, so that no task has to handle a whole file.
 
-Spark cannot split a file in which quoted fields span lines, since a line alone does not always tell whether
-it begins inside quotes. But most lines that hold a quote end outside quotes whichever way they began, and a
-cut after such a line is safe. Each part is a CSV file of its own, with a copy of the header.
+Spark cannot split a file in which quoted fields span lines, since a line alone does not tell whether it begins
+inside quotes. But what a line does to that state is known: it keeps it, flips it, or ends in one state however it
+began. These effects are summed up for each block of lines and then chained from the file's start, which gives every
+block its exact state. Each part is a CSV file of its own, with a copy of the header.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonegauge.sources.csv_files import ends_inside_quotes, read_csv, with_source_file
+from tonegauge.sources.csv_files import INVISIBLE_LINE, Layout, ends_inside_quotes, read_csv, with_source_file
 from tonegauge.workspace import scratch_path, spill
 
 _MIN_LINES_PER_PART = 50_000
@@ -20,23 +21,31 @@ _MAX_UNCUT_BYTES = 256 << 20
 
 
 def read_records(
-    spark: SparkSession, path: str | Sequence[str], schema: StructType, max_uncut_bytes: int = _MAX_UNCUT_BYTES
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: StructType,
+    layout: Layout = Layout(),
+    max_uncut_bytes: int = _MAX_UNCUT_BYTES,
 ) -> DataFrame:
     """Read records that may span lines, with their `file_id`. Very large files are first cut into parts."""
     paths = path if isinstance(path, str) else list(path)
-    records = read_csv(spark, paths, schema, multiline=True, with_source=True, max_file_bytes=max_uncut_bytes)
+    records = read_csv(spark, paths, schema, layout, multiline=True, with_source=True, max_file_bytes=max_uncut_bytes)
     all_lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     lines = all_lines.where(F.col("_metadata.file_size") > max_uncut_bytes)
     if not lines.isEmpty():
-        splits = with_source_file(lines).select(
-            "file_id",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("raw_line"),
+        # Stored, because another scan might split and number the lines differently.
+        splits = spill(
+            with_source_file(lines).select(
+                "file_id",
+                F.md5("source_file").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("line_no"),
+                F.col("value").alias("raw_line"),
+            )
         )
         parts_path = scratch_path(spark, "parts")
         _write_parts(_cut(splits), parts_path)
-        records = records.unionByName(read_csv(spark, parts_path, schema, multiline=True, with_source=True))
+        records = records.unionByName(read_csv(spark, parts_path, schema, layout, multiline=True, with_source=True))
     return records.drop("source_file")
 
 
@@ -45,49 +54,74 @@ def unpack_files(lines: DataFrame, path: str, lines_per_part: int | None = None)
     n_lines, longest = lines.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
     if lines_per_part is None:
         per_core = n_lines // (2 * lines.sparkSession.sparkContext.defaultParallelism)
-        # An odd length keeps records of two lines from straddling every boundary.
-        lines_per_part = min(max(per_core, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART) | 1
+        lines_per_part = min(max(per_core, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
 
     # Readers skip blank lines before they look for the header; a comma stands for a header without names.
-    is_blank_header = (F.col("line_no") == 1) & F.col("raw_line").rlike(r"\A\s*\z")
+    is_blank_header = (F.col("line_no") == 1) & F.col("raw_line").rlike(INVISIBLE_LINE)
     lines = lines.withColumn("raw_line", F.when(is_blank_header, ",").otherwise(F.col("raw_line")))
     if longest > lines_per_part:
-        _write_parts(_cut(lines.withColumn("block", F.floor((F.col("line_no") - 1) / lines_per_part))), path)
+        block = F.floor((F.col("line_no") - 1) / lines_per_part)
+        _write_parts(_cut(lines.withColumns({"file": F.col("file_id"), "block": block})), path)
     else:
         _write_parts(lines.withColumn("part", F.lit(0)), path)
 
 
-def _may_end_inside_quotes(line: Column) -> Column:
-    """Whether a quoted field is open after the line, supposing either that one was open before it or not."""
-    return ends_inside_quotes(line) | ends_inside_quotes(F.concat(F.lit('"'), line))
+def _blocks(lines: DataFrame) -> DataFrame:
+    """What each block of lines does to the state of being inside quotes.
+
+    It sets the state to `sets` unless that is null, and then flips it `n_flips` times. If it begins inside quotes,
+    the line `closes_at` ends that record.
+    """
+    line, line_no = F.col("raw_line"), F.col("line_no")
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    judged = lines.withColumns(
+        {
+            "from_outside": line.contains('"') & ends_inside_quotes(line),
+            "from_inside": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+        }
+    )
+    setting = F.when(from_outside == from_inside, line_no)
+    flips = F.collect_list(F.when(from_outside & ~from_inside, line_no))
+    blocks = judged.groupBy("file", "file_id", "block").agg(
+        F.min_by(line, F.when(~line.rlike(INVISIBLE_LINE), line_no)).alias("first_line"),
+        F.min(F.when(~from_inside, line_no)).alias("closes_at"),
+        F.max_by(from_outside.cast("int"), setting).alias("sets"),
+        F.coalesce(F.max(setting), F.lit(-1)).alias("set_at"),
+        flips.alias("flips"),
+    )
+    return blocks.withColumn("n_flips", F.size(F.filter("flips", lambda flip: flip > F.col("set_at"))))
 
 
 def _cut(lines: DataFrame) -> DataFrame:
-    """Give lines, ordered by `block` and within it by `line_no`, their `part`, and add the parts' headers.
+    """Give the lines of each `file`, ordered by `block` and then `line_no`, their `part`, and add the parts' headers.
 
-    A block starts a new part if the last line with a quote before it surely closed its record. Otherwise it
-    stays with the block before. Only one row per block is ordered, never the lines themselves.
+    A part begins with the first record that begins in a block. Only one row per block is ordered, never the lines.
     """
-    line, line_no = F.col("raw_line"), F.col("line_no")
-    blocks = lines.groupBy("file_id", "block").agg(
-        F.min_by(line, F.when(F.trim(line) != "", line_no)).alias("first_line"),
-        _may_end_inside_quotes(F.max_by(line, F.when(line.contains('"'), line_no))).alias("may_stay_open"),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("block")
+    in_file = Window.partitionBy("file").orderBy("block")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.last("may_stay_open", ignorenulls=True).over(before).eqNullSafe(True)
+    last_set = F.last(F.col("sets") - F.col("flips_before"), ignorenulls=True).over(before)
+    begins_inside = F.pmod(F.zeroifnull(last_set) + F.col("flips_before"), F.lit(2)) == 1
     parts = spill(
-        blocks.withColumn("starts_part", ~continues).select(
+        _blocks(lines)
+        .withColumn("flips_before", F.zeroifnull(F.sum("n_flips").over(before)))
+        .withColumn("cut_after", F.when(begins_inside, F.col("closes_at")).otherwise(-1))
+        .select(
+            "file",
             "file_id",
             "block",
-            (F.count_if("starts_part").over(in_file) - 1).alias("part"),
-            F.when(F.col("starts_part"), F.first("first_line").over(in_file)).alias("header"),
+            "cut_after",
+            F.count("cut_after").over(before).alias("n_before"),
+            F.first("first_line", ignorenulls=True).over(before).alias("header"),
         )
     )
-    headers = parts.where(F.col("header").isNotNull() & (F.col("part") > 0)).select(
-        "file_id", "part", "block", F.lit(-1).alias("line_no"), F.col("header").alias("raw_line")
+    header = F.col("header")
+    whole_header = F.when(ends_inside_quotes(header), F.concat(header, F.lit(' "'))).otherwise(header)
+    headers = parts.where(header.isNotNull() & F.col("cut_after").isNotNull()).withColumns(
+        {"number": F.col("n_before") + 1, "line_no": F.lit(-1), "raw_line": whole_header}
     )
-    return lines.join(parts.drop("header"), ["file_id", "block"]).unionByName(headers)
+    number = F.col("n_before") + F.when(F.col("line_no") > F.col("cut_after"), 1).otherwise(0)
+    numbered = lines.join(parts, ["file", "file_id", "block"]).withColumn("number", number).unionByName(headers)
+    return numbered.withColumn("part", F.concat_ws("_", "file", "number"))
 
 
 def _write_parts(lines: DataFrame, path: str) -> None:

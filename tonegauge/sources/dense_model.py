@@ -5,13 +5,13 @@ slot under every label. That row's size is set by the model's shape, never by th
 """
 
 import json
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonegauge.filesystem import Location
 from tonegauge.functions.arrays import bind, constant
-from tonegauge.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
 from tonegauge.operators.naive_bayes import ClassStats, Model, Settings
 from tonegauge.workspace import checkpoint
 
@@ -20,6 +20,8 @@ _VERSION = "2.0"
 _MODEL_TYPE = "multinomial"
 _METADATA = "class string, version string, numFeatures int, numClasses int"
 _DATA = "labels array<double>, pi array<double>, theta array<array<double>>, modelType string"
+# Spark cannot hold a row of 2 GiB.
+_MAX_ENTRIES = 255 << 20
 
 
 def read_dense_model(spark: SparkSession, path: str, stop_words: list[str]) -> Model:
@@ -27,6 +29,40 @@ def read_dense_model(spark: SparkSession, path: str, stop_words: list[str]) -> M
 
     The layout records neither counts nor stop words; pass the words that the model was trained with.
     """
+    metadata, classes, weights = _read_folder(spark, path)
+    by_label = tuple(sorted(classes, key=lambda stats: stats.label))
+    return Model(weights, weights.count(), by_label, Settings(tuple(stop_words), metadata.numFeatures))
+
+
+def describe_dense_model(spark: SparkSession, path: str) -> DataFrame:
+    """What a dense folder holds: a row per entry above its label's smallest, and one without a slot for the rest."""
+    metadata, classes, weights = _read_folder(spark, path)
+    n_listed = Counter(dict(weights.groupBy("label").count().collect()))
+    floors = [
+        {"label": stats.label, "theta": stats.log_unseen, "n_slots": metadata.numFeatures - n_listed[stats.label]}
+        for stats in classes
+    ]
+    listed = weights.select("label", "slot", F.col("log_prob").alias("theta"), F.lit(1).alias("n_slots"))
+    floor_type = "struct<label: int, theta: double, n_slots: bigint>"
+    rest = spark.range(1, numPartitions=1).select(F.inline(constant(floors, f"array<{floor_type}>")))
+    position = F.array_position(constant([stats.label for stats in classes], "array<int>"), F.col("label")) - 1
+    return listed.unionByName(rest, allowMissingColumns=True).select(
+        F.col("label").cast("double"),
+        "slot",
+        position.cast("int").alias("position"),
+        constant([stats.log_prior for stats in classes], "array<double>")[position].alias("pi"),
+        "theta",
+        "n_slots",
+        F.lit(metadata["class"]).alias("model_class"),
+        F.lit(metadata.version).alias("version"),
+        F.lit(metadata.numFeatures).alias("num_features"),
+        F.lit(metadata.numClasses).alias("num_classes"),
+        F.lit(_MODEL_TYPE).alias("model_type"),
+    )
+
+
+def _read_folder(spark: SparkSession, path: str) -> tuple[Row, list[ClassStats], DataFrame]:
+    """The checked metadata, the classes in stored order, and the entries above each label's smallest."""
     Location(spark, path).require("Dense model")
     metadata = spark.read.schema(_METADATA).json(f"{path}/metadata").first()
     if metadata is None or metadata.version != _VERSION or not (metadata.numFeatures and metadata.numClasses):
@@ -46,8 +82,7 @@ def read_dense_model(spark: SparkSession, path: str, stop_words: list[str]) -> M
             "log_prob",
         )
     )
-    by_label = tuple(sorted(classes, key=lambda stats: stats.label))
-    return Model(weights, weights.count(), by_label, Settings(tuple(stop_words), metadata.numFeatures))
+    return metadata, classes, weights
 
 
 def _read_classes(data: DataFrame, n_classes: int, n_slots: int) -> list[ClassStats]:
@@ -78,8 +113,8 @@ def write_dense_model(model: Model, path: str) -> None:
     folder = Location(spark, path)
     folder.require_absent("Dense model folder")
     n_slots, n_classes = model.settings.n_slots, len(model.classes)
-    if not fits_broadcast(spark, 8 * n_slots * n_classes):
-        raise ValueError(f"As one dense row the model would exceed {BROADCAST_LIMIT_SETTING}")
+    if n_slots * n_classes > _MAX_ENTRIES:
+        raise ValueError(f"One row cannot hold {n_classes} classes of {n_slots} slots")
 
     seen = F.sort_array(F.collect_list(F.struct("slot", "log_prob")))
     rows = model.weights.groupBy("label").agg(seen.alias("seen"))
@@ -88,14 +123,16 @@ def write_dense_model(model: Model, path: str) -> None:
         _fill_gaps(F.try_element_at("by_label", F.lit(stats.label)), stats.log_unseen, n_slots)
         for stats in model.classes
     ]
-    rows.agg(by_label.alias("by_label")).select(
+    data = rows.agg(by_label.alias("by_label")).select(
         F.lit([float(stats.label) for stats in model.classes]).alias("labels"),
         F.lit([stats.log_prior for stats in model.classes]).alias("pi"),
         F.array(*theta).alias("theta"),
         F.lit(_MODEL_TYPE).alias("modelType"),
-    ).write.parquet((folder / "data").uri)
+    )
     metadata = {"class": _MODEL_CLASS, "version": _VERSION, "numFeatures": n_slots, "numClasses": n_classes}
-    (folder / "metadata/part-00000").create_text(json.dumps(metadata) + "\n")
+    with folder.staged() as draft:
+        data.write.parquet((draft / "data").uri)
+        (draft / "metadata/part-00000").create_text(json.dumps(metadata) + "\n")
 
 
 def _fill_gaps(seen: Column, log_unseen: float, n_slots: int) -> Column:

@@ -1,7 +1,8 @@
 """Saved models: the weights in Parquet, beside a note of the classes and settings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -22,15 +23,13 @@ class ModelStore(CommittedTable):
 
     def save(self, model: Model, position: Position | None = None, files: Sequence[str] = ()) -> None:
         """Make `model` the current version, noting the input that was added to it."""
-        self.replace(
-            model.weights,
-            position,
-            files,
-            n_weights=model.n_weights,
-            n_classes=len(model.classes),
-            classes=[asdict(stats) for stats in model.classes],
-            settings=asdict(model.settings),
-        )
+        self.replace(model.weights, position, files, **_description(model))
+
+    def take_over(self, other: "ModelStore") -> None:
+        """Make another folder's model the current version, together with its record of the files it has seen."""
+        model = other.load()
+        files = [row.file for row in other.loaded_files().collect()]
+        self.start_over(model.weights, None, files, **_description(model))
 
     def load(self) -> Model:
         """The current version. Fails if there is none."""
@@ -39,7 +38,17 @@ class ModelStore(CommittedTable):
             raise FileNotFoundError(f"Model not found: {self._root.uri}")
         saved = head.properties
         classes = tuple(ClassStats(**stats) for stats in saved["classes"])
-        return Model(self.read(through=head.number), saved["n_weights"], classes, Settings(**saved["settings"]))
+        weights = self.read(through=head.number)
+        return Model(weights, saved["n_weights"], classes, Settings(**saved["settings"]), head.number)
+
+
+def _description(model: Model) -> dict[str, Any]:
+    return {
+        "n_weights": model.n_weights,
+        "n_classes": len(model.classes),
+        "classes": [asdict(stats) for stats in model.classes],
+        "settings": asdict(model.settings),
+    }
 
 
 def save_model(model: Model, path: str, files: Sequence[str] = ()) -> None:
@@ -53,3 +62,17 @@ def load_model(spark: SparkSession, path: str, stop_words_path: str | None = Non
     """Load a saved model, to score with the given stop-word file or else the words it was trained with."""
     model = ModelStore(spark, path).load()
     return model.with_stop_words(read_stop_words(spark, stop_words_path)) if stop_words_path else model
+
+
+def model_source(spark: SparkSession, path: str, stop_words_path: str | None, follow: bool) -> Callable[[], Model]:
+    """Load a model, and return a function that gives it or, with `follow`, whichever version is then current."""
+    store, model = ModelStore(spark, path), load_model(spark, path, stop_words_path)
+
+    def current() -> Model:
+        nonlocal model
+        if follow and store.head().number != model.version:
+            model.classifier.release()
+            model = load_model(spark, path, stop_words_path)
+        return model
+
+    return current

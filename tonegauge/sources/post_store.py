@@ -9,10 +9,10 @@ from tonegauge.sources.committed_table import CommittedTable, Position
 
 
 class PostStore(CommittedTable):
-    """Raw posts, each with the `file_id` or submission `seq` that it came from, if any."""
+    """Raw posts with their `file_id`, or with their submission's `seq` and the `model_version` that labelled it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema(POSTS, file_id=BIGINT, seq=BIGINT))
+        super().__init__(spark, path, schema(POSTS, file_id=BIGINT, seq=BIGINT, model_version=BIGINT))
 
     def latest_time(self) -> int | None:
         """The latest readable post time, in seconds since 1970.

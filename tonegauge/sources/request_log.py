@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonegauge.operators.joins import fits_broadcast
 from tonegauge.operators.naive_bayes import Model
 from tonegauge.operators.submissions import answer, requests_of
-from tonegauge.schemas import INT, SUBMISSIONS, schema
+from tonegauge.schemas import BIGINT, INT, SUBMISSIONS, schema
 from tonegauge.sources.committed_table import CommittedTable, Position
 from tonegauge.workspace import checkpoint
 
@@ -16,13 +16,13 @@ _BYTES_PER_SEQ = 32
 
 
 class RequestLog(CommittedTable):
-    """Requests with their `polarity`, which is null for those rejected for having no text.
+    """Requests with their `polarity` by `model_version`; it is null for those rejected for having no text.
 
     The log is also what recognises a repeated delivery, however late, so streams need no ever-growing state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schema(SUBMISSIONS, polarity=INT))
+        super().__init__(spark, path, schema(SUBMISSIONS, polarity=INT, model_version=BIGINT))
 
     def record(self, deliveries: DataFrame, model: Model, position: Position) -> None:
         """Answer and log the requests of a batch that were not delivered before."""
@@ -36,7 +36,8 @@ class RequestLog(CommittedTable):
         if highest_before is not None and highest_before >= lowest:
             requests = self._not_logged(requests, lowest, n_requests)
             highest = max(highest, highest_before)
-        self.append(answer(requests, model), position, highest_seq=highest)
+        answered = answer(requests, model).withColumn("model_version", F.lit(model.version))
+        self.append(answered, position, highest_seq=highest)
 
     def _not_logged(self, requests: DataFrame, lowest: int, n_requests: int) -> DataFrame:
         """Drop repeats, searching the log only from the commit in which it first reached `lowest`."""

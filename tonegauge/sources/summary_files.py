@@ -5,7 +5,6 @@ the old version in place, and no folder is ever emptied.
 """
 
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,13 @@ from pyspark.sql import functions as F
 from tonegauge import schemas
 from tonegauge.filesystem import Location
 
+_SUMMARY_HEADERS = tuple(",".join(schemas.HOURLY_SUMMARY.names).encode() + end for end in (b"\n", b"\r\n"))
+
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """Make the folder hold `summary.csv`, with a header and ascending by date and hour, nulls first."""
+    """Make the folder hold one CSV file, with a header and ascending by date and hour, nulls first."""
     in_order = summary.select(*schemas.HOURLY_SUMMARY.names).repartition(1).sortWithinPartitions("date", "hour")
-    _publish(in_order.write.option("header", True).csv, Location(summary.sparkSession, path), "summary.csv")
+    _publish(in_order.write.option("header", True).csv, summary_file(summary.sparkSession, path))
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -30,18 +31,38 @@ def write_json_array(objects: DataFrame, path: str) -> None:
     """Make the folder hold `summary.json`: the `json` objects as one array, in order of `position`."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     array = objects.agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"))
-    _publish(array.write.text, Location(objects.sparkSession, path), "summary.json")
+    _publish(array.write.text, json_file(objects.sparkSession, path))
+
+
+def summary_file(spark: SparkSession, path: str) -> Location:
+    """The file that `write_summary` writes: an earlier summary of any name, or else `summary.csv`.
+
+    Fails if the folder holds other data, or several files, which could not be replaced in one step.
+    """
+    folder = Location(spark, path)
+    match _data_files(folder):
+        case []:
+            return folder / "summary.csv"
+        case [name] if (folder / name).is_file() and (folder / name).starts_with(_SUMMARY_HEADERS):
+            return folder / name
+    raise FileExistsError(f"{folder.uri} holds something other than one earlier summary file")
+
+
+def json_file(spark: SparkSession, path: str) -> Location:
+    """The file that `write_json_array` writes. Fails if the folder holds other data."""
+    folder = Location(spark, path)
+    if set(_data_files(folder)) - {"summary.json"}:
+        raise FileExistsError(f"{folder.uri} holds other files than an earlier summary.json")
+    return folder / "summary.json"
 
 
-def _publish(write: Callable[[str], None], folder: Location, name: str) -> None:
-    if folder.exists() and set(_data_files(folder)) - {name}:
-        raise FileExistsError(f"{folder.uri} holds other files than an earlier {name}")
-    with (folder / f"_pending-{uuid4().hex}").temporary_folder() as pending:
+def _publish(write: Callable[[str], None], target: Location) -> None:
+    with target.workplace() as pending:
         written = pending / "output"
         write(written.uri)
         [part] = _data_files(written)
-        (written / part).rename_over(folder / name)
+        (written / part).rename_over(target)
 
 
 def _data_files(folder: Location) -> list[str]:
-    return [name for name in folder.names() if not name.startswith(("_", "."))]
+    return [name for name in folder.names() if not name.startswith(("_", "."))] if folder.exists() else []

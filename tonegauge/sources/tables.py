@@ -36,7 +36,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at or below a path, escaped for use as a reader's paths. Fails if the path is missing."""
     Location(spark, path).require("Input")
     uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    return sorted(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri)) for uri in uris)
+    return sorted(map(as_reader_path, uris))
+
+
+def as_reader_path(uri: str) -> str:
+    """The pattern that matches only the file whose address Spark reports as `uri`."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
@@ -53,7 +58,7 @@ def stream_parquet(
     source.require("Stream input")
     # The file source accepts a single file only when its path is a pattern.
     pattern = re.sub(r"([^/]+)$", r"{\1}", path) if source.is_file() else path
-    return file_stream_reader(spark, schema, files_per_batch).parquet(pattern)
+    return file_stream_reader(spark, schema, files_per_batch).parquet(pattern).select(*schema.names)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tonegauge.operators.cleaning import clean_posts, dropped_posts
 from tonegauge.operators.scoring import score_posts
 from tonegauge.schemas import BIGINT, POSTS, SCORED_POSTS, STRING, schema
 from tonegauge.sources.committed_table import CommittedTable, Position
-from tonegauge.sources.csv_files import stream_csv
+from tonegauge.sources.csv_files import Layout, parse_csv_lines, stream_csv_lines
 from tonegauge.sources.model_store import load_model
 from tonegauge.streaming.runner import StreamRun
 
@@ -31,18 +31,24 @@ def watch_folder(
     model_path: str,
     output_path: str,
     run: StreamRun,
+    layout: Layout = Layout(),
 ) -> StreamingQuery:
     """Store the scored posts of CSV files as they arrive, and set aside the lines that cannot be used."""
     model = load_model(spark, model_path, stop_words_path)
     scored, rejected = scored_table(spark, output_path), rejected_table(spark, output_path)
 
-    def store(records: DataFrame, position: Position) -> None:
-        if not scored.contains(position):
-            scored.append(score_posts(clean_posts(records), model), position)
-        if not rejected.contains(position):
-            rejected.append(dropped_posts(records), position)
+    def store(lines: DataFrame, position: Position) -> None:
+        records = parse_csv_lines(lines, POSTS, layout).persist()
+        try:
+            if not scored.contains(position):
+                scored.append(score_posts(clean_posts(records), model), position)
+            if not rejected.contains(position):
+                rejected.append(dropped_posts(records), position)
+        finally:
+            records.unpersist()
 
-    return run.for_each_batch(stream_csv(spark, input_path, POSTS, run.files_per_batch), store)
+    header = layout.schema_or(POSTS).names
+    return run.for_each_batch(stream_csv_lines(spark, input_path, header, run.files_per_batch), store)
 
 
 def counts_by_file(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """Streams of labelled posts.
 
-No post is too late to count, so there are no watermarks. State is kept only for aggregates, which grow with
-the calendar and not with the number of posts.
+Each batch is scored like a table, which works for a model of any size, and its totals are added to stored ones.
+No post is too late to count, so there are no watermarks; totals grow with the calendar, not with the posts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonegauge.operators import evaluation, summary, trends
-from tonegauge.operators.cleaning import clean_posts, timed_posts, with_event_time
+from tonegauge.operators.cleaning import clean_posts, timed_posts
 from tonegauge.operators.scoring import score_posts
-from tonegauge.schemas import BIGINT, DOUBLE, POSTS, STRING, TIMESTAMP, schema
+from tonegauge.schemas import BIGINT, DOUBLE, POSTS, SCORED_POSTS, STRING, TIMESTAMP, schema
 from tonegauge.sources.committed_table import CommittedTable, KeyedTable, Position
 from tonegauge.sources.model_store import load_model
-from tonegauge.sources.summary_files import write_summary
-from tonegauge.streaming.runner import StreamRun
+from tonegauge.sources.summary_files import summary_file, write_summary
+from tonegauge.sources.summary_store import SummaryStore
+from tonegauge.streaming.runner import BatchHandler, StreamRun
+from tonegauge.workspace import checkpoint
 
+_WINDOW_KEYS = ["airline", "window_start"]
 
-def _scored_posts(
-    spark: SparkSession, input_path: str, stop_words_path: str | None, model_path: str, run: StreamRun
-) -> DataFrame:
-    model = load_model(spark, model_path, stop_words_path)
-    return score_posts(clean_posts(run.read_parquet(spark, input_path, POSTS)), model)
+
+def scores_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The table that `stream_scores` appends to. Its folder also reads as plain Parquet, with a column `commit`."""
+    return CommittedTable(spark, path, SCORED_POSTS)
 
 
 def stream_scores(
@@ -34,8 +38,13 @@ def stream_scores(
     run: StreamRun,
 ) -> StreamingQuery:
     """Clean and score posts as they arrive, and append them to a Parquet table exactly once."""
-    scored = _scored_posts(spark, input_path, stop_words_path, model_path, run)
-    return run.start(scored.writeStream.format("parquet").option("path", output_path))
+    table = scores_table(spark, output_path)
+
+    def append(scored: DataFrame, position: Position) -> None:
+        if not table.contains(position):
+            table.append(scored, position)
+
+    return _for_scored_batches(spark, input_path, stop_words_path, model_path, run, append)
 
 
 def stream_summary(
@@ -47,12 +56,9 @@ def stream_summary(
     run: StreamRun,
 ) -> StreamingQuery:
     """Keep the hourly summary's CSV file current as posts arrive."""
-
-    def publish(totals: DataFrame, _: Position) -> None:
-        write_summary(summary.summary_of_totals(totals), output_path)
-
-    scored = _scored_posts(spark, input_path, stop_words_path, model_path, run)
-    return run.for_each_update(summary.hourly_totals(scored), publish, output_mode="complete")
+    summary_file(spark, output_path)
+    add = _keeping_totals(spark, run, lambda totals: write_summary(summary.summary_of_totals(totals), output_path))
+    return _for_scored_batches(spark, input_path, stop_words_path, model_path, run, add)
 
 
 def accuracy_table(spark: SparkSession, path: str) -> CommittedTable:
@@ -72,20 +78,17 @@ def stream_accuracy(
     """Keep a table of the model's daily and cumulative accuracy current as posts arrive."""
     table = accuracy_table(spark, output_path)
 
-    def publish(daily: DataFrame, position: Position) -> None:
-        table.replace(evaluation.running_accuracy(daily), position)
+    def publish(totals: DataFrame) -> None:
+        daily = totals.groupBy("date").agg(F.sum("count").alias("n_posts"), F.sum("n_correct").alias("n_correct"))
+        table.replace(evaluation.running_accuracy(daily))
 
-    scored = with_event_time(_scored_posts(spark, input_path, stop_words_path, model_path, run))
-    counts = scored.groupBy("date").agg(F.count("*").alias("n_posts"), F.sum("is_equal").alias("n_correct"))
-    return run.for_each_update(counts, publish, output_mode="complete")
+    add = _keeping_totals(spark, run, publish)
+    return _for_scored_batches(spark, input_path, stop_words_path, model_path, run, add)
 
 
-def windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `stream_windows` keeps."""
-    columns = schema(
-        airline=STRING, window_start=TIMESTAMP, n_posts=BIGINT, n_negative=BIGINT, mean_computed=DOUBLE
-    )
-    return KeyedTable(spark, path, columns, keys=["airline", "window_start"])
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    """The windows that `stream_windows` keeps."""
+    return trends.window_means(_windows_table(spark, path).read())
 
 
 def stream_windows(
@@ -97,6 +100,46 @@ def stream_windows(
     run: StreamRun,
 ) -> StreamingQuery:
     """Track each airline's mood over the last hour, every quarter of an hour; only changed windows are written."""
-    scored = timed_posts(_scored_posts(spark, input_path, stop_words_path, model_path, run))
-    table = windows_table(spark, output_path)
-    return run.for_each_update(trends.sliding_sentiment(scored), table.upsert, output_mode="update")
+    table = _windows_table(spark, output_path)
+
+    def add(scored: DataFrame, position: Position) -> None:
+        if table.changes.contains(position):
+            return
+        totals = trends.window_totals(timed_posts(scored))
+        if table.changes.head().number > 0:
+            arrived = checkpoint(totals)
+            both = table.read().join(arrived, _WINDOW_KEYS, "left_semi").unionByName(arrived)
+            totals = both.groupBy(*_WINDOW_KEYS).agg(*summary.sums(trends.WINDOW_TOTALS))
+        table.upsert(totals, position)
+
+    return _for_scored_batches(spark, input_path, stop_words_path, model_path, run, add)
+
+
+def _windows_table(spark: SparkSession, path: str) -> KeyedTable:
+    columns = schema(airline=STRING, window_start=TIMESTAMP, **dict.fromkeys(trends.WINDOW_TOTALS, BIGINT))
+    return KeyedTable(spark, path, columns, _WINDOW_KEYS)
+
+
+def _keeping_totals(spark: SparkSession, run: StreamRun, publish: Callable[[DataFrame], None]) -> BatchHandler:
+    """A handler that adds scored posts to hourly totals, kept with the checkpoint, and publishes all totals."""
+    store = SummaryStore(spark, run.checkpoint_path)
+
+    def add(scored: DataFrame, position: Position) -> None:
+        if not store.contains(position):
+            store.merge(scored, position)
+        publish(store.read())
+
+    return add
+
+
+def _for_scored_batches(
+    spark: SparkSession,
+    input_path: str,
+    stop_words_path: str | None,
+    model_path: str,
+    run: StreamRun,
+    handle: BatchHandler,
+) -> StreamingQuery:
+    model = load_model(spark, model_path, stop_words_path)
+    posts = clean_posts(run.read_parquet(spark, input_path, POSTS))
+    return run.for_each_batch(posts, lambda batch, position: handle(score_posts(batch, model), position))

@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tonegauge.sources.committed_table import Position
 from tonegauge.sources.tables import spread, stream_parquet
+from tonegauge.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Set by Spark while a batch runs. The id is kept in the checkpoint, so it is the same after a restart.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BatchHandler = Callable[[DataFrame, Position], None]
 
@@ -27,52 +27,34 @@ class StreamRun:
 
     Attributes:
         checkpoint_path: where the job keeps its progress; starting it again with this path resumes it.
-        interval: how often to look for input, like `10 seconds`. If None, the job works off the input that
-            is there and stops.
-        files_per_batch: the most input files in one batch. If None, a batch takes all that have arrived.
-        state_partitions: the number of state stores of an aggregation, fixed when it first starts. State is
-            small and each store writes files in every batch, so this is far below a cluster's shuffle width.
+        interval: how often to look for input, like `10 seconds`; without it, the job catches up and stops.
+        files_per_batch: the most input files in one batch; without it, a batch takes all that have arrived.
     """
 
     checkpoint_path: str
     interval: str | None = None
     files_per_batch: int | None = None
-    state_partitions: int = 8
 
     def read_parquet(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The rows of the Parquet files that arrive at `path`."""
         rows = stream_parquet(spark, path, schema, self.files_per_batch)
         return rows if self.interval else spread(rows, path)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start or resume a query that writes to one of Spark's own sinks."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
-
     def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Call `handle` with the rows of one batch at a time.
+        """Start or resume calling `handle` with one batch at a time. Its intermediate results last for that batch.
 
         A failure is logged and stops the query. After a restart the same batch comes again with the same
         position, so `handle` must be safe to repeat.
         """
-        return self.start(rows.writeStream.foreachBatch(partial(self._handle_batch, handle)))
-
-    def for_each_update(self, aggregate: DataFrame, handle: BatchHandler, output_mode: str) -> StreamingQuery:
-        """As `for_each_batch`, for a stateful aggregation. `handle` must read its rows, also on a repeat."""
-        writer = aggregate.writeStream.outputMode(output_mode).foreachBatch(partial(self._handle_batch, handle))
-        # A query copies the session's settings as it starts, and has no option of its own for this one.
-        settings = aggregate.sparkSession.conf
-        shuffle_partitions = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return self.start(writer)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, shuffle_partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(partial(self._handle_batch, handle))
+        return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def _handle_batch(self, handle: BatchHandler, batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         try:
-            handle(batch, Position(query_id or self.checkpoint_path, number))
+            with scratch_scope(batch.sparkSession):
+                handle(batch, Position(query_id or self.checkpoint_path, number))
         except Exception:
             log.exception("Batch %d failed and will be repeated when the job is started again", number)
             raise

@@ -2,6 +2,9 @@
 
 Requests, posts and summary are a chain of tables. Each notes how far it has read the one before, so a run that
 stops between two links is completed by the next run, and no request is lost or counted twice.
+
+With `follow_model`, each batch is answered by the model version that is saved at that moment, and not by the one
+that was when the job started. Answers and labels already given stay as they are.
 """
 
 import logging
@@ -16,12 +19,13 @@ from tonegauge.operators import submissions
 from tonegauge.operators.cleaning import clean_posts
 from tonegauge.operators.naive_bayes import Model
 from tonegauge.operators.scoring import score_posts
-from tonegauge.operators.summary import sums
+from tonegauge.operators.summary import HOUR_KEYS, sums
 from tonegauge.schemas import BIGINT, SUBMISSIONS, TIMESTAMP, schema
 from tonegauge.sources.committed_table import CommittedTable, Position
-from tonegauge.sources.model_store import load_model
+from tonegauge.sources.model_store import load_model, model_source
 from tonegauge.sources.post_store import PostStore
 from tonegauge.sources.request_log import RequestLog
+from tonegauge.sources.summary_files import read_summary
 from tonegauge.sources.summary_store import SummaryStore
 from tonegauge.streaming.runner import StreamRun
 
@@ -38,15 +42,16 @@ def ingest(
     requests_path: str,
     posts_path: str,
     run: StreamRun,
+    follow_model: bool = False,
 ) -> StreamingQuery:
     """Score texts as they arrive and append each to the stored posts, labelled with its prediction.
 
     Every request's answer can be looked up by `seq` in the request log. Requests without text are logged as
-    rejected and become no post.
+    rejected and become no post. With `follow_model`, a newly saved model answers from the next batch on.
     """
-    model = load_model(spark, model_path, stop_words_path)
+    current_model = model_source(spark, model_path, stop_words_path, follow_model)
     requests, posts = RequestLog(spark, requests_path), PostStore(spark, posts_path)
-    return _answer_requests(input_path, model, requests, run, lambda: _append_posts(requests, posts))
+    return _answer_requests(input_path, current_model, requests, run, lambda: _append_posts(requests, posts))
 
 
 def live_summary(
@@ -58,22 +63,35 @@ def live_summary(
     posts_path: str,
     summary_path: str,
     run: StreamRun,
+    follow_model: bool = False,
 ) -> StreamingQuery:
     """Ingest texts as they arrive and, after each batch, bring the summary of the stored posts up to date.
 
     Refreshes never overlap: one runs before the stream starts, the others within its batches. Each scores only
     the posts stored since the last, unless the model has changed, and reports post count and accuracy.
+    With `follow_model`, a newly saved model answers from the next batch on, and the whole summary follows it.
     """
-    model = load_model(spark, model_path, stop_words_path)
+    current_model = model_source(spark, model_path, stop_words_path, follow_model)
     requests, posts = RequestLog(spark, requests_path), PostStore(spark, posts_path)
     summary = SummaryStore(spark, summary_path)
 
     def append_and_refresh() -> None:
         _append_posts(requests, posts)
-        refresh_summary(posts, model, summary)
+        refresh_summary(posts, current_model(), summary)
+
+    refresh_summary(posts, current_model(), summary)
+    return _answer_requests(input_path, current_model, requests, run, append_and_refresh)
+
 
-    refresh_summary(posts, model, summary)
-    return _answer_requests(input_path, model, requests, run, append_and_refresh)
+def summary_with_label_ages(
+    spark: SparkSession, posts_path: str, stop_words_path: str | None, model_path: str, summary_path: str
+) -> DataFrame:
+    """The live loop's summary, with each hour's ingested posts by whether the current model labelled them."""
+    summary = read_summary(spark, SummaryStore(spark, summary_path).csv_path)
+    ages = submissions.label_ages(PostStore(spark, posts_path).read(), load_model(spark, model_path, stop_words_path))
+    counts = (F.zeroifnull(name).alias(name) for name in ages.columns if name not in HOUR_KEYS)
+    same_hour = [summary[key].eqNullSafe(ages[key]) for key in HOUR_KEYS]
+    return summary.join(ages, same_hour, "left").select(summary["*"], *counts)
 
 
 def counts_table(spark: SparkSession, path: str) -> CommittedTable:
@@ -89,9 +107,10 @@ def count_requests(
     requests_path: str,
     output_path: str,
     run: StreamRun,
+    follow_model: bool = False,
 ) -> StreamingQuery:
     """Count requests by the hour they were received and the answer they got, ignoring repeated deliveries."""
-    model = load_model(spark, model_path, stop_words_path)
+    current_model = model_source(spark, model_path, stop_words_path, follow_model)
     requests, counts = RequestLog(spark, requests_path), counts_table(spark, output_path)
 
     def add_counts() -> None:
@@ -99,7 +118,7 @@ def count_requests(
             both = counts.read().unionByName(submissions.hourly_answer_counts(pending.rows))
             counts.replace(both.groupBy("hour_start").agg(*sums(_ANSWER_COUNTS)), pending.position)
 
-    return _answer_requests(input_path, model, requests, run, add_counts)
+    return _answer_requests(input_path, current_model, requests, run, add_counts)
 
 
 def refresh_summary(posts: PostStore, model: Model, summary: SummaryStore) -> None:
@@ -115,10 +134,14 @@ def refresh_summary(posts: PostStore, model: Model, summary: SummaryStore) -> No
 
 
 def _answer_requests(
-    input_path: str, model: Model, requests: RequestLog, run: StreamRun, follow_up: Callable[[], None]
+    input_path: str,
+    current_model: Callable[[], Model],
+    requests: RequestLog,
+    run: StreamRun,
+    follow_up: Callable[[], None],
 ) -> StreamingQuery:
     def handle(deliveries: DataFrame, position: Position) -> None:
-        requests.record(deliveries, model, position)
+        requests.record(deliveries, current_model(), position)
         follow_up()
 
     return run.for_each_batch(run.read_parquet(requests.spark, input_path, SUBMISSIONS), handle)

@@ -72,9 +72,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table. Suits row-level data: later scans prune and filter it."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
