@@ -28,15 +28,20 @@ def test_targets_are_capped_and_reshared_and_then_met(spark, either_plan):
     assert all(math.floor(row.rate) <= row.n_copies <= math.ceil(row.rate) <= 3 for row in rows)
     taken = dict(emit_copies(planned).groupBy("source").sum("size").collect())
     for source, n in N_DOCUMENTS.items():
-        largest_deviation = math.sqrt(n) * 19 / 2
-        assert abs(taken[source] - targets[source]) <= 2 * largest_deviation
+        assert abs(taken[source] - targets[source]) <= 4 * math.sqrt(n)
+
+
+def test_the_extra_copy_has_the_probability_of_the_fraction(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    planned = plan_mix(docs, named_weights({"a": 1}), size=F.lit(1), budget_share=2.3, seeds=[0])
+    assert dict(planned.groupBy("n_copies").count().collect()) == pytest.approx({2: 28_000, 3: 12_000}, abs=300)
 
 
 def test_draws_follow_the_seed_and_not_the_partitioning(spark):
     docs, weights = frame(spark, ROWS, COLUMNS), named_weights({}, default=1)
     first = by_id(plan_mix(docs, weights), "n_copies")
     assert by_id(plan_mix(docs.repartition(7), weights), "n_copies") == first
-    assert by_id(plan_mix(docs, weights, seed=1), "n_copies") != first
+    assert by_id(plan_mix(docs, weights, seeds=[99]), "n_copies") != first
 
 
 def test_a_budget_beyond_all_ceilings_takes_what_it_may(spark):

@@ -28,6 +28,11 @@ def row_key(*more_columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
 
 
+def as_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a number that is uniform from 0 to just below 1."""
+    return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+
+
 def unused_name() -> str:
     """A name for a working column that no column of the caller's has."""
     return f"_{uuid4().hex}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegauge.functions.arrays import evaluated_once
-from tonegauge.llm.documents import unused_name
+from tonegauge.llm.documents import as_fraction, unused_name
 from tonegauge.llm.subword_model import SubwordModel, Training, fit_subword_model
 from tonegauge.llm.tasks import chunks_of, ship_package
 from tonegauge.workspace import spill
@@ -14,7 +14,6 @@ from tonegauge.workspace import spill
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_DRAW_BITS = 53
 
 
 def train_language_model(docs: DataFrame, label: str = "lang", training: Training = Training()) -> SubwordModel:
@@ -32,11 +31,10 @@ def train_language_model(docs: DataFrame, label: str = "lang", training: Trainin
     if n_languages > training.max_rows:
         raise ValueError(f"A sample of {training.max_rows} rows cannot cover {n_languages} languages")
 
-    draw = F.shiftrightunsigned("hash", 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
     start = F.pmod("hash", F.greatest(F.length("text") - training.max_chars + 1, F.lit(1))).cast("int") + 1
     sample = (
         labelled.join(F.broadcast(languages), "label")
-        .withColumn("turn", draw * F.col("n_texts"))
+        .withColumn("turn", as_fraction(F.col("hash")) * F.col("n_texts"))
         .where(F.col("turn") * n_languages < training.max_rows)
         .select("turn", "label", F.substring("text", start, training.max_chars).alias("text"))
         .distinct()

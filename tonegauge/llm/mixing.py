@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonegauge.llm.documents import count_words
+from tonegauge.llm.documents import as_fraction, count_words
 from tonegauge.llm.joins import join_counted
 from tonegauge.operators.ordering import with_running_total
 from tonegauge.workspace import spill
@@ -14,7 +14,6 @@ Weighting = Callable[[DataFrame], DataFrame]
 """Adds a `weight` to a table with one row per `source`, which also has the `source_size`."""
 
 _PLAN_COLUMNS = ("size", "source_size", "target", "rate", "n_copies")
-_DRAW_BITS = 53
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -45,20 +44,22 @@ def plan_mix(
     size: Column | None = None,
     budget_share: float = 1.0,
     max_repeats: int = 3,
-    seed: int = 0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
     """Decide how often each row is taken. Adds `size`, `source_size`, `target`, `rate` and `n_copies`.
 
     Sources share `budget_share` of all tokens by weight. No target exceeds `max_repeats` times its source; the
     excess is shared anew among the others. A row gets floor(rate) copies, and one more with probability equal to
-    the rate's fraction, drawn from a hash of `seed`, its id and its size, so reruns agree.
+    the rate's fraction, drawn from a hash of a seed, its id and its size, so reruns agree. The draws of a small source
+    can stray far from its target, so each source takes that of the `seeds` with which it comes nearest.
 
     `size` counts a row's tokens and defaults to the words of `text`; null counts as 0. Null sources form one source.
     A source without tokens or weight has rate 0. Repeated rows each count and draw alike. Ids may be null.
     """
     tokens = count_words("text") if size is None else F.zeroifnull(size).cast("long")
     sized = docs.select(F.struct("*").alias("row"), F.struct("source").alias("group"), "doc_id", tokens.alias("size"))
-    totals = spill(sized.groupBy("group").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
+    sizes = spill(sized.drop("row"))
+    totals = spill(sizes.groupBy("group").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
     sources = spill(weighting(totals.withColumn("source", F.col("group.source"))))
 
     ceiling = (max_repeats * F.col("source_size")).cast("double")
@@ -66,9 +67,13 @@ def plan_mix(
     rate = F.zeroifnull(F.try_divide(target, F.col("source_size")))
     rates = sources.select("group", "n_rows", "source_size", target.alias("target"), rate.alias("rate"))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 64 - _DRAW_BITS) / float(1 << _DRAW_BITS)
-    n_copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    planned = join_counted(sized, rates, ["group"], "doc_id").withColumn("n_copies", n_copies)
+    def outcome(seed: Column) -> Column:
+        taken = F.sum(_n_copies(seed) * F.col("size"))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
+
+    best_seed = F.array_min(F.array(*(outcome(F.lit(seed)) for seed in seeds)))["seed"].alias("seed")
+    seeded = spill(join_counted(sizes, rates, ["group"], "doc_id").groupBy(*rates.columns).agg(best_seed))
+    planned = join_counted(sized, seeded, ["group"], "doc_id").withColumn("n_copies", _n_copies(F.col("seed")))
     kept = (F.col("row")[name].alias(name) for name in docs.drop(*_PLAN_COLUMNS).columns)
     return planned.select(*kept, *_PLAN_COLUMNS)
 
@@ -79,6 +84,11 @@ def emit_copies(planned: DataFrame) -> DataFrame:
     return planned.withColumn("copy", F.explode(numbers))
 
 
+def _n_copies(seed: Column) -> Column:
+    is_drawn = as_fraction(F.xxhash64(seed, "doc_id", "size")) < F.col("rate") - F.floor("rate")
+    return F.floor("rate") + is_drawn.cast("long")
+
+
 def _tokens_per_weight(sources: DataFrame, ceiling: Column, budget_share: float) -> float:
     """Raise the level until the sources below their ceiling take up what the others cannot."""
     level = 0.0
