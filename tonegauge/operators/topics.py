@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 # A word's rate in a topic is drawn toward its overall rate, as if by this many neutral occurrences. Rare words
 # then cannot hold a post in the topic where it happened to start.
 _PRIOR_OCCURRENCES = 20.0
+# The topics of a random split start out alike. Until they have drifted apart, little progress is no sign of the end.
+_MIN_ITERATIONS = 6
 
 
 def topic_mix(
@@ -73,7 +75,7 @@ def fit_mixture(
         mixture, fit = _maximise(scored.withColumn("best", F.array_max("scores")).withColumn("odds", odds), n_topics)
         previous.release()
         log.debug("Iteration %d has a fit of %.1f", iteration, fit)
-        if abs(fit - previous_fit) <= tolerance * abs(fit):
+        if iteration >= _MIN_ITERATIONS and abs(fit - previous_fit) <= tolerance * abs(fit):
             break
     return mixture
 
