@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import time
 from itertools import product
 
 import pytest
@@ -46,6 +47,19 @@ def test_a_surrogate_has_the_kind_and_layout_of_its_original(mention, kind):
         assert kind == "ipv6" or layout(surrogate) == layout(mention)
 
 
+def test_no_mention_swallows_part_of_its_neighbour():
+    for pair in product(FORMATTED, repeat=2):
+        text = " ".join(pair)
+        assert tuple(text[found.start : found.end] for found in find_mentions(text)) == pair
+
+
+@pytest.mark.parametrize("piece", ["1", "1 ", "1:", "+2", "a.", "@a", "Dr. ", "Anna "])
+def test_detection_stays_linear_on_monotonous_texts(piece):
+    started = time.process_time()
+    list(find_mentions(piece * 50_000 + "@"))
+    assert time.process_time() - started < 20
+
+
 def test_check_digits_stay_right():
     assert luhn_remainder(propose(KEY, "card", "4111111111111111", 0)) == 0
     assert iban_remainder(propose(KEY, "iban", "gb82west12345698765432", 0)) == 1

@@ -51,6 +51,7 @@ def _ipv6(text: str) -> str | None:
 
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_DIALLED = r"(?:[ -]?\(?[0-9]\)?)"
 # The kind of entity, its pattern, and what gives a match's value or else None. Of equal spans the first wins.
 _FORMS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("email", r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+", str.lower),
@@ -64,14 +65,14 @@ _FORMS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
         r"(?:\+1[ .-]?|\b1[ .-]|(?<![\w+]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         lambda text: "1" + _digits(text)[-10:],
     ),
-    ("phone", r"(?<![\w+])\+[1-9](?:[ -]?\(?[0-9]\)?){6,13}[ -]?[0-9]\b", _digits),
+    ("phone", rf"(?<![\w+])\+(?:1{_DIALLED}{{9}}|[2-9]{_DIALLED}{{6,13}})[ -]?[0-9]\b(?![.-][0-9])", _digits),
 )
 _COMPILED_FORMS = [(kind, regex.compile(pattern), value_of) for kind, pattern, value_of in _FORMS]
 
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+\b"
 _TITLE, _GIVEN = "|".join(TITLES), "|".join(POOL_OF_NAME)
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?:{_TITLE})\.? )++(?P<part>{_NAME_WORD})|(?P<part>{_GIVEN})(?= {_NAME_WORD}))"
+    rf"\b(?:(?:(?:{_TITLE})\.? ){{1,3}}+(?P<part>{_NAME_WORD})|(?P<part>{_GIVEN})(?= {_NAME_WORD}))"
     rf"(?: (?P<part>{_GIVEN})\b)*(?: (?P<part>{_NAME_WORD}))?"
 )
 _CAPITALISED = regex.compile(rf"\b{_NAME_WORD}")
@@ -81,7 +82,7 @@ def _formatted_mentions(text: str) -> Iterator[Mention]:
     # No form spans lines, and few lines have a digit or an at sign.
     for line in regex.finditer(r"(?m)^[^\n0-9@]*+[0-9@].*", text):
         for kind, pattern, value_of in _COMPILED_FORMS:
-            for match in pattern.finditer(text, *line.span()):
+            for match in pattern.finditer(text, *line.span(), overlapped=True):
                 if value := value_of(match[0]):
                     yield Mention(*match.span(), kind, value)
 
