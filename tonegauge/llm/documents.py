@@ -44,9 +44,9 @@ def with_findings(
     """Add `columns(found)` to each row, where `found` is the row of `findings` with its `key`, or null.
 
     `findings` has a unique column `key`. It is stored and measured, so that texts are shuffled only if the
-    findings are too many to broadcast.
+    findings are too many to broadcast, and then only if the caller goes on to use them.
     """
-    name = unused_name()
+    key_name, name = unused_name(), unused_name()
     packed = broadcast_if_small(spill(findings)).select(F.struct("*").alias(name))
-    found = F.col(name)
-    return docs.join(packed, key == found["key"], "left").withColumns(columns(found)).drop(name)
+    joined = docs.withColumn(key_name, key).join(packed, F.col(key_name) == F.col(name)["key"], "left")
+    return joined.withColumns(columns(F.col(name))).drop(key_name, name)
