@@ -4,10 +4,13 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 from tonegauge.llm import queries
@@ -27,6 +30,14 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def assert_matches_sql(result, name, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(Path(queries.__file__).with_name(f"{name}.sql").read_text()).to_arrow_table()
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
+
+
 def test_archived_pages(spark, data_dir):
     pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
     rows = queries.archived_pages(spark, data_dir).select("page_id", "url", "payload_bytes", "digest_matches").collect()
@@ -39,6 +50,7 @@ def test_quality_verdicts(spark, data_dir, table):
     assert [row[:5] for row in rows] == [brute_force.text_measures(text) for text in table["text"]]
     verdicts = Counter(row[5:] for row in rows)
     assert verdicts[True, True] == 0 and verdicts[False, True] > 20 * verdicts[False, False]
+    assert_matches_sql(result, "quality_verdicts", data_dir)
 
 
 def test_pseudonymised_texts(spark, data_dir, table):
@@ -72,7 +84,9 @@ def test_shard_placement(spark, data_dir, table):
 def test_repeated_span_removal(spark, data_dir, table):
     sizes = [len(brute_force.words_of(text)) for text in table["text"]]
     kept = brute_force.unrepeated_words(table["text"], 35)
-    rows = by_id(queries.repeated_span_removal(spark, data_dir), "n_words", "n_removed", "kept_sha256")
+    result = queries.repeated_span_removal(spark, data_dir)
+    assert_matches_sql(result, "repeated_span_removal", data_dir)
+    rows = by_id(result, "n_words", "n_removed", "kept_sha256")
     assert rows == [(size, size - len(words), sha256(" ".join(words))) for size, words in zip(sizes, kept)]
 
 
