@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, frame, prose
+from tonegauge.llm import near_dedup
 from tonegauge.llm.components import connected_components
 from tonegauge.llm.darts import NO_DART, dart_signatures
 from tonegauge.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -61,6 +62,19 @@ def test_no_link_is_lost_between_the_blocks_of_a_crowded_neighbourhood(spark, ei
     assert by_id(result, "class_id") == brute_force.near_duplicate_classes(texts)
 
 
+def test_fillings_of_one_template_never_meet_across_blocks(spark, monkeypatch):
+    seat, seated = near_dedup._seats_across_blocks, []
+
+    def record(members, similarity):
+        seated.append(members.count())
+        return seat(members, similarity)
+
+    monkeypatch.setattr(near_dedup, "_seats_across_blocks", record)
+    texts = [f"{prose('template', 89)} {prose(i, 15)}" for i in range(40)]
+    result = near_duplicate_classes(documents(spark, texts), Similarity(block_documents=4))
+    assert by_id(result, "class_id") == list(range(40)) and seated == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(5, text), *[(3, edited(text, [50]))] * 2, (9, other), (None, other), (7, None), (8, None)]

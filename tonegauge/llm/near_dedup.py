@@ -156,23 +156,27 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out texts with so many shingles of their own that no other member can be similar enough.
 
-    This empties the buckets that form around a passage which otherwise unrelated documents share.
+    Two texts have at most the shared shingles of either in common, and their union holds the own ones of both. This
+    empties the buckets that form around a passage or template which otherwise unrelated documents share.
     """
 
     def explode(chunk: pa.RecordBatch) -> Iterator[list]:
         owners, elements = shingles_of(chunk["text"].to_pylist(), similarity.shingle_words).occurrences()
         yield [chunk["doc_id"].take(owners), np.bincount(owners)[owners], elements.view(np.int64)]
 
-    loners = (
+    unshared = (
         map_texts(_texts_of(members, texts), explode, "doc_id long, size long, shingle long")
         .groupBy("shingle")
         .agg(F.count("*").alias("n_texts"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
         .where(F.col("n_texts") == 1)
         .groupBy("doc_id", "size")
         .count()
-        .where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold)
     )
-    return members.join(loners, ["doc_id", "size"], "left_anti")
+    counted = spill(members.join(unshared, ["doc_id", "size"], "left").withColumn("n_own", F.zeroifnull("count")))
+    partners = spill(counted.groupBy("pivot").agg(F.min("n_own").alias("least_own"), F.count("*").alias("n_rows")))
+    at_best = (F.col("size") - F.col("n_own")) / (F.col("size") + F.col("least_own"))
+    linkable = join_counted(counted, partners, ["pivot"], "doc_id").where(at_best >= similarity.threshold)
+    return linkable.select(*members.columns)
 
 
 def _seats_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
