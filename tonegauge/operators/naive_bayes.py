@@ -143,7 +143,7 @@ class Classifier:
         return cls(reduce(DataFrame.unionByName, lifts), [model.classes for model in models], count)
 
     def release(self) -> None:
-        """Free the memory that the classifier takes on the executors."""
+        """Free the classifier's memory. Rows that it has scored must have been stored by now."""
         self._weights.release()
 
     def with_scores(self, rows: DataFrame, slots: Column, variant: Column | int = 0) -> DataFrame:

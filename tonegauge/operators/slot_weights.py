@@ -82,9 +82,9 @@ class SlotWeights:
         return self._join(rows, slots, F.lit(0)).withColumn(name, weights).drop("_variant", "_weights")
 
     def release(self) -> None:
-        """Free the executors' copies of the weights. They are sent again if they are still used."""
-        if "_broadcast" in vars(self):
-            self._broadcast.unpersist()
+        """Free all copies of the broadcast weights. Rows that were given outputs must have been stored by now."""
+        if shared := vars(self).pop("_broadcast", None):
+            shared.destroy()
 
     @cached_property
     def _broadcast(self) -> Broadcast:
