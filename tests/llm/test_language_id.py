@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, documents, frame
-from tonegauge.llm.language_id import identify_language, train_language_model
+from tonegauge.llm.language_id import identify_language, load_language_model, save_language_model, train_language_model
 from tonegauge.llm.subword_model import Training, fit_subword_model
 
 # Languages made up for the test. The first two have most syllables in common.
@@ -27,11 +27,13 @@ def language_model(spark):
     return train_language_model(frame(spark, rows, COLUMNS), training=TRAINING)
 
 
-def test_unseen_texts_get_their_language(spark, language_model):
+def test_unseen_texts_get_their_language_from_a_saved_model(spark, language_model, tmp_path):
+    save_language_model(spark, language_model, str(tmp_path / "model.npz"))
+    loaded = load_language_model(spark, str(tmp_path / "model.npz"))
     languages = list(SYLLABLES) * 50
     texts = [speak(language, 40, -1 - i).upper() for i, language in enumerate(languages)]
-    assert language_model.labels == tuple(SYLLABLES)
-    assert by_id(identify_language(documents(spark, texts), language_model), "lang_pred") == languages
+    assert (loaded.labels, loaded.min_score) == (tuple(SYLLABLES), language_model.min_score)
+    assert by_id(identify_language(documents(spark, texts), loaded), "lang_pred") == languages
 
 
 def test_scores_are_calibrated_and_doubtful_texts_rejected(spark, language_model):

@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 from tonegauge.llm import queries
+from tonegauge.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +74,9 @@ def test_source_mix(spark, data_dir, table):
     assert all(taken == size * n_copies for size, _, _, taken, n_copies in rows)
 
 
-def test_shard_placement(spark, data_dir, table):
-    rows = by_id(queries.shard_placement(spark, data_dir), "size", "text_crc32", "shard", "slot", "grown_shard")
+def test_shard_placement_from_the_command_line(spark, data_dir, table, tmp_path):
+    main(["shard_placement", "--data", data_dir, "--result", str(tmp_path / "out")])
+    rows = by_id(spark.read.parquet(str(tmp_path / "out")), "size", "text_crc32", "shard", "slot", "grown_shard")
     assert [row[:2] for row in rows] == [(len(text.encode()) + 1, zlib.crc32(text.encode())) for text in table["text"]]
     sizes = Counter(row[2] for row in rows)
     assert {row[2:4] for row in rows} == {(shard, slot) for shard in range(16) for slot in range(sizes[shard])}

@@ -1,10 +1,13 @@
 """Language identification: fit a subword classifier on a bounded sample, and apply it to every whole text."""
 
+import io
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonegauge.filesystem import Location
 from tonegauge.functions.arrays import evaluated_once
 from tonegauge.llm.documents import as_fraction, unused_name
 from tonegauge.llm.subword_model import SubwordModel, Training, fit_subword_model
@@ -72,3 +75,19 @@ def identify_language(docs: DataFrame, model: SubwordModel) -> DataFrame:
         .withColumns({"lang_pred": label, "score": score, "rejected": (score == 0) | (score < model.min_score)})
         .drop(name)
     )
+
+
+def save_language_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Write a model to a new NumPy archive."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **vars(model))
+    Location(spark, path).create_bytes(content.getvalue())
+
+
+def load_language_model(spark: SparkSession, path: str) -> SubwordModel:
+    """Read a saved model. Fails if it is missing."""
+    file = Location(spark, path)
+    file.require("Language model")
+    with np.load(io.BytesIO(file.read_bytes())) as saved:
+        fields = {name: value if value.ndim == 2 else value.tolist() for name, value in saved.items()}
+    return SubwordModel(**fields | {"labels": tuple(fields["labels"])})
