@@ -6,10 +6,10 @@ so the reference is sharded such that each window has to visit one shard at most
 1. A window's anchor is the least hash among its runs of half a window. Equal windows have equal anchors, so a window
    whose anchor occurs once cannot repeat. Hashes only route; they never decide a match.
 2. All other windows belong to the shard of their anchor's home, one of the text blocks in which it occurs.
-   Neighbouring windows mostly share a home and stay together as a passage. Windows with a crowded anchor are dealt
-   out singly by their own hash, which keeps every shard bounded.
-3. Each shard's distinct passages become a suffix automaton of the sequences that occur twice or more. The documents'
-   passages are streamed through it for matching statistics, and the maximal long matches are removed.
+   Neighbouring windows mostly share a home and stay together as a passage. Equal passages are counted and go on as
+   one. The windows of crowded anchors are then dealt out singly by their own hash, which keeps every shard bounded.
+3. Each shard becomes a suffix automaton of the sequences that occur twice or more. The documents' passages are
+   streamed through it for matching statistics, and the maximal long matches are removed.
 
 The automata in most demand are broadcast, as many as the broadcast limit allows. For the others the passages travel
 to the automaton instead, with the same result.
@@ -17,17 +17,19 @@ to the automaton instead, with the same result.
 
 import pickle
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from itertools import accumulate, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonegauge.functions.arrays import bind, evaluated_once
 from tonegauge.llm.documents import KEY_TYPE, WORD, row_key, with_findings
 from tonegauge.llm.joins import broadcast_if_small, join_counted, may_broadcast
-from tonegauge.llm.suffix_automaton import SuffixAutomaton, merge_spans
+from tonegauge.llm.suffix_automaton import SuffixAutomaton
 from tonegauge.llm.tasks import as_columns, map_texts
 from tonegauge.llm.tokens import counters, tokenize, verbatim_alphabet, window_hashes
 from tonegauge.workspace import spill
@@ -35,6 +37,7 @@ from tonegauge.workspace import spill
 # A home has at most this many windows, and an anchor that occurs more often than this is crowded.
 _HOME_WINDOWS = 1024
 _CROWD = 128
+_CROWDED_PASSAGE_WINDOWS = 24
 _AUTOMATON_BYTES_PER_WORD = 64
 _MAX_BROADCAST_SHARDS = 1000
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
@@ -53,20 +56,11 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35, shard_words: int
     """
     if min_words < 1:
         raise ValueError("A window needs at least one word")
-    keyed = docs.select(row_key().alias("key"), "text")
-    passages = spill(_passages(keyed, min_words))
-    reference = spill(passages.groupBy("passage", "home", "n_words", "text").agg(F.count("*").alias("n_rows")))
-    n_shards = 1 + (reference.agg(F.sum("n_words")).first()[0] or 0) // shard_words
-    shard = F.pmod("home", F.lit(n_shards))
-    passages, reference = passages.withColumn("shard", shard), reference.withColumn("shard", shard)
-
-    is_broadcast = F.col("shard").isin(_shards_to_broadcast(reference))
-    matched = _match_by_broadcast(passages.where(is_broadcast), reference.where(is_broadcast), min_words).unionByName(
-        _match_at_shards(passages.where(~is_broadcast), reference.where(~is_broadcast), min_words)
-    )
-    placed = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("end") + F.col("offset")).alias("end"))
-    spans = matched.select("key", "offset", F.inline("spans")).groupBy("key").agg(F.collect_set(placed).alias("spans"))
-    merged = spans.withColumn("spans", F.arrow_udf(_merge, _SPANS_TYPE)(F.sort_array("spans")))
+    occurrences = spill(_passages(docs.select(row_key().alias("key"), "text"), min_words))
+    passages = occurrences.groupBy("passage", "home", "n_words", "text").agg(F.count("*").alias("n_copies"))
+    matched = _match(spill(_pieces(passages, min_words)), min_words, shard_words)
+    in_passages = spill(_gathered(matched, "passage", "n_copies").withColumnRenamed("n_copies", "n_rows"))
+    in_documents = _gathered(join_counted(occurrences, in_passages, ["passage"], "key"), "key")
 
     def removal(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["spans"], F.array().cast(_SPANS_TYPE))
@@ -74,7 +68,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 35, shard_words: int
         n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
         return {"text": F.coalesce(cut, "text"), "removed_spans": removed, "n_removed": n_removed}
 
-    return with_findings(docs, merged, row_key(), removal)
+    return with_findings(docs, in_documents, row_key(), removal)
 
 
 def _passages(keyed: DataFrame, width: int) -> DataFrame:
@@ -84,47 +78,76 @@ def _passages(keyed: DataFrame, width: int) -> DataFrame:
         for row in chunk.to_pylist():
             words = row["text"].encode().split()
             for route in row["routes"]:
-                first, last, home = route["first"], route["last"], route["home"]
-                ranges = [(first, last)] if home is not None else ((i, i) for i in range(first, last + 1))
-                for start, final in ranges:
-                    passage = words[start : final + width]
-                    yield row["key"], start, home, len(passage), b" ".join(passage).decode()
+                # Crowded stretches end at words chosen by hash, so that near copies share most of their passages.
+                inner = range(route["start"] + 1, route["end"]) if route["home"] is None else ()
+                cuts = (place for place in inner if crc32(words[place]) % _CROWDED_PASSAGE_WINDOWS == 0)
+                for start, end in pairwise([route["start"], *cuts, route["end"]]):
+                    passage = words[start : end + width - 1]
+                    yield row["key"], start, route["home"], len(passage), b" ".join(passage).decode()
 
     routed = keyed.join(broadcast_if_small(spill(_routes(keyed, width))), "key")
     schema = f"key {KEY_TYPE}, offset int, home long, n_words int, text string"
-    passages = map_texts(routed, lambda chunk: as_columns(cut(chunk)), schema)
-    digest = F.unhex(F.sha2("text", 224))
-    return passages.withColumns({"home": F.coalesce("home", F.xxhash64("text")), "passage": digest})
+    return map_texts(routed, lambda chunk: as_columns(cut(chunk)), schema).withColumn("passage", _digest("text"))
+
+
+def _pieces(passages: DataFrame, width: int) -> DataFrame:
+    """Passages as they are if they have a home, and else their single windows, each at the home of its own hash."""
+    is_crowded = F.col("home").isNull()
+    offsets = F.sequence(F.lit(0), F.when(is_crowded, F.col("n_words") - width).otherwise(0))
+    window = F.array_join(F.slice("words", F.col("offset") + 1, width), " ")
+    return (
+        passages.withColumn("words", evaluated_once(F.when(is_crowded, F.split("text", " "))))
+        .withColumn("offset", F.explode(offsets))
+        .withColumns({"text": F.coalesce(window, "text"), "is_single": is_crowded})
+        .withColumn("n_words", F.when(is_crowded, width).otherwise(F.col("n_words")))
+        .withColumns({"home": F.coalesce("home", F.xxhash64("text")), "piece": _digest("text")})
+        .drop("words")
+    )
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text, 224))
+
+
+def _gathered(matched: DataFrame, *whole: str) -> DataFrame:
+    """The maximal `spans` of each whole, from those of its parts, which begin at their `offset`."""
+    placed = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("end") + F.col("offset")).alias("end"))
+    spans = _joined(F.collect_set(placed), lambda before, after: after["start"] <= before["end"])
+    return matched.select(*whole, "offset", F.inline("spans")).groupBy(*whole).agg(spans.alias("spans"))
+
+
+def _joined(ranges: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """Sort ranges `(start, end, ...)`, none of which lies within another, and join each to the one it continues."""
+
+    def join(ordered: Column) -> Column:
+        opening = F.filter(ordered, lambda own, i: ~continues(F.get(ordered, i - 1), own).eqNullSafe(True))
+        closing = F.filter(ordered, lambda own, i: ~continues(own, F.get(ordered, i + 1)).eqNullSafe(True))
+        return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))
+
+    return bind(F.sort_array(ranges), join)
 
 
 def _routes(keyed: DataFrame, width: int) -> DataFrame:
     """For each document, the ranges of windows with repeated anchors and one home. A null home marks a crowd."""
-    schema = f"key {KEY_TYPE}, anchor long, first int, last int"
+    schema = f"key {KEY_TYPE}, anchor long, start int, end int"
     anchors = map_texts(keyed, lambda chunk: [_anchor_runs(chunk, width)], schema)
-    block = F.xxhash64("key", F.floor(F.col("first") / _HOME_WINDOWS))
+    block = F.xxhash64("key", F.floor(F.col("start") / _HOME_WINDOWS))
     repeated = spill(
         anchors.groupBy("anchor")
         .agg(F.count("*").alias("n_rows"), F.min(block).alias("home"))
         .where(F.col("n_rows") > 1)
         .withColumn("home", F.when(F.col("n_rows") <= _CROWD, F.col("home")))
     )
-    runs = F.col("runs")
 
-    def breaks(before: Column, after: Column) -> Column:
-        return ~((before["last"] + 1).eqNullSafe(after["first"]) & before["home"].eqNullSafe(after["home"]))
+    def continues(before: Column, after: Column) -> Column:
+        return (before["end"] == after["start"]) & before["home"].eqNullSafe(after["home"])
 
-    opening = F.filter(runs, lambda run, i: breaks(F.get(runs, i - 1), run))
-    closing = F.filter(runs, lambda run, i: breaks(run, F.get(runs, i + 1)))
-    return (
-        join_counted(anchors, repeated, ["anchor"], "key")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
-        .select("key", F.zip_with(opening, closing, lambda a, z: a.withField("last", z["last"])).alias("routes"))
-    )
+    routes = _joined(F.collect_set(F.struct("start", "end", "home")), continues)
+    return join_counted(anchors, repeated, ["anchor"], "key").groupBy("key").agg(routes.alias("routes"))
 
 
 def _anchor_runs(chunk: pa.RecordBatch, width: int) -> list:
-    """One row per occurrence of an anchor, with the first and last window that choose it."""
+    """One row per occurrence of an anchor, with the range of windows that choose it."""
     tokens = tokenize(chunk["text"].to_pylist(), verbatim_alphabet())
     anchor_words = (width + 1) // 2
     least, places = _sliding_minimum(window_hashes(tokens.hashes, anchor_words), width - anchor_words + 1)
@@ -134,7 +157,7 @@ def _anchor_runs(chunk: pa.RecordBatch, width: int) -> list:
     changes = np.flatnonzero(np.diff(places[windows], prepend=-1, append=-1))
     firsts, lasts = changes[:-1], changes[1:] - 1
     keys = chunk["key"].take(tokens.owners(windows[firsts]))
-    return [keys, least[windows[firsts]].view(np.int64), numbers[firsts], numbers[lasts]]
+    return [keys, least[windows[firsts]].view(np.int64), numbers[firsts], numbers[lasts] + 1]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +171,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> tuple[np.ndarray, np.nda
     return values, places
 
 
+def _match(pieces: DataFrame, width: int, shard_words: int) -> DataFrame:
+    """The repeated `spans` of pieces, which are at once the reference and what is streamed through it."""
+    reference = spill(
+        pieces.groupBy("piece", "home", "is_single", "n_words", "text")
+        .agg(F.sum("n_copies").alias("n_occurrences"), F.count("*").alias("n_rows"))
+        .where(~F.col("is_single") | (F.col("n_occurrences") > 1))
+    )
+    shard = F.pmod("home", F.lit(1 + (reference.agg(F.sum("n_words")).first()[0] or 0) // shard_words))
+    pieces, reference = pieces.withColumn("shard", shard), reference.withColumn("shard", shard)
+    is_broadcast = F.col("shard").isin(_shards_to_broadcast(reference))
+    return _match_by_broadcast(pieces.where(is_broadcast), reference.where(is_broadcast), width).unionByName(
+        _match_at_shards(pieces.where(~is_broadcast), reference.where(~is_broadcast), width)
+    )
+
+
 def _shards_to_broadcast(reference: DataFrame) -> list[int]:
     n_bytes = F.sum(_AUTOMATON_BYTES_PER_WORD * F.col("n_words").cast("long") + F.octet_length("text"))
     shards = reference.groupBy("shard").agg(n_bytes.alias("n_bytes"), F.sum("n_rows").alias("demand"))
@@ -156,50 +194,45 @@ def _shards_to_broadcast(reference: DataFrame) -> list[int]:
     return [shard.shard for shard, total in zip(wanted, totals) if may_broadcast(reference.sparkSession, total)]
 
 
-def _match_by_broadcast(passages: DataFrame, reference: DataFrame, width: int) -> DataFrame:
-    """Build the automata on the executors, broadcast them, and stream the passages where they lie."""
+def _match_by_broadcast(pieces: DataFrame, reference: DataFrame, width: int) -> DataFrame:
+    """Build the automata on the executors, broadcast them, and stream the pieces where they lie."""
 
     def build(shard: pa.Table) -> pa.Table:
         return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(_automaton_of(shard))]})
 
     built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary").collect()
-    automata = passages.sparkSession.sparkContext.broadcast({row.shard: pickle.loads(row.automaton) for row in built})
+    automata = pieces.sparkSession.sparkContext.broadcast({row.shard: pickle.loads(row.automaton) for row in built})
 
     def stream(chunk: pa.RecordBatch) -> Iterator[list]:
         routed = zip(chunk["shard"].to_pylist(), _words(chunk["text"]))
         spans = [automata.value[shard].maximal_spans(words, width) for shard, words in routed]
-        yield [chunk["key"], chunk["offset"], spans]
+        yield [chunk["passage"], chunk["n_copies"], chunk["offset"], spans]
 
-    schema = f"key {KEY_TYPE}, offset int, spans {_SPANS_TYPE}"
-    return map_texts(passages.select("key", "offset", "shard", "text"), stream, schema)
+    schema = f"passage binary, n_copies long, offset int, spans {_SPANS_TYPE}"
+    return map_texts(pieces.select("passage", "n_copies", "offset", "shard", "text"), stream, schema)
 
 
-def _match_at_shards(passages: DataFrame, reference: DataFrame, width: int) -> DataFrame:
-    """Stream each distinct passage in the task that builds its automaton, and hand the spans to its occurrences."""
+def _match_at_shards(pieces: DataFrame, reference: DataFrame, width: int) -> DataFrame:
+    """Stream each distinct piece in the task that builds its automaton, and hand the spans to its equals."""
 
     def stream(shard: pa.Table) -> pa.Table:
         automaton = _automaton_of(shard)
         spans = [automaton.maximal_spans(words, width) for words in _words(shard["text"])]
-        return shard.select(["passage", "n_rows"]).append_column("spans", pa.array(spans, _ARROW_SPANS))
+        return shard.select(["piece", "n_rows"]).append_column("spans", pa.array(spans, _ARROW_SPANS))
 
-    matched = reference.groupBy("shard").applyInArrow(stream, f"passage binary, n_rows long, spans {_SPANS_TYPE}")
+    matched = reference.groupBy("shard").applyInArrow(stream, f"piece binary, n_rows long, spans {_SPANS_TYPE}")
     found = spill(matched.where(F.size("spans") > 0))
-    return join_counted(passages, found, ["passage"], "key").select("key", "offset", "spans")
+    return join_counted(pieces, found, ["piece"], "passage").select("passage", "n_copies", "offset", "spans")
 
 
 def _automaton_of(shard: pa.Table) -> SuffixAutomaton:
-    return SuffixAutomaton(zip(_words(shard["text"]), shard["n_rows"].to_pylist()), min_count=2)
+    return SuffixAutomaton(zip(_words(shard["text"]), shard["n_occurrences"].to_pylist()), min_count=2)
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
     return map(bytes.split, texts.cast(pa.binary()).to_pylist())
 
 
-def _merge(spans: pa.Array) -> pa.Array:
-    merged = [merge_spans((span["start"], span["end"]) for span in row.as_py()) for row in spans]
-    return pa.array(merged, _ARROW_SPANS)
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def cut(text: str, removed: list[dict]) -> str:
         # Word n is piece 2n + 1, and goes with the gap that follows it.

@@ -57,19 +57,12 @@ class SuffixAutomaton:
 
     def maximal_spans(self, words: Iterable[Hashable], min_length: int) -> list[tuple[int, int]]:
         """The word ranges, ends exclusive, covered by recognised sequences of at least `min_length` words."""
-        matches = enumerate(self.matching_statistics(words), 1)
-        return merge_spans((end - length, end) for end, length in matches if length >= min_length)
-
-
-def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join the spans, given in order of their starts, that overlap or touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in spans:
-        if not merged or start > merged[-1][1]:
-            merged.append((start, end))
-        elif end > merged[-1][1]:
-            merged[-1] = merged[-1][0], end
-    return merged
+        spans: list[tuple[int, int]] = []
+        for end, length in enumerate(self.matching_statistics(words), 1):
+            if length >= min_length:
+                start = spans.pop()[0] if spans and end - length <= spans[-1][1] else end - length
+                spans.append((start, end))
+        return spans
 
 
 def _build(symbols: list[int], weights: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
