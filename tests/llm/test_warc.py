@@ -120,3 +120,28 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, set_conf):
     records = read_warc(spark, str(tmp_path)).select("file", "payload", F.spark_partition_id().alias("task")).collect()
     assert len({row.file for row in records}) == 1 and len({row.task for row in records}) > 4
     assert sorted(row.payload for row in records) == payloads
+
+
+def test_texts_are_decoded_while_payloads_stay_as_stored(spark, tmp_path):
+    body = gzip.compress("<p>Grüße</p>".encode("latin-1"))
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=ISO-8859-1\r\nContent-Encoding: gzip\r\n\r\n"
+    records = [({"WARC-Type": "response", **HTTP}, head + body), ({"Content-Type": "image/png"}, b"\x89PNG")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(encode_record(*record, compress=True) for record in records))
+    both = read_warc(spark, str(tmp_path), texts=True).select("payload", "text")
+    assert list(map(tuple, both.collect())) == [(body, "<p>Grüße</p>"), (b"\x89PNG", None)]
+    only_texts = read_warc(spark, str(tmp_path), "record_type = 'response'", payloads=False, texts=True)
+    assert "payload" not in only_texts.columns and only_texts.first().text == "<p>Grüße</p>"
+
+
+@pytest.mark.parametrize("payloads", [True, False])
+def test_damage_can_be_reported_beside_the_records_before_it(spark, tmp_path, payloads):
+    # These archives are cut short, or given impossible lengths, on purpose.
+    damaged = {name: content[:-20] for name, content in LAYOUTS.items()}
+    for n_digits in (12, 30):
+        damaged[f"{n_digits}.warc"] = PLAIN + b"WARC/1.1\r\nContent-Length: " + b"9" * n_digits + b"\r\n\r\n"
+    for name, content in {**damaged, "sound.warc": PLAIN}.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_warc(spark, str(tmp_path), payloads=payloads, report_damage=True).collect()
+    assert sorted(row.file.rpartition("/")[2] for row in rows if row.damage) == sorted(damaged)
+    responses = read_warc(spark, str(tmp_path), "record_type = 'response'", payloads=payloads, report_damage=True)
+    assert [row.damage for row in responses.collect()] == [None] * (len(damaged) + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonegauge.functions.arrays import bind
 from tonegauge.llm.joins import broadcast_if_small, join_counted
 from tonegauge.llm.tasks import ship_package
-from tonegauge.llm.warc_source import WarcDataSource
+from tonegauge.llm.warc_source import MAX_INFLATED_BYTES, WarcDataSource
 from tonegauge.workspace import spill
 
 PAGE_HEADERS = {"page_id": "Page-ID"}
@@ -36,18 +36,27 @@ def read_warc(
     where: Column | str = "true",
     *,
     payloads: bool = True,
+    texts: bool = False,
+    max_inflated_bytes: int = MAX_INFLATED_BYTES,
+    report_damage: bool = False,
     header_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The records of a file or folder that satisfy `where`, with the columns of `WarcDataSource`.
 
     What `where` asks of header columns is tested before a record's block is read. Filters applied later are kept
     out of the scan: Spark 4.1 remembers one set of pushed filters per loaded source, so two differently filtered
-    uses of it would both get the rows of one. An empty folder gives no rows; a missing path or a damaged archive is
-    an error.
+    uses of it would both get the rows of one. With `texts`, the records that pass are decoded by `payload_text`.
+
+    An empty folder gives no rows, and a missing path is an error. So is a damaged archive, unless `report_damage` is
+    set: its byte range then gives the records before the fault, and one row with only `file` and `damage` in place of
+    the rest. `where` applies to that row like to any other.
     """
     register_warc(spark)
     options = {
         "payloads": payloads,
+        "texts": texts,
+        "max_inflated_bytes": max_inflated_bytes,
+        "report_damage": report_damage,
         "header_columns": _option(header_columns or {}),
         "partition_bytes": spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
     }

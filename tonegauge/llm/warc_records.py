@@ -17,6 +17,9 @@ _LENGTH = struct.Struct("<Q")
 _TRAILER = struct.Struct("<II")
 _HEADER_BYTES = 512
 _MAX_LINE_BYTES = 1 << 24
+_MAX_LENGTH_DIGITS = 13
+# The largest binary value that Spark holds.
+_MAX_BLOCK_BYTES = (1 << 31) - 1
 _SKIP_BYTES = 1 << 16
 _TRUNCATED = "The archive ends inside a record"
 
@@ -51,7 +54,11 @@ def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
 
 
 def _plain_records(file: BinaryIO, end: int) -> Iterator[Record]:
-    return _records(file, lambda: file.tell() >= end, lambda n_bytes: file.seek(n_bytes, io.SEEK_CUR) <= end)
+    def skip(n_bytes: int) -> bool:
+        wanted = file.tell() + n_bytes
+        return file.seek(min(wanted, end)) == wanted
+
+    return _records(file, lambda: file.tell() >= end, skip)
 
 
 def _gzip_records(file: BinaryIO, end: int) -> Iterator[Record]:
@@ -61,7 +68,9 @@ def _gzip_records(file: BinaryIO, end: int) -> Iterator[Record]:
 
 def _sole_record(member: Iterator[Record]) -> Record:
     """Reading this record's block goes on to the end of its member, where the checksum is verified."""
-    headers, read_block = next(member)
+    headers, read_block = next(member, (None, None))
+    if headers is None:
+        raise ValueError("A gzip member holds no record")
 
     def read_and_verify() -> bytes:
         block = read_block()
@@ -76,6 +85,8 @@ def _records(stream: BinaryIO, is_over: Callable[[], bool], skip: Callable[[int]
 
     def read_block() -> bytes:
         nonlocal n_unread
+        if n_unread > _MAX_BLOCK_BYTES:
+            raise ValueError(f"A block of {n_unread} bytes is too large to read")
         block = stream.read(n_unread)
         if len(block) < n_unread:
             raise ValueError(_TRUNCATED)
@@ -105,7 +116,8 @@ def _read_headers(stream: BinaryIO) -> Headers:
             name, separator = name.lower(), ", "
         value = value.strip(" \t")
         headers[name] = headers[name] + separator + value if headers.get(name) else value
-    if not headers.get("content-length", "").isdecimal():
+    length = headers.get("content-length", "")
+    if not length.isdecimal() or len(length.lstrip("0")) > _MAX_LENGTH_DIGITS:
         raise ValueError("A record has no valid Content-Length")
     return headers
 

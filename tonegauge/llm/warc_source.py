@@ -7,7 +7,7 @@ only of records that pass. Paths may be on any file system that PyArrow reaches.
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from uuid import uuid4
@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, MapType, StringType, StructType
 
 from tonegauge.llm.warc_filters import as_test, column_of
-from tonegauge.llm.warc_records import encode_record, read_records
+from tonegauge.llm.warc_records import Headers, encode_record, read_records
+from tonegauge.llm.warc_text import payload_text
 
 # The columns that hold standard header fields.
 HEADER_COLUMNS = {
@@ -39,6 +40,8 @@ HEADER_COLUMNS = {
     "profile": "WARC-Profile",
     "content_type": "Content-Type",
 }
+# A few hostile kilobytes can inflate to gigabytes.
+MAX_INFLATED_BYTES = 64 << 20
 
 _HTTP_HEAD = re.compile(rb"(?:HTTP/[0-9.]+ ([0-9]{3}))?.*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
 _VISIBLE_ARCHIVE = re.compile(r"(/[^._/][^/]*)+\.(warc|wet|wat)(\.gz)?")
@@ -53,7 +56,9 @@ class WarcDataSource(DataSource):
     block as `http_status`, `http_head` (both null unless it is an HTTP message) and `payload`.
 
     Options for both directions: `header_columns`, further columns as `column=Header-Name,...`.
-    For reading: `payloads`, false to leave out the block's three columns, and `partition_bytes`.
+    For reading: `payloads`, false to leave out the block's three columns; `texts`, true to add the payload's `text`;
+    `max_inflated_bytes`, beyond which a compressed payload has no text; `report_damage`, true to add the column
+    `damage` instead of failing; and `partition_bytes`.
     For writing: `compression` (`gzip` or `none`), `file_bytes` after which a new file begins, and `split_bytes`
     between the record offsets that are noted beside each file, at which readers may split it.
     """
@@ -67,13 +72,18 @@ class WarcDataSource(DataSource):
         for column in ("file", *self._header_columns()):
             schema.add(column, StringType())
         schema.add("content_length", LongType()).add("headers", MapType(StringType(), StringType()))
-        if self.options.get("payloads", "true").lower() == "true":
+        if self._is_on("payloads", True):
             schema.add("http_status", IntegerType()).add("http_head", StringType()).add("payload", BinaryType())
+        if self._is_on("texts", False):
+            schema.add("text", StringType())
+        if self._is_on("report_damage", False):
+            schema.add("damage", StringType())
         return schema
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partition_bytes", 128 << 20))
-        return WarcReader(self.options["path"], schema, self._header_columns(), partition_bytes)
+        max_inflated_bytes = int(self.options.get("max_inflated_bytes", MAX_INFLATED_BYTES))
+        return WarcReader(self.options["path"], schema, self._header_columns(), partition_bytes, max_inflated_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -84,6 +94,9 @@ class WarcDataSource(DataSource):
         sizes = int(self.options.get("file_bytes", 1 << 30)), int(self.options.get("split_bytes", 1 << 20))
         return WarcWriter(self.options["path"], self._header_columns(), compression == "gzip", *sizes)
 
+    def _is_on(self, option: str, default: bool) -> bool:
+        return self.options.get(option, str(default)).lower() == "true"
+
     def _header_columns(self) -> dict[str, str]:
         pairs = filter(None, self.options.get("header_columns", "").split(","))
         return HEADER_COLUMNS | dict(pair.split("=") for pair in pairs)
@@ -97,9 +110,11 @@ class WarcPartition(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType, header_columns: dict[str, str], partition_bytes: int):
-        self._path, self._partition_bytes = path, partition_bytes
-        self._schema = to_arrow_schema(schema)
+    def __init__(
+        self, path: str, schema: StructType, header_columns: dict[str, str], partition_bytes: int, max_inflated: int
+    ):
+        self._path, self._partition_bytes, self._max_inflated = path, partition_bytes, max_inflated
+        self._schema, self._columns = to_arrow_schema(schema), set(schema.names)
         self._fields = {column: name.lower() for column, name in header_columns.items()}
         self._conditions: list[Filter] = []
 
@@ -126,7 +141,7 @@ class WarcReader(DataSourceReader):
         rows, n_bytes = [], 0
         for row in chain.from_iterable(self._rows(*part) for part in partition.ranges):
             rows.append(row)
-            n_bytes += _ROW_BYTES + len(row.get("payload", b""))
+            n_bytes += _ROW_BYTES + len(row.get("payload", b"")) + len(row.get("text") or "")
             if n_bytes >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, n_bytes = [], 0
@@ -151,16 +166,28 @@ class WarcReader(DataSourceReader):
 
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         tests = [(column_of(condition), as_test(condition)) for condition in self._conditions]
-        wants_block = not {"http_status", "http_head", "payload"}.isdisjoint(self._schema.names)
         with io.BufferedReader(_file_system(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
             try:
                 for headers, read_block in read_records(file, start, end):
                     row = {column: headers.get(name) for column, name in self._fields.items()}
                     row |= {"file": path, "content_length": int(headers["content-length"]), "headers": headers}
                     if all(holds(row[column]) for column, holds in tests):
-                        yield row | _parts_of(read_block(), row["content_type"]) if wants_block else row
+                        yield row | self._block_columns(headers, read_block)
             except (ValueError, zlib.error) as error:
-                raise ValueError(f"Damaged archive {path} before byte {file.tell()}: {error}") from error
+                damage = f"Damaged archive {path} before byte {file.tell()} of the range {start} to {end}: {error}"
+                if "damage" not in self._columns:
+                    raise ValueError(damage) from error
+                if all(holds(None) for _, holds in tests):
+                    yield {"file": path, "damage": damage}
+
+    def _block_columns(self, headers: Headers, read_block: Callable[[], bytes]) -> dict:
+        if self._columns.isdisjoint(("http_status", "http_head", "payload", "text")):
+            return {}
+        content_type = headers.get("content-type")
+        parts = _parts_of(read_block(), content_type)
+        if "text" in self._columns:
+            parts["text"] = payload_text(parts["payload"], parts.get("http_head"), content_type, self._max_inflated)
+        return parts
 
 
 @dataclass
