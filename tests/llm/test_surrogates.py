@@ -3,13 +3,14 @@
 import ipaddress
 import re
 import time
+from datetime import date, timedelta
 from itertools import product
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
 from tonegauge.llm.entities import find_mentions, iban_remainder, luhn_remainder
-from tonegauge.llm.names import GIVEN_NAMES, script_of
+from tonegauge.llm.names import GIVEN_NAMES, script_of, stem_length
 from tonegauge.llm.surrogate_values import propose, spell_like
 from tonegauge.llm.surrogates import assign_surrogates, replace_personal_data
 
@@ -26,6 +27,12 @@ FORMATTED = {
     "9807915762804490": "card",
     "078-05-1120": "ssn",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "00:1a:2b:3c:4d:5e": "mac",
+    "0A-1B-2C-3D-4E-5F": "mac",
+    "221B Quill Pond Street": "address",
+    "12, rue de la Marmotte": "address",
+    "Finkenstraße 14a": "address",
+    "Calle del Lince, 5": "address",
 }
 
 
@@ -53,7 +60,7 @@ def test_no_mention_swallows_part_of_its_neighbour():
         assert tuple(text[found.start : found.end] for found in find_mentions(text)) == pair
 
 
-@pytest.mark.parametrize("piece", ["1", "1 ", "1:", "+2", "a.", "@a", "Dr. ", "Anna "])
+@pytest.mark.parametrize("piece", ["1", "1 ", "1:", "+2", "a.", "@a", "Dr. ", "Anna ", "1 Aa ", "A. ", "born "])
 def test_detection_stays_linear_on_monotonous_texts(piece):
     started = time.process_time()
     list(find_mentions(piece * 50_000 + "@"))
@@ -96,3 +103,59 @@ def test_a_crowded_format_yields_no_collision_and_no_real_value(spark):
     surrogates = [row.surrogate for row in assign_surrogates(entities, KEY).collect()]
     assert len(set(map(ipaddress.IPv4Address, surrogates))) == len(surrogates) == len(addresses)
     assert set(surrogates).isdisjoint(addresses)
+
+
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("John F. Quill spoke", "John Quill"),
+        ("John Fenwick Quill spoke", "John Fenwick Quill"),
+        ("Ursula von der Heide", "Ursula Heide"),
+        ("Prof. Dr. van Houten and Mr J. R. Quill", "Houten Quill"),
+        ("María Ruiz López", "María Ruiz López"),
+        ("Иван Петрович Сидоров", "Иван Петр Сидор"),
+        ("Hello, my name is Wren Quill. Wren waves", "Wren Quill Wren"),
+        ("Mr Quill Mrs Wren", "Quill Wren"),
+        ("My name is on the list. John is here. Then de Vries left", ""),
+    ],
+)
+def test_every_part_of_a_long_name_is_found(text, parts):
+    assert [text[found.start : found.end] for found in find_mentions(text)] == parts.split()
+
+
+def test_unlisted_names_keep_the_gender_of_their_endings(spark):
+    woman, man, relatives = replaced(spark, ["Mrs Zelda van Quill", "Me llamo Rufino", "Меня зовут Вера Львовна"])
+    assert re.fullmatch(r"Mrs \w{4}a van \w{5}", woman) and re.fullmatch(r"Me llamo \w{5}o", man)
+    assert re.fullmatch(r"Меня зовут \w{3}а \w{3}овна", relatives)
+    assert not re.search("Zeld|Quill|Rufin|Вер|Льв", woman + man + relatives)
+    stems = [propose(bytes([key]), "surname", "quince", 0) for key in range(200)]
+    assert all(stem_length(stem) == len(stem) for stem in stems)
+
+
+def test_a_mailbox_follows_the_name_of_its_owner(spark):
+    name, address = replaced(spark, ["Иван Сидоров", "иван.сидоров7@пример.рф"])
+    assert re.fullmatch(rf"{name.lower().replace(' ', '[.]')}\d@\w{{6}}\.рф", address) and "сидор" not in address
+    assert all(propose(bytes([key]), "email", "john.quill@example.org", 0).isascii() for key in range(200))
+
+
+def test_an_address_keeps_only_its_common_words(spark):
+    texts = ["Write to 221 Quill Street.", "Finkenstr. 14", "Kieler Straße 3", "12 rue de la Marmotte"]
+    shapes = [r"Write to \d{3} \w{5} Street\.", r"\w{6}str\. \d\d", r"\w{6} Straße \d", r"\d\d rue de la \w{8}"]
+    result = replaced(spark, texts)
+    assert all(map(re.fullmatch, shapes, result)) and not re.search("Quill|Finken|Kieler|Marmotte", " ".join(result))
+
+
+def test_dates_of_birth_are_exchanged_within_their_decade(spark):
+    days = [str(date(1980, 1, 1) + timedelta(n)) for n in range(3653)]
+    exchanged = [propose(KEY, "birth_date", day, 0) for day in days]
+    assert sorted(exchanged) == days and all(map(str.__ne__, days, exchanged))
+
+    day = date.fromisoformat(exchanged[days.index("1984-03-25")])
+    spellings = {
+        "DOB: 1984-03-25": f"DOB: {day}",
+        "geboren am 25.3.1984": f"geboren am {day.day}.{day.month}.{day.year}",
+        "born 25/03/1984": f"born {day:%d/%m/%Y}",
+        "Born on March 25, 1984.": f"Born on {day:%B} {day.day}, {day.year}.",
+        "built 1984-03-25, born 1984-02-30": "built 1984-03-25, born 1984-02-30",
+    }
+    assert replaced(spark, list(spellings)) == list(spellings.values())

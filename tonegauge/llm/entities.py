@@ -2,11 +2,17 @@
 
 import ipaddress
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from datetime import datetime
 from typing import NamedTuple
 
 import regex
 
-from tonegauge.llm.names import POOL_OF_NAME, TITLES, stem_length
+from tonegauge.llm.addresses import STREET_ADDRESS
+from tonegauge.llm.names import INTRODUCTIONS, NAME_GAP, NAME_WORD, PARTICLES, POOL_OF_NAME, TITLES, stem_length
+
+# Ways to write a date. The first that fits is taken, so slashes put the month first unless that cannot be.
+_DATE_LAYOUTS = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y", "%d %b %Y", "%b %d, %Y")
 
 
 class Mention(NamedTuple):
@@ -28,6 +34,26 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97
 
 
+def date_layout(text: str) -> str | None:
+    """The format in which a date is written, or None if there is no such date."""
+    for layout in _DATE_LAYOUTS:
+        with suppress(ValueError):
+            datetime.strptime(text, layout)
+            return layout
+    return None
+
+
+def _date(text: str) -> str | None:
+    layout = date_layout(text)
+    return layout and f"{datetime.strptime(text, layout):%Y-%m-%d}"
+
+
+def _mac(text: str) -> str | None:
+    """Without a letter, six pairs of digits are more often a time than a device's address."""
+    address = regex.sub("[:-]", "", text.lower())
+    return None if address.isdecimal() else address
+
+
 def _digits(text: str) -> str:
     return regex.sub("[^0-9]", "", text)
 
@@ -51,12 +77,19 @@ def _ipv6(text: str) -> str | None:
 
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_DIALLED = r"(?:[ -]?\(?[0-9]\)?)"
+_MAC = "[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5})"
+# A phone number has no fixed length, so it must stop before the digits with which an address begins.
+_PAUSE = f"(?:-| (?!{_MAC}|{STREET_ADDRESS}))?"
+_DIALLED = rf"(?:{_PAUSE}\(?[0-9]\)?)"
+_BORN = "(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? "
+_YEAR = "(?:18|19|20)[0-9]{2}"
+_DAY_AND_MONTH = "[0-9]{1,2}[./][0-9]{1,2}[./]|[0-9]{1,2} [A-Z][a-z]{2,8} |[A-Z][a-z]{2,8} [0-9]{1,2}, "
 # The kind of entity, its pattern, and what gives a match's value or else None. Of equal spans the first wins.
 _FORMS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("email", r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+", str.lower),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
     ("ipv6", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", _ipv6),
+    ("mac", rf"\b(?<![0-9A-Fa-f]{{2}}[:-][0-9A-Fa-f]{{2}}[:-]){_MAC}(?![:-]?\w)", _mac),
     ("ipv4", rf"\b(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}\b(?!\.[0-9])", str),
     ("card", r"\b(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))\b", _card),
     ("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _digits),
@@ -65,30 +98,45 @@ _FORMS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
         r"(?:\+1[ .-]?|\b1[ .-]|(?<![\w+]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
         lambda text: "1" + _digits(text)[-10:],
     ),
-    ("phone", rf"(?<![\w+])\+(?:1{_DIALLED}{{9}}|[2-9]{_DIALLED}{{6,13}})[ -]?[0-9]\b(?![.-][0-9])", _digits),
+    ("phone", rf"(?<![\w+])\+(?:1{_DIALLED}{{9}}|[2-9]{_DIALLED}{{6,13}}){_PAUSE}[0-9]\b(?![.-][0-9])", _digits),
+    ("birth_date", rf"\b{_BORN}\K(?:{_YEAR}-[0-9]{{2}}-[0-9]{{2}}|(?:{_DAY_AND_MONTH}){_YEAR})\b", _date),
 )
 _COMPILED_FORMS = [(kind, regex.compile(pattern), value_of) for kind, pattern, value_of in _FORMS]
+_STREET_ADDRESS = regex.compile(STREET_ADDRESS)
 
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+\b"
-_TITLE, _GIVEN = "|".join(TITLES), "|".join(POOL_OF_NAME)
+_TITLE, _GIVEN, _PARTICLE = "|".join(TITLES), "|".join(POOL_OF_NAME), "|".join(PARTICLES)
+_INTRODUCTION = "|".join(f"[{phrase[0]}{phrase[0].lower()}]{phrase[1:]}" for phrase in INTRODUCTIONS)
+_ANNOUNCEMENT = rf"(?:{_TITLE})\.?|{_INTRODUCTION}"
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?:{_TITLE})\.? ){{1,3}}+(?P<part>{_NAME_WORD})|(?P<part>{_GIVEN})(?= {_NAME_WORD}))"
-    rf"(?: (?P<part>{_GIVEN})\b)*(?: (?P<part>{_NAME_WORD}))?"
+    rf"\b(?:{_ANNOUNCEMENT}|(?P<part>{_GIVEN}))(?:{NAME_GAP}(?!(?:{_TITLE})\b)(?P<part>{NAME_WORD})){{1,4}}"
 )
-_CAPITALISED = regex.compile(rf"\b{_NAME_WORD}")
+_CAPITALISED = regex.compile(rf"\b{NAME_WORD}")
 
 
 def _formatted_mentions(text: str) -> Iterator[Mention]:
     # No form spans lines, and few lines have a digit or an at sign.
     for line in regex.finditer(r"(?m)^[^\n0-9@]*+[0-9@].*", text):
-        for kind, pattern, value_of in _COMPILED_FORMS:
-            for match in pattern.finditer(text, *line.span(), overlapped=True):
-                if value := value_of(match[0]):
-                    yield Mention(*match.span(), kind, value)
+        found = (
+            Mention(*match.span(), kind, value)
+            for kind, pattern, value_of in _COMPILED_FORMS
+            for match in pattern.finditer(text, *line.span(), overlapped=True)
+            if (value := value_of(match[0]))
+        )
+        # Street addresses have the loosest form, so they get only what the others leave.
+        reached = line.start()
+        for mention in _without_overlaps(found):
+            yield from _street_addresses(text, reached, mention.start)
+            yield mention
+            reached = mention.end
+        yield from _street_addresses(text, reached, line.end())
+
+
+def _street_addresses(text: str, start: int, end: int) -> Iterator[Mention]:
+    return (Mention(*match.span(), "address", match[0].lower()) for match in _STREET_ADDRESS.finditer(text, start, end))
 
 
 def _name_mentions(text: str) -> Iterator[Mention]:
-    """A name is known by its title or given name. Its parts are then followed through the text, also on their own."""
+    """A name is known by a title, an introduction or its given name. Its parts are then followed through the text."""
     parts = {part for person in _PERSON.finditer(text) for part in person.captures("part")}
     for word in _CAPITALISED.finditer(text):
         if word[0] in POOL_OF_NAME and word[0] in parts:
@@ -101,13 +149,19 @@ def _name_mentions(text: str) -> Iterator[Mention]:
 Detector = Callable[[str], Iterator[Mention]]
 
 # Each detector with an RE2 pattern that is cheap to test for a whole column, and without which it finds nothing.
-DETECTORS: dict[Detector, str] = {_formatted_mentions: "[0-9@]", _name_mentions: rf"(?:{_TITLE}|{_GIVEN})\.? [^ a-z]"}
+DETECTORS: dict[Detector, str] = {
+    _formatted_mentions: "[0-9@]",
+    _name_mentions: rf"(?:{_ANNOUNCEMENT}|{_GIVEN}) (?:(?:{_PARTICLE}) )*[^ a-z]",
+}
 
 
 def find_mentions(text: str, detectors: Iterable[Detector] = tuple(DETECTORS)) -> Iterator[Mention]:
     """The mentions from left to right. Of overlapping ones the first, and then the longest, is taken."""
+    return _without_overlaps(mention for detect in detectors for mention in detect(text))
+
+
+def _without_overlaps(found: Iterable[Mention]) -> Iterator[Mention]:
     reached = 0
-    found = (mention for detect in detectors for mention in detect(text))
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if mention.start >= reached:
             reached = mention.end

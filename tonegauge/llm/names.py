@@ -22,18 +22,30 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta".split()
 
-# Surname endings that show gender, as (male, female).
+# Phrases with which people introduce themselves.
+INTRODUCTIONS = ("My name is", "Mein Name ist", "Ich heiße", "Je m'appelle", "Me llamo", "Меня зовут", "Ονομάζομαι")
+
+# Small words inside names. They stay as they are.
+PARTICLES = "al bin da de del della den der des di dos du la le ten ter van von".split()
+
+# Name endings that show gender, as (male, female).
 GENDERED_ENDINGS = (
     ("ский", "ская"),
     ("ов", "ова"),
     ("ев", "ева"),
     ("ин", "ина"),
+    ("ович", "овна"),
+    ("евич", "евна"),
+    ("й", "я"),
+    ("", "а"),
     ("ski", "ska"),
     ("ov", "ova"),
+    ("o", "a"),
     ("όπουλος", "οπούλου"),
     ("άκης", "άκη"),
     ("ος", "ου"),
     ("ης", "η"),
+    ("ας", "α"),
 )
 
 # The vowels and consonants of which made-up words are built.
@@ -45,6 +57,12 @@ SOUNDS = {
 
 POOL_OF_NAME = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
 
+NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+\b"
+# What may stand before a word of a name: a space, and perhaps initials and particles.
+NAME_GAP = rf" (?:\p{{Lu}}\. ?){{0,3}}+(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}+"
+
+_ENDINGS = [ending for pair in GENDERED_ENDINGS for ending in pair]
+
 
 def script_of(letter: str) -> str:
     return unicodedata.name(letter, "").partition(" ")[0]
@@ -52,5 +70,9 @@ def script_of(letter: str) -> str:
 
 def stem_length(surname: str) -> int:
     """The length of a surname without its gendered ending, which relatives of both genders share."""
-    endings = (ending for pair in GENDERED_ENDINGS for ending in pair if surname[2:].endswith(ending))
-    return len(surname) - max(map(len, endings), default=0)
+    return len(surname) - max(map(len, filter(surname[2:].endswith, _ENDINGS)), default=0)
+
+
+def is_neutral_stem(stem: str) -> bool:
+    """Whether a stem shows no gender, and cannot be read as a shorter stem once it is given an ending."""
+    return all(stem_length(stem + ending) >= len(stem) for ending in ("", *_ENDINGS))

@@ -3,18 +3,24 @@
 import hmac
 import unicodedata
 from collections.abc import Sequence
+from datetime import date
+from functools import lru_cache
 from itertools import count
 from string import digits
 
 import regex
 
-from tonegauge.llm.entities import iban_remainder, luhn_remainder
-from tonegauge.llm.names import POOL_OF_NAME, SOUNDS, script_of
+from tonegauge.llm.addresses import IDENTIFYING_PART
+from tonegauge.llm.entities import date_layout, iban_remainder, luhn_remainder
+from tonegauge.llm.names import POOL_OF_NAME, SOUNDS, is_neutral_stem, script_of, stem_length
 
 # From this attempt on a value grows by one character each time, so that a crowded format cannot run out.
 ATTEMPTS_IN_FORMAT = 6
+# Kinds with so few values that a corpus holds them all. These are exchanged for one another.
+EXCHANGED_KINDS = ("given_name", "birth_date")
 
-_LAID_OUT_KINDS = ("card", "iban", "phone", "ssn")
+_LAID_OUT_KINDS = ("card", "iban", "mac", "phone", "ssn")
+_MAILBOX_PART = regex.compile(r"(?P<word>\p{L}{3,})|.")
 
 
 class _KeyedChoices:
@@ -34,20 +40,29 @@ class _KeyedChoices:
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A value of the same kind and format. Each attempt gives another, except for given names, which never collide."""
-    if kind == "given_name":
-        # A keyed cycle through the names of one script and gender: one to one, and never the name itself.
-        cycle = sorted(POOL_OF_NAME[value], key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        return cycle[cycle.index(value) - 1]
+    """A value of the same kind and format. Each attempt gives another, except for the `EXCHANGED_KINDS`."""
     choices = _KeyedChoices(key, kind, value, attempt)
     n_extra = max(attempt - ATTEMPTS_IN_FORMAT + 1, 0)
     match kind:
+        case "given_name":
+            return _keyed_cycle(key, tuple(POOL_OF_NAME[value]))[value]
+        case "birth_date":
+            day = date.fromisoformat(value)
+            decade = range(*(date(day.year // 10 * 10 + n_years, 1, 1).toordinal() for n_years in (0, 10)))
+            return date.fromordinal(_keyed_cycle(key, decade)[day.toordinal()]).isoformat()
         case "surname":
-            return choices.imitate(value + ("ab" * n_extra)[:n_extra])
+            return next(filter(is_neutral_stem, (choices.imitate(value + ("ab" * n_extra)[:n_extra]) for _ in count())))
+        case "address":
+            longer = regex.sub("(?<![0-9])(?=[0-9])", "0" * n_extra, value)
+            address = IDENTIFYING_PART.sub(lambda part: choices.imitate(part[0]), longer)
+            return regex.sub("(?<![0-9])0", choices.pick(digits[1:]), address)
+        case "mac":
+            return "".join(choices.pick(digits if sign in digits else "abcdef") for sign in value + "0" * n_extra)
         case "email":
             mailbox, _, domain = value.rpartition("@")
             host, _, top_level = domain.rpartition(".")
-            return f"{choices.imitate(mailbox + '0' * n_extra)}@{_KeyedChoices(key, domain).imitate(host)}.{top_level}"
+            mailbox = choices.imitate(mailbox + "0" * n_extra) if attempt else _named_mailbox(key, mailbox, choices)
+            return f"{mailbox}@{_KeyedChoices(key, domain).imitate(host)}.{top_level}"
         case "phone":
             n_kept = 1 if value[0] in "17" else 2
             return value[:n_kept] + choices.pick(digits[2:]) + choices.imitate(value[n_kept + 1 :] + "0" * n_extra)
@@ -76,11 +91,38 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         surrogate = "".join(next(signs) if sign.isalnum() else sign for sign in mention) + "".join(signs)
     if kind == "given_name":
         return surrogate
+    if kind == "birth_date":
+        written = date.fromisoformat(surrogate).strftime(date_layout(mention))
+        is_padded = regex.search(r"\b0", mention) or not regex.search(r"\b[0-9]\b|\p{L}", mention)
+        return written if is_padded else regex.sub(r"\b0", "", written)
     if mention.isupper():
         return surrogate.upper()
     return "".join(new.upper() if old.isupper() else new for old, new in zip(mention.ljust(len(surrogate)), surrogate))
 
 
+@lru_cache(maxsize=64)
+def _keyed_cycle(key: bytes, pool: Sequence) -> dict:
+    """Each value's neighbour in a keyed order of its pool: one to one, and never the value itself."""
+    cycle = sorted(pool, key=lambda value: hmac.digest(key, str(value).encode(), "sha256"))
+    return dict(zip(cycle, [cycle[-1], *cycle]))
+
+
+def _named_mailbox(key: bytes, mailbox: str, choices: _KeyedChoices) -> str:
+    """Replace the words of a mailbox as they are replaced in names, so that an address goes on fitting its owner."""
+    is_full_name = len(regex.findall(r"\p{L}+", mailbox)) > 1
+
+    def replace(part: regex.Match) -> str:
+        word = part["word"]
+        if word is None:
+            return choices.imitate(part[0])
+        if is_full_name and word.title() in POOL_OF_NAME:
+            name = propose(key, "given_name", word.title(), 0).lower()
+            return unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode() if word.isascii() else name
+        return propose(key, "surname", word[: stem_length(word)], 0) + word[stem_length(word) :]
+
+    return _MAILBOX_PART.sub(replace, mailbox)
+
+
 def _peers(sign: str) -> Sequence[str]:
     if sign in digits:
         return digits

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from tonegauge.llm.documents import KEY_TYPE, row_key, with_findings
 from tonegauge.llm.entities import DETECTORS, find_mentions
 from tonegauge.llm.joins import join_counted
-from tonegauge.llm.surrogate_values import propose, spell_like
+from tonegauge.llm.surrogate_values import EXCHANGED_KINDS, propose, spell_like
 from tonegauge.llm.tasks import as_columns, map_texts, ship_package
 from tonegauge.workspace import spill
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, account and social security numbers in `text`.
+    """Replace the personal data in `text`, and add `n_replaced`.
 
-    A surrogate has the kind, script and layout of what it replaces; given names and surname endings keep their
-    gender, and check digits stay as right or wrong as they were. Every mention of an entity gets the same surrogate,
-    in any spelling and any document, and no two entities share one. Adds `n_replaced`.
+    That is names; dates of birth; street, e-mail, IP and MAC addresses; and phone, card, account and social security
+    numbers. A surrogate has the kind, script and layout of what it replaces. Given names and name endings keep their
+    gender, dates their decade, and check digits stay as right or wrong as they were. Initials stay. Every mention of
+    an entity gets the same surrogate, in any spelling and any document, and no two entities share one. An e-mail
+    address made of its owner's name gets the surrogate name, unless either had to give way in a collision.
 
     Texts without personal data, null and empty ones included, stay exactly as they are. Repeated rows get equal
     texts; ids may be null or reused. Until they are released, the intermediate tables in the shared folder hold the
@@ -47,8 +49,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Add a `surrogate` to distinct `(kind, value)` rows: distinct within a kind, and none of its real values.
 
-    Given names are the exception to the latter, since they are exchanged for one another. Entities whose proposal
-    is taken try again, and the least value wins a tie, so the outcome depends on the key and the set of entities alone.
+    Given names and dates of birth are the exception to the latter, since they are exchanged for one another. Entities
+    whose proposal is taken try again, and the least value wins a tie, so the outcome depends on the key and the set of
+    entities alone.
     """
     if not key:
         raise ValueError("Surrogates need a key")
@@ -59,7 +62,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         return pa.array([propose(key, *row) for row in rows], pa.string())
 
     waiting = spill(entities)
-    real = waiting.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
+    real = waiting.where(~F.col("kind").isin(*EXCHANGED_KINDS)).select("kind", F.col("value").alias("surrogate"))
     settled = waiting.where(F.lit(False)).withColumn("surrogate", F.col("value"))
     is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
     for attempt in count():
