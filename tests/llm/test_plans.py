@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, frame
 from tonegauge.llm.documents import row_key, with_findings
-from tonegauge.llm.joins import join_counted
+from tonegauge.llm.joins import join_counted, join_salted
 from tonegauge.operators.joins import BROADCAST_LIMIT_SETTING
 from tonegauge.workspace import spill
 
@@ -25,6 +25,15 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(sum(row.task == task for row in joined) for task in range(4)) < 4_500
 
 
+def test_a_hot_key_with_several_entries_meets_each_once_and_is_spread(spark):
+    rows = spark.range(9_000).withColumn("key", F.greatest(F.col("id") - 8_997, F.lit(0)))
+    table = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (5, "unused"), (None, "no key")], "key bigint, name string")
+    joined = join_salted(rows, table, ["key"], "id").withColumn("task", F.spark_partition_id()).collect()
+    expected = [(i, name) for i in range(8_998) for name in "ab"] + [(8_998, "c")]
+    assert sorted((row.id, row.name) for row in joined) == expected
+    assert max(sum(row.task == task for row in joined) for task in range(4)) < 9_000
+
+
 def test_unused_texts_are_not_shuffled_to_meet_their_findings(spark, capsys):
     docs = spill(documents(spark, ["a", None]))
     marked = with_findings(docs, docs.select(row_key().alias("key")), row_key(), lambda found: {"found": found})

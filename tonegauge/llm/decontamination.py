@@ -2,7 +2,8 @@
 
 A seed hashes the tokens at the marked positions of a mask and ignores the others, so it survives substitutions there.
 Seeds of the benchmark and of the corpus are joined, and the tokens around each hit are compared in the alignment
-that the hit gives. A Bloom filter of the benchmark's seeds keeps nearly all corpus seeds out of the join.
+that the hit gives. A Bloom filter of the benchmark's seeds keeps nearly all corpus seeds out of the join. If the
+benchmark is too large to broadcast, the seeds of passages that many documents quote are salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tonegauge.functions.arrays import evaluated_once
 from tonegauge.llm.documents import KEY_TYPE, row_key, with_findings
-from tonegauge.llm.joins import broadcast_if_small, may_broadcast
+from tonegauge.llm.joins import is_small, join_salted, may_broadcast
 from tonegauge.llm.tasks import map_texts
 from tonegauge.llm.tokens import combine, folded_alphabet, tokenize
 from tonegauge.workspace import spill
@@ -83,10 +84,10 @@ def _matched_tokens(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known))
     keyed = docs.select(row_key().alias("key"), "text")
     hits = _seeds(keyed, f"key {KEY_TYPE}", lambda seeds: _passing(bloom.value, seeds))
+    paired = hits.join(F.broadcast(known), "seed") if is_small(known) else join_salted(hits, known, ["seed"], "key")
     offsets = F.filter(F.sequence(F.lit(0), F.lit(_CONTEXT - 1)), lambda i: F.getbit("confirmed", i) == 1)
     return (
-        hits.join(broadcast_if_small(known), "seed")
-        .select("key", "item_id", "place", "needed", evaluated_once(_agreement()).alias("agreement"))
+        paired.select("key", "item_id", "place", "needed", evaluated_once(_agreement()).alias("agreement"))
         .select("key", "item_id", "place", evaluated_once(_confirmed()).alias("confirmed"))
         .select("key", "item_id", "place", F.explode(offsets).alias("offset"))
         .select("key", "item_id", (F.col("place") + F.col("offset") - _BEFORE).alias("place"))

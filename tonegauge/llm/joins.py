@@ -20,7 +20,7 @@ def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows it."""
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -29,11 +29,33 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     A table too large to broadcast is shuffled. The rows of the most frequent keys are then salted by their
     `spread_by`, so no task gets more of one key than a fair share or a 50,000th of all rows.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    return _join_with_salts(rows, table, table, keys, spread_by, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Inner join with a large table that may have several entries per key, and has no counts.
+
+    `rows` is stored and counted, and its most frequent keys are salted as in `join_counted`.
+    """
+    rows = spill(rows)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return _join_with_salts(rows, table, counts, keys, spread_by, "inner")
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. Runs a job to measure it."""
+    n_bytes = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
+    return may_broadcast(table.sparkSession, n_bytes or 0)
+
+
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, keys: list[str], spread_by: str, how: str
+) -> DataFrame:
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(4 * n_tasks))
-    hottest = table.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows")).limit(_MAX_SALTED_KEYS)
+    hottest = counts.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows")).limit(_MAX_SALTED_KEYS)
     hot = F.broadcast(spill(hottest.select(*keys, wanted.alias("_n_salts"))))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
@@ -41,11 +63,6 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     return salted.drop("_n_salts").join(entries.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_small(table: DataFrame) -> bool:
-    n_bytes = table.agg(F.sum(_bytes_of(F.struct("*"), table.schema))).first()[0]
-    return may_broadcast(table.sparkSession, n_bytes or 0)
-
-
 def _bytes_of(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, StructType):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tonegauge.llm.components import connected_components
 from tonegauge.llm.darts import dart_signatures
 from tonegauge.llm.documents import WORD, with_findings
-from tonegauge.llm.joins import broadcast_if_small, join_counted
+from tonegauge.llm.joins import broadcast_if_small, is_small, join_counted, join_salted
 from tonegauge.llm.shingles import shingles_of, similar_groups
 from tonegauge.llm.tasks import map_texts
 from tonegauge.llm.tokens import combine
@@ -205,7 +205,11 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         parents = ids[similar_groups(tile["text"].to_pylist(), similarity.shingle_words, similarity.threshold)]
         return pa.table({"node": ids[parents < ids], "parent": parents[parents < ids]})
 
-    seated = texts.join(broadcast_if_small(seats), "doc_id")
+    if is_small(seats):
+        seated = texts.join(F.broadcast(seats), "doc_id")
+    else:
+        # A pivot has a seat in every block, and one task must not have to copy its text to all of them.
+        seated = join_salted(seats, texts, ["doc_id"], "tile")
     return seated.groupBy("pivot", "tile").applyInArrow(link, "node long, parent long")
 
 
