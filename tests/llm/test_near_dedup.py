@@ -25,6 +25,23 @@ def test_signatures_agree_as_often_as_weighted_jaccard_says(n_elements):
     assert (dart_signatures(owners[:n_elements], elements, first, 1, 2048)[0] == together[0]).all()
 
 
+@pytest.mark.parametrize("scale", [1e-12, 1e-3, 30, 1e12])
+def test_weights_of_any_magnitude_give_the_same_agreement(scale):
+    draw = np.random.default_rng(1)
+    elements = draw.integers(0, 2**64, 200, np.uint64)
+    first = scale * draw.lognormal(0, 1.5, 200)
+    second = first * draw.uniform(0.4, 2.5, 200)
+    pair = dart_signatures(np.repeat([0, 1], 200), np.tile(elements, 2), np.concatenate([first, second]), 2, 4096)
+    similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
+    assert (pair[0] == pair[1]).mean() == pytest.approx(similarity, abs=0.03)
+
+
+def test_elements_without_weight_count_for_nothing():
+    elements = np.array([7, 7, 8, 9, 8], np.uint64)
+    alone, padded, empty = dart_signatures(np.array([0, 1, 1, 1, 2]), elements, np.array([2, 2, 0, -1, 0]), 3, 64)
+    assert (alone == padded).all() and (empty == NO_DART).all()
+
+
 def test_classes_equal_brute_force(spark, either_plan):
     long, chain = prose("long", 50_000), [prose("chain", 120)]
     for step in range(8):

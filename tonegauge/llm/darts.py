@@ -4,57 +4,88 @@ Every element owns a plane of weight by rank, strewn with darts at random but al
 darts that lie below its weight for their element. Each dart belongs to one coordinate of the signature, which keeps
 the hit of least rank. Two sets then agree in a coordinate with probability equal to their weighted Jaccard similarity.
 
-The plane is cut into unit regions with Poisson(1) darts each, and only the regions of lowest rank are ever drawn.
-For weights of about 1 or more, such as counts, a set costs O(total weight + k log k), not k hashes per element.
+Both axes are cut at 1, 3, 7, 15 and so on: weight into strips, and rank into bands. Where strip `s` crosses band `b`
+lie 2^b columns by 2^s rows of regions, each of area 1 and with Poisson(1) darts. A set draws only the regions below
+its weights, from the lowest rank up, until every coordinate is hit. So `n` elements cost about n + k log k regions,
+not `k` hashes each, and very small or large weights add only their logarithm as a factor.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
-from tonegauge.llm.tokens import combine, counters
+from tonegauge.llm.tokens import combine, counters, mix
 
 NO_DART = np.iinfo(np.uint64).max
 
-_FRACTION_BITS = 36
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
 _DARTS_BY_16_BITS = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
+class _Strips(NamedTuple):
+    """Set `owners[i]` covers the share `covered[i]` of the strip `hashes[i]`, which is `widths[i]` wide."""
+
+    owners: np.ndarray
+    hashes: np.ndarray
+    widths: np.ndarray
+    covered: np.ndarray
+
+
 def dart_signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_sets: int, k: int) -> np.ndarray:
     """The earliest dart in each of `k` coordinates (at most 4,096), with one row per set.
 
-    Set `owners[i]` has the 64-bit hash `elements[i]` with a positive weight. Empty sets get `NO_DART` throughout.
+    Set `owners[i]` has the 64-bit hash `elements[i]` with a finite weight. Weights of 0 or less count for nothing,
+    and empty sets get `NO_DART` throughout.
     """
     signatures = np.full((n_sets, k), NO_DART)
-    totals = np.bincount(owners, weights, n_sets)
-    # So many hits leave a coordinate empty in about one set of three, which then goes on to higher ranks.
-    depths = np.ceil(k * (math.log(k) + 1) / np.maximum(totals, 1)).astype(np.int64)
-
-    n_strips = np.ceil(weights).astype(np.int64)
-    floors = counters(n_strips)
-    strips = combine(np.repeat(elements, n_strips), floors)
-    owners, widths = np.repeat(owners, n_strips), np.repeat(weights, n_strips) - floors
-    sweep = 0
-    while len(owners):
-        depth = depths[owners]
-        strip = np.repeat(np.arange(len(strips)), depth)
-        ranks = counters(depth) + sweep * depth[strip]
-        regions = combine(strips[strip], ranks)
-        n_darts = _DARTS_BY_16_BITS[_bits(regions, 48, 16)].astype(np.int64)
-        region = np.repeat(np.arange(len(regions)), n_darts)
-        darts, strip = combine(regions[region], counters(n_darts)), strip[region]
-
-        cells = owners[strip] * k + (_bits(darts, 0, 16) * k >> 16)
-        exact_ranks = (ranks[region] << _FRACTION_BITS | _bits(darts, 28, _FRACTION_BITS)).view(np.uint64)
-        exact_ranks[_bits(darts, 16, 12) >= widths[strip] * (1 << 12)] = NO_DART
-        np.minimum.at(signatures.reshape(-1), cells, exact_ranks)
-
-        unfinished = (signatures == NO_DART).any(axis=1)[owners]
-        owners, strips, widths = owners[unfinished], strips[unfinished], widths[unfinished]
-        sweep += 1
+    strips = _strips_below(owners, elements, weights)
+    totals = np.bincount(strips.owners, strips.widths * strips.covered, n_sets)
+    # A heavy set starts with so little of the first band that it finds all its darts there 19 times in 20.
+    levels = -np.log2(np.maximum(totals / (k * (math.log(k) + 3)), 1)).astype(np.int64)
+    while len(strips.owners):
+        hit_owners, darts, ranks = _hits(strips, levels[strips.owners])
+        # Positive floats are ordered like their bits.
+        np.minimum.at(signatures.reshape(-1), hit_owners * k + (_bits(darts, 0, 16) * k >> 16), ranks.view(np.uint64))
+        unfinished = (signatures == NO_DART).any(axis=1)[strips.owners]
+        strips = _Strips(*(field[unfinished] for field in strips))
+        levels += 1
     return signatures
 
 
+def _strips_below(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray) -> _Strips:
+    n_strips = np.frexp(np.ceil(np.maximum(weights, 0.0)))[1].astype(np.int64)
+    element, numbers = np.repeat(np.arange(len(elements)), n_strips), counters(n_strips)
+    widths = np.exp2(numbers)
+    covered = np.minimum((weights[element] - (widths - 1)) / widths, 1)
+    return _Strips(owners[element], combine(elements[element], numbers), widths, covered)
+
+
+def _hits(strips: _Strips, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owners, hashes and ranks of the hits in band `level`, or for a negative level in the first 2^level of band 0.
+
+    A rank is given as the band's number plus the dart's height in it, which keeps the order.
+    """
+    bands, reach = np.maximum(levels, 0), np.exp2(np.minimum(levels, 0))
+    edges = strips.covered * np.exp2(bands)
+    n_columns = np.ceil(edges).astype(np.int64)
+    n_regions = n_columns * np.ceil(strips.widths * reach).astype(np.int64)
+    strip = np.repeat(np.arange(len(levels)), n_regions)
+    rows, columns = np.divmod(counters(n_regions), n_columns[strip])
+    regions = combine(combine(strips.hashes, bands)[strip], rows, columns)
+
+    n_darts = _DARTS_BY_16_BITS[_bits(regions, 48, 16)].astype(np.int64)
+    region = np.repeat(np.arange(len(regions)), n_darts)
+    darts, strip = combine(regions[region], counters(n_darts)), strip[region]
+    heights = (rows[region] + _fraction(darts)) / strips.widths[strip]
+    is_hit = (heights < reach[strip]) & (columns[region] + _fraction(mix(darts)) < edges[strip])
+    strip = strip[is_hit]
+    return strips.owners[strip], darts[is_hit], bands[strip] + heights[is_hit]
+
+
+def _fraction(hashes: np.ndarray) -> np.ndarray:
+    return _bits(hashes, 24, 40) / (1 << 40)
+
+
 def _bits(hashes: np.ndarray, lowest: int, n_bits: int) -> np.ndarray:
     return hashes.view(np.int64) >> lowest & (1 << n_bits) - 1
