@@ -48,17 +48,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     Neither a shard nor a hot key is ever one task: rows are cut into ranges of equal size and numbered there, and
     only the ranges' counts are added up.
     """
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        shard_of(key, n_shards).alias("shard"),
-        F.col(key).alias("key"),
-        F.spark_partition_id().alias("origin"),
-    )
-    numbered = spill(
-        placed.repartitionByRange("shard", "key", "origin")
-        .sortWithinPartitions("shard", "key")
-        .select("row", "shard", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("number"))
-    )
+    places = {"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = spill(sorted_by_shard(rows, n_shards, key).withColumns(places))
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = spill(
         numbered.groupBy("shard", "range")
@@ -70,6 +61,18 @@ def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id") -> DataFr
     return numbered.join(broadcast_if_small(shifts), ["shard", "range"]).select(*kept, "shard", slot.alias("slot"))
 
 
+def sorted_by_shard(rows: DataFrame, n_shards: int, key: str) -> DataFrame:
+    """Each whole `row` and its `shard`, in order of shard and key. Partitions are even and may split a hot key."""
+    placed = rows.select(
+        F.struct("*").alias("row"),
+        shard_of(key, n_shards).alias("shard"),
+        F.col(key).alias("key"),
+        F.spark_partition_id().alias("origin"),
+    )
+    ranges = placed.repartitionByRange("shard", "key", "origin")
+    return ranges.sortWithinPartitions("shard", "key").select("row", "shard")
+
+
 def rows_to_move(rows: DataFrame, n_shards: int, new_n_shards: int, key: str = "doc_id") -> DataFrame:
     """The rows whose shard changes with the number of shards, with `shard` and `new_shard`. Needs no shuffle."""
     shards = {"shard": shard_of(key, n_shards), "new_shard": shard_of(key, new_n_shards)}
