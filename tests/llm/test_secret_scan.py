@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame
 from tonegauge.llm.randomness import ALPHABETS, chi_squared_tail, normal_tail, with_randomness
-from tonegauge.llm.secret_scan import find_secrets, not_rejected
+from tonegauge.llm.secret_scan import find_secrets, not_rejected, redact_secrets
 
 ORDINARY_TOKENS = [
     "internationalisation",
@@ -51,6 +51,17 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not(spark):
     assert sum(flagged) >= 0.99 * len(keys)
 
 
+def test_redaction_masks_each_secret_and_nothing_else(spark):
+    cases = {
+        **{text: text for text in ODD_TEXTS},
+        "0123456789abcdef": "#",
+        "😀 token=xx0123456789abcdefxx, é": "😀 #, é",
+        f"\ufeffAKIA{'Z' * 16}\ufeff\n{'a' * 16} ": "\ufeff#\ufeff\n# ",
+        "é 0123456789abcdef" * 50_000: "é #" * 50_000,
+    }
+    assert by_id(redact_secrets(find_secrets(documents(spark, list(cases))), "#"), "text") == list(cases.values())
+
+
 def test_each_test_of_the_battery_sees_its_own_defect(spark):
     defects = {
         "p_symbols": "a11aa1a111aaa1a11aa1aa11",

@@ -29,6 +29,7 @@ _SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 # P-values are rounded up to a grid of 20 steps per power of ten, down to 1e-30.
 _STEPS_PER_DECADE = 20
 _LAST_STEP = 30 * _STEPS_PER_DECADE
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_bits: int = 80) -> DataFrame:
@@ -52,6 +53,29 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, min_bits:
     return with_findings(docs, findings, row_key(), lambda found: {"secrets": F.coalesce(found["spans"], none)})
 
 
+def redact_secrets(scanned: DataFrame, mask: str = "<secret>") -> DataFrame:
+    """Put `mask` in the place of each span of `find_secrets` in `text`. Filter `secrets` first to spare a kind.
+
+    Overlapping spans get one mask. `secrets` goes on describing the text as it was. Texts without spans, null and
+    empty ones included, stay as they are.
+    """
+    secrets = F.col("secrets")
+    # With starts and ends sorted apart, text is left exactly where the next start does not precede the last end.
+    gap_starts = F.array_prepend(F.sort_array(secrets["end"]), 0)
+    gap_ends = F.array_append(F.sort_array(secrets["start"]), F.length("text").cast("long"))
+
+    def masked(points: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            piece = F.substring(points, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.when(start <= end, F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+        return F.array_join(F.zip_with(gap_starts, gap_ends, gap), mask)
+
+    # Code points of equal width are cut without a scan from the start, so many spans still take linear time.
+    redacted = bind(F.encode(F.make_valid_utf8("text"), "UTF-32"), masked)
+    return scanned.withColumn("text", F.when(F.size(secrets) > 0, redacted).otherwise(F.col("text")))
+
+
 def not_rejected(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The rows `(token, p_value)` that Benjamini-Hochberg does not reject within their half-octave of length.
 
