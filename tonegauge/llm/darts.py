@@ -44,9 +44,7 @@ def dart_signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarra
     # A heavy set starts with so little of the first band that it finds all its darts there 19 times in 20.
     levels = -np.log2(np.maximum(totals / (k * (math.log(k) + 3)), 1)).astype(np.int64)
     while len(strips.owners):
-        hit_owners, darts, ranks = _hits(strips, levels[strips.owners])
-        # Positive floats are ordered like their bits.
-        np.minimum.at(signatures.reshape(-1), hit_owners * k + (_bits(darts, 0, 16) * k >> 16), ranks.view(np.uint64))
+        _throw(signatures, strips, levels[strips.owners])
         unfinished = (signatures == NO_DART).any(axis=1)[strips.owners]
         strips = _Strips(*(field[unfinished] for field in strips))
         levels += 1
@@ -61,8 +59,8 @@ def _strips_below(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray)
     return _Strips(owners[element], combine(elements[element], numbers), widths, covered)
 
 
-def _hits(strips: _Strips, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Owners, hashes and ranks of the hits in band `level`, or for a negative level in the first 2^level of band 0.
+def _throw(signatures: np.ndarray, strips: _Strips, levels: np.ndarray) -> None:
+    """Fill empty coordinates with the hits in band `level`, or for a negative level in the first 2^level of band 0.
 
     A rank is given as the band's number plus the dart's height in it, which keeps the order.
     """
@@ -76,11 +74,18 @@ def _hits(strips: _Strips, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
     n_darts = _DARTS_BY_16_BITS[_bits(regions, 48, 16)].astype(np.int64)
     region = np.repeat(np.arange(len(regions)), n_darts)
-    darts, strip = combine(regions[region], counters(n_darts)), strip[region]
+    darts = combine(regions[region], counters(n_darts))
+    earliest, k = signatures.reshape(-1), signatures.shape[1]
+    cells = (strips.owners * k)[strip[region]] + (_bits(darts, 0, 16) * k >> 16)
+
+    # A coordinate that was hit at a lower level already has its earliest dart.
+    wanted = np.flatnonzero(earliest[cells] == NO_DART)
+    darts, cells, region = darts[wanted], cells[wanted], region[wanted]
+    strip = strip[region]
     heights = (rows[region] + _fraction(darts)) / strips.widths[strip]
     is_hit = (heights < reach[strip]) & (columns[region] + _fraction(mix(darts)) < edges[strip])
-    strip = strip[is_hit]
-    return strips.owners[strip], darts[is_hit], bands[strip] + heights[is_hit]
+    # Positive floats are ordered like their bits.
+    np.minimum.at(earliest, cells, np.where(is_hit, (bands[strip] + heights).view(np.uint64), NO_DART))
 
 
 def _fraction(hashes: np.ndarray) -> np.ndarray:
