@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import EXAMPLES, add_parquet_file, frame, random_posts, write_lines
-from tonegauge.operators import adaptation, joins, scoring, terms, trends, validation
+from tonegauge.operators import adaptation, joins, scoring, terms, topics, trends, validation
 from tonegauge.operators.cleaning import clean_posts, timed_posts, with_tokens
 from tonegauge.operators.naive_bayes import EXAMPLE_SLOT, Settings, fit_counts
 from tonegauge.operators.ordering import first_rows_per_group, with_running_total
@@ -77,6 +77,26 @@ def test_a_backtest_beyond_the_broadcast_limit_takes_turns_instead_of_shuffling_
     assert_same_rows(validation.backtest_by_week(examples, Settings()), expected)
 
 
+def test_topics_collect_no_more_for_a_larger_vocabulary(spark, monkeypatch):
+    frame_type = type(spark.range(0))
+    to_arrow, sizes = frame_type.toArrow, []
+
+    def measured(rows):
+        table = to_arrow(rows)
+        sizes.append(table.num_rows)
+        return table
+
+    def n_collected(n_posts):
+        sizes.clear()
+        own_words = "transform(sequence(1, 10), place -> concat('word', id * 10 + place)) AS tokens"
+        mix = topics.topic_mix(spark.range(n_posts).selectExpr("'North' AS airline", own_words), "airline", 10, 2)
+        assert sum(row.n_posts for row in mix.collect()) == n_posts
+        return sum(sizes)
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    assert n_collected(9_000) <= n_collected(3_000)
+
+
 def test_top_rows_are_limited_before_the_shuffle(posts, plan_of):
     assert "Partial" in plan_of(first_rows_per_group(posts, "airline", ["text"], 3)).split("Exchange")[1]
 

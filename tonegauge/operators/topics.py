@@ -2,7 +2,8 @@
 
 A post of a dozen words is about one thing, so themes are fitted as a mixture of multinomials (Nigam et al.,
 "Text Classification from Labeled and Unlabeled Documents using EM", 2000) rather than by LDA. Every iteration
-sees every post and every word, equal posts as one weighted row, and shuffles only sums per hash slot.
+sees every post and every word, equal posts as one weighted row. The mixture stays spread over the cluster: only
+the weights of the commonest words are broadcast, and only posts that have other words too are shuffled.
 """
 
 import logging
@@ -16,6 +17,7 @@ from tonegauge.functions.text import slots_of
 from tonegauge.operators.naive_bayes import EXAMPLE_SLOT
 from tonegauge.operators.ordering import first_rows_per_group
 from tonegauge.operators.slot_weights import SlotWeights, WeightCount
+from tonegauge.operators.split_rows import SplitRows
 from tonegauge.workspace import checkpoint, spill
 
 log = logging.getLogger(__name__)
@@ -43,11 +45,11 @@ def topic_mix(
     """
     terms = F.sort_array(F.array_distinct("tokens")).alias("terms")
     merged = posts.groupBy(group, terms).agg(F.count("*").alias("n_posts"))
-    documents = spill(merged.withColumn("slots", slots_of(F.col("terms"))))
+    documents = SplitRows.of(spill(merged.withColumn("slots", slots_of(F.col("terms")))), n_topics)
     mixture = fit_mixture(documents.where(F.size("slots") > 0), n_topics, max_iterations, tolerance, seed)
-    likeliest = F.array_position("scores", F.array_max("scores")).cast("int")
-    scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
-    assigned = spill(scored.select(group, "terms", "n_posts", F.when(F.size("slots") > 0, likeliest).alias("topic")))
+    likeliest = F.when(F.size("slots") > 0, F.array_position("scores", F.array_max("scores")).cast("int"))
+    with documents.scored(mixture, "scores") as scored:
+        assigned = spill(scored.select(group, "terms", "n_posts", likeliest.alias("topic")))
     return (
         assigned.groupBy(group, "topic")
         .agg(F.sum("n_posts").alias("n_posts"))
@@ -58,22 +60,23 @@ def topic_mix(
 
 
 def fit_mixture(
-    documents: DataFrame, n_topics: int, max_iterations: int, tolerance: float, seed: int = 0
+    documents: DataFrame | SplitRows, n_topics: int, max_iterations: int, tolerance: float, seed: int = 0
 ) -> SlotWeights:
     """Expectation maximisation from a random split of rows of `slots` that each stand for `n_posts` posts.
 
     The fit is the log likelihood beyond that of a single topic. Iteration ends once a step adds less than
     `tolerance` of it. The outputs of the result for `slots` are the topics' log odds.
     """
+    split = documents if isinstance(documents, SplitRows) else SplitRows.of(documents, n_topics)
     start = F.pmod(F.xxhash64(F.lit(seed), "slots"), F.lit(n_topics)).cast("int")
     one_hot = constant(np.eye(n_topics).tolist(), "array<array<double>>")
-    mixture, fit = _maximise(documents.withColumns({"odds": one_hot[start], "best": F.lit(0.0)}), n_topics)
+    mixture, fit = _maximise(split.rows.withColumns({"odds": one_hot[start], "best": F.lit(0.0)}), n_topics)
     odds = _per_topic("exp(scores[{topic}] - best)", n_topics)
     for iteration in range(1, max_iterations):
-        previous, previous_fit = mixture, fit
-        scored = mixture.with_outputs(documents, "scores", F.col("slots"), F.lit(0))
-        mixture, fit = _maximise(scored.withColumn("best", F.array_max("scores")).withColumn("odds", odds), n_topics)
-        previous.release()
+        previous_fit = fit
+        with split.scored(mixture, "scores") as scored:
+            expected = scored.withColumn("best", F.array_max("scores")).withColumn("odds", odds)
+            mixture, fit = _maximise(expected, n_topics)
         log.debug("Iteration %d has a fit of %.1f", iteration, fit)
         if iteration >= _MIN_ITERATIONS and abs(fit - previous_fit) <= tolerance * abs(fit):
             break
